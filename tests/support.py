@@ -1,12 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wearwatch.functions.frames import local_frame
@@ -47,6 +49,26 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+class Stop(Exception):
+    """Stands for a job being stopped."""
+
+
+@contextmanager
+def stop_before_writing(*names: str) -> Iterator[list[str]]:
+    """Stop any job that is about to write to one of the named tables, and list the tables that are written."""
+    save, written = DataFrameWriter.save, []
+
+    def guarded(writer: DataFrameWriter, part: str, *arguments: object, **options: object) -> None:
+        table_path = part.rpartition("/")[0]
+        if table_path.endswith(tuple(f"/{name}" for name in names)):
+            raise Stop(table_path)
+        save(writer, part, *arguments, **options)
+        written.append(table_path)
+
+    with mock.patch.object(DataFrameWriter, "save", guarded):
+        yield written
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,8 +1,8 @@
 """Ordered work on series of any length: lags, rolling frames, running sums, numbering and gap filling.
 
 A window partitioned by engine sends a whole engine to one task. ``Series`` instead cuts each hot series into
-slices of consecutive rows, runs the window per slice, and hands the little that a slice needs from its
-neighbours across the cuts. The cuts only balance the work: any choice of them gives the same result.
+slices of consecutive rows, works per slice, and hands the little that a slice needs from its neighbours
+across the cuts. The cuts only balance the work: any choice of them gives the same result.
 """
 
 from __future__ import annotations
@@ -12,13 +12,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wearwatch.functions.frames import join_groups
+from wearwatch.functions.rolling import add_rolling_statistics
 from wearwatch.functions.skew import HotKeys, find_hot_keys, top_per_group
 
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 16
 _CYCLE_BLOCK_BITS = 12
@@ -31,16 +29,14 @@ class Series:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column, ...]
-    is_sliced: bool
+    hot: HotKeys
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Series:
-        """Group and order ``rows``. ``order`` is ascending, nulls first, and must tell a group's rows apart."""
+        """Group and order ``rows``. ``order`` is ascending, nulls first, and must be unique within a group."""
         columns = tuple(F.col(item) if isinstance(item, str) else item for item in order)
         hot = find_hot_keys(rows, keys)
-        if hot:
-            rows = rows.withColumn(_SLICE, F.when(hot.match, _slice_number(rows, hot, columns)))
-        return cls(rows, tuple(keys), columns, bool(hot))
+        return cls(_sliced(rows, hot, columns) if hot else rows, tuple(keys), columns, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -51,117 +47,114 @@ class Series:
         """Apply a row-by-row step between two ordered ones. It must pass on the columns it does not know."""
         return replace(self, frame=step(self.frame))
 
-    def look_back(self, reach: int, columns: WindowColumns) -> Series:
+    def look_back(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
         """Add window columns, such as lags or trailing frames, that see at most ``reach`` earlier rows."""
-        if not self.is_sliced:
-            return replace(self, frame=self.frame.withColumns(columns(self._window)))
-        own = self.frame.withColumn("_borrowed", F.lit(False))
-        padded = own.unionByName(self._rows_before_slices(reach).withColumn("_borrowed", F.lit(True)))
-        computed = padded.withColumns(columns(self._window))
-        return replace(self, frame=computed.where("NOT _borrowed").drop("_borrowed"))
+        return self._with_borrowed(
+            lambda: self._rows_before_slices(reach), lambda rows: rows.withColumns(columns(self._window))
+        )
+
+    def rolling(self, names: Sequence[str], spans: Sequence[int]) -> Series:
+        """Add the mean and sample standard deviation of many columns over the last rows of each span."""
+        return self._with_borrowed(
+            lambda: self._rows_before_slices(max(spans)),
+            lambda rows: add_rolling_statistics(rows, self._slice_keys, self.order, names, spans),
+        )
+
+    def filled(self, names: Sequence[str]) -> Series:
+        """Replace nulls by the nearest earlier value or, without one, by the nearest later value."""
+        if not names:
+            return self
+        # A borrowed row has no position, so it comes first. Once values have been carried forward only
+        # leading nulls are left, and they take the series' first value.
+        so_far, everything = _so_far(self._window), _everything(self._window)
+        filled = {
+            name: F.coalesce(F.last(name, True).over(so_far), F.first(name, True).over(everything))
+            for name in names
+        }
+        return self._with_borrowed(lambda: self._values_before_slices(names), lambda r: r.withColumns(filled))
 
     def sums(
         self, running: Mapping[str, Column] | None = None, whole: Mapping[str, Column] | None = None
     ) -> Series:
-        """Add sums of non-null values: ``running`` ones up to and including the row, ``whole`` ones over all."""
+        """Add sums of values that are never null: ``running`` ones up to the row, ``whole`` ones over all."""
         running, whole = dict(running or {}), dict(whole or {})
-
-        def add_up(window: WindowSpec, values: Mapping[str, Column]) -> dict[str, Column]:
-            so_far, everything = _so_far(window), _everything(window)
-            return {
-                name: F.sum(value).over(so_far if name in running else everything)
-                for name, value in values.items()
-            }
-
         values = running | whole
-        within = add_up(self._window, values)
-        if not self.is_sliced:
-            return replace(self, frame=self.frame.withColumns(within))
 
-        def from_other_slices(slices: WindowSpec) -> dict[str, Column]:
-            own = {name: F.col(name) for name in values}
-            return {f"_other_{name}": total - own[name] for name, total in add_up(slices, own).items()}
+        def add_up(window: WindowSpec, terms: Mapping[str, Column]) -> dict[str, Column]:
+            frames = {name: _so_far(window) if name in running else _everything(window) for name in terms}
+            return {name: F.sum(term).over(frames[name]) for name, term in terms.items()}
 
-        totals = {name: within[name] + F.coalesce(f"_other_{name}", F.lit(0)) for name in values}
-        return self._carry({name: F.sum(value) for name, value in values.items()}, from_other_slices, totals)
+        within = self.frame.withColumns(add_up(self._window, values))
+        if not self.hot:
+            return replace(self, frame=within)
+
+        own = {name: F.col(name) for name in values}
+        per_slice = self._hot_rows.groupBy(*self._slice_keys)
+        per_slice = per_slice.agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        others = {f"_other_{name}": total - own[name] for name, total in add_up(self._slices, own).items()}
+        # One row per slice is broadcast, and slices are bounded by the number of shuffle partitions.
+        offsets = F.broadcast(per_slice.withColumns(others).drop(*values))
+        totals = {name: F.expr(f"{name} + coalesce(_other_{name}, 0)") for name in values}
+        joined = join_groups(within, offsets, self._slice_keys)
+        return replace(self, frame=joined.withColumns(totals).drop(*others))
 
     def numbered(self, name: str) -> Series:
         """Add the row's place in its series, from 1."""
         return self.sums(running={name: F.lit(1)})
 
-    def filled(self, names: Sequence[str], backward: bool = True) -> Series:
-        """Replace nulls by the nearest earlier value and then, if ``backward``, by the nearest later one."""
-        if not names:
-            return self
-        so_far, everything = _so_far(self._window), _everything(self._window)
-        choices = {name: [F.last(name, True).over(so_far)] for name in names}
-        for name in names:
-            if self.is_sliced:
-                choices[name].append(f"_carried_{name}")
-            if backward:
-                # After the forward fill only leading nulls are left, and they take the series' first value.
-                choices[name].append(F.first(name, True).over(everything))
-        filled = {name: F.coalesce(*choices[name]) for name in names}
-        if not self.is_sliced:
-            return replace(self, frame=self.frame.withColumns(filled))
-
-        position = F.struct(*self.order)
-        ends = {}
-        for name in names:
-            if_present = F.when(F.isnotnull(name), position)
-            ends[f"_last_{name}"] = F.max_by(name, if_present)
-            ends[f"_first_{name}"] = F.min_by(name, if_present)
-
-        def from_other_slices(slices: WindowSpec) -> dict[str, Column]:
-            earlier, every = slices.rowsBetween(Window.unboundedPreceding, -1), _everything(slices)
-            return {
-                f"_carried_{name}": F.coalesce(
-                    F.last(f"_last_{name}", True).over(earlier),
-                    F.first(f"_first_{name}", True).over(every) if backward else F.lit(None),
-                )
-                for name in names
-            }
-
-        return self._carry(ends, from_other_slices, filled)
-
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.is_sliced else list(self.keys)
+        return [*self.keys, _SLICE] if self.hot else list(self.keys)
 
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*self.order)
 
     @property
-    def _across_slices(self) -> WindowSpec:
+    def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     @property
-    def _sliced_rows(self) -> DataFrame:
-        return self.frame.where(F.isnotnull(_SLICE))
+    def _hot_rows(self) -> DataFrame:
+        return self.frame.where(self.hot.match)
 
-    def _carry(
-        self, summaries: Mapping[str, Column], hand_over: WindowColumns, results: Mapping[str, Column]
-    ) -> Series:
-        """Reduce every slice to one row, window over those rows, and let ``results`` use what comes out."""
-        per_slice = self._sliced_rows.groupBy(*self._slice_keys).agg(
-            *(summary.alias(name) for name, summary in summaries.items())
-        )
-        carried = hand_over(self._across_slices)
-        # One row per slice, and slices are bounded by the number of shuffle partitions.
-        lookup = F.broadcast(per_slice.withColumns(carried).select(*self._slice_keys, *carried))
-        joined = join_groups(self.frame, lookup, self._slice_keys)
-        return replace(self, frame=joined.withColumns(results).drop(*carried))
+    def _with_borrowed(self, borrow: Callable[[], DataFrame], step: Callable[[DataFrame], DataFrame]) -> Series:
+        """Run an ordered step with each slice preceded by rows that stand for the slices before it."""
+        if not self.hot:
+            return self.transform(step)
+        padded = self.frame.unionByName(borrow().withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)
+        return replace(self, frame=step(padded).where("_borrowed IS NULL").drop("_borrowed"))
 
     def _rows_before_slices(self, reach: int) -> DataFrame:
         """Copy into each slice the tails of the ``reach`` slices before it, which may be one row long."""
         descending = [column.desc() for column in self.order]
-        tails = top_per_group(self._sliced_rows, self._slice_keys, descending, reach)
-        packed = tails.groupBy(*self._slice_keys).agg(
-            F.collect_list(F.struct(*self.rows.columns)).alias("_tail")
-        )
-        earlier = F.collect_list("_tail").over(self._across_slices.rowsBetween(-max(reach, 1), -1))
-        return packed.select(_SLICE, F.flatten(earlier).alias("_tail")).select(_SLICE, F.inline("_tail"))
+        tails = top_per_group(self._hot_rows, self._slice_keys, descending, reach).groupBy(*self._slice_keys)
+        tails = tails.agg(F.collect_list(F.struct(*self.rows.columns)).alias("_tail"))
+        earlier = F.flatten(F.collect_list("_tail").over(self._slices.rowsBetween(-max(reach, 1), -1)))
+        return tails.select(_SLICE, earlier.alias("_tail")).select(_SLICE, F.inline("_tail"))
+
+    def _values_before_slices(self, names: Sequence[str]) -> DataFrame:
+        """Give each slice one row with the last values before it or, without any, the series' first ones.
+
+        A slice's first and last row per pattern of nulls hold every column's first and last value. Finding
+        those compares positions once per row and not once per column.
+        """
+        pattern = F.expr(" + ".join(f"nvl2({name}, {1 << index}, 0)" for index, name in enumerate(names)))
+        row = F.struct(F.struct(*self.order).alias("_position"), *names)
+        outermost = self._hot_rows.groupBy(*self._slice_keys, pattern)
+        outermost = outermost.agg(F.array(F.min(row), F.max(row)).alias("_ends"))
+        ends = [
+            F.expr(f"{pick}({name}, nvl2({name}, _position, NULL)) AS {end}{name}")
+            for name in names
+            for pick, end in (("min_by", "_first_"), ("max_by", "_last_"))
+        ]
+        per_slice = outermost.select(*self._slice_keys, F.inline("_ends")).groupBy(*self._slice_keys).agg(*ends)
+        earlier, every = self._slices.rowsBetween(Window.unboundedPreceding, -1), _everything(self._slices)
+        carried = {
+            name: F.coalesce(F.last(f"_last_{name}", True).over(earlier), F.first(f"_first_{name}", True).over(every))
+            for name in names
+        }
+        return per_slice.withColumns(carried).select(*self._slice_keys, *names)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -172,22 +165,26 @@ def _everything(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> Column:
-    """Choose cuts from a sample of the hot series, and count the cuts at or before a row by bisection."""
-    position = F.struct(*(part.alias(f"p{index}") for index, part in enumerate([hot.key_hash, *order])))
+def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> DataFrame:
+    """Choose cuts from a sample of the hot series, and number each hot row's slice by bisecting them."""
+    parts = F.struct(*hot.keys, *(part.alias(f"_order_{index}") for index, part in enumerate(order)))
+    position_type = rows.select(parts).schema[0].dataType.simpleString()
+    placed, position = rows.withColumn("_position", F.when(hot.match, parts.cast(position_type))), F.col("_position")
+
     stride = max(1, hot.piece_rows // _SAMPLES_PER_SLICE)
-    sample = rows.where(hot.match & (F.pmod(F.xxhash64(*order), F.lit(stride)) == 0))
-    sample = sample.select(position.alias("position"))
-    place = F.row_number().over(Window.partitionBy("position.p0").orderBy("position"))
-    chosen = sample.withColumn("place", place).where(F.col("place") % (hot.piece_rows // stride) == 0)
-    texts = [text for (text,) in chosen.select(F.to_json("position")).collect()]
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema[0].dataType)))
+    sample = placed.where(hot.match & (F.xxhash64(*order) % stride == 0))
+    place = F.row_number().over(Window.partitionBy(*hot.keys).orderBy(position))
+    chosen = sample.withColumn("_place", place).where(f"_place % {hot.piece_rows // stride} = 0")
+    texts = [text for (text,) in chosen.select(F.to_json(position)).collect()]
+    # Spark folds this into one constant, whatever the types of the columns.
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{position_type}>"))
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
 
     steps = [1 << power for power in reversed(range(max(1, len(texts).bit_length())))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    number = F.when(position.isNotNull(), F.aggregate(F.lit(steps), F.lit(0), advance))
+    return placed.withColumn(_SLICE, number).drop("_position")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:

@@ -1,13 +1,15 @@
 """Grouped work that stays balanced when one key, such as an endurance rig, holds much of a table."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.runtime.scratch import materialize
-from wearwatch.runtime.sizing import BROADCAST_ROWS, MIN_HOT_ROWS, is_small
+from wearwatch.runtime.sizing import BROADCAST_ROWS, MIN_HOT_ROWS, is_small, shuffle_partitions
 
 # Pieces are hashed to shuffle partitions, so it takes several per partition to even the load out.
 _PIECES_PER_PARTITION = 8
@@ -15,44 +17,45 @@ _PIECES_PER_PARTITION = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that have more than ``piece_rows`` rows, as row counts by hash of the key.
+    """The values of ``keys`` that have more rows than an average task, and the size of their pieces.
 
-    ``piece_rows`` is a fixed share of the table, so the number of hot keys, and of the pieces they need,
-    is bounded by the number of shuffle partitions and does not grow with the data.
+    Both are shares of the table, so the number of hot keys and of pieces is bounded by the number of shuffle
+    partitions and does not grow with the data.
     """
 
-    key_hash: Column
-    row_counts: dict[int, int]
-    piece_rows: int
+    keys: Sequence[str]
+    values: Sequence[tuple] = ()
+    piece_rows: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.row_counts)
+        return bool(self.values)
 
-    @property
+    @cached_property
     def match(self) -> Column:
-        """True for the rows of a hot key."""
-        return self.key_hash.isin(list(self.row_counts))
+        """True for the rows of a hot key. As a filter it lets a scan skip the files without one."""
+        if len(self.keys) == 1 and (None,) not in self.values:
+            return F.col(self.keys[0]).isin([value for (value,) in self.values])
+
+        def equals(values: tuple) -> Column:
+            parts = (F.col(key).eqNullSafe(value) for key, value in zip(self.keys, values, strict=True))
+            return reduce(operator.and_, parts, F.lit(True))
+
+        return reduce(operator.or_, map(equals, self.values), F.lit(False))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows per key, reading only the key columns. Without keys the whole table is one group."""
-    spark = rows.sparkSession
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    floor = MIN_HOT_ROWS.of(spark)
     if is_small(rows):
-        return HotKeys(key_hash, {}, floor)
-    pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key_hash.alias("key_hash")).groupBy("key_hash").count()
-    # Keys under the floor are pooled in a null row, and the rollup adds the table's total as another.
-    totals = (
-        counts.select(F.when(F.col("count") > floor, F.col("key_hash")).alias("key_hash"), "count")
-        .rollup("key_hash")
-        .agg(F.sum("count").alias("rows"))
-    )
-    largest = totals.orderBy(F.desc("rows")).take(pieces + 2)
-    piece_rows = max(floor, -(-largest[0].rows // pieces)) if largest else floor
-    hot = {key: count for key, count in largest if key is not None and count > piece_rows}
-    return HotKeys(key_hash, hot, piece_rows)
+        return HotKeys(keys)
+    floor, tasks = MIN_HOT_ROWS.of(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    # Every key adds to the table's total, which is listed as null. Those above the floor are listed as well.
+    listed = F.when(F.col("_rows") > floor, F.array(F.lit(None), F.struct(*keys))).otherwise(F.array(F.lit(None)))
+    totals = counts.select(F.explode(listed).alias("key"), "_rows").groupBy("key").sum("_rows")
+    largest = dict(totals.orderBy(F.desc("sum(_rows)"), F.isnotnull("key")).take(tasks + 1))
+    task_rows = largest.pop(None, 0) // tasks
+    hot = [tuple(key) for key, count in largest.items() if count > task_rows]
+    return HotKeys(keys, hot, max(floor, task_rows // _PIECES_PER_PARTITION))
 
 
 def join_engines(readings: DataFrame, engines: DataFrame, how: str = "inner") -> DataFrame:
@@ -63,12 +66,11 @@ def join_engines(readings: DataFrame, engines: DataFrame, how: str = "inner") ->
     """
     if is_small(readings):
         return readings.join(engines, "engine_id", how)
-    spark = readings.sparkSession
     engines = materialize(engines)
-    if engines.count() <= BROADCAST_ROWS.of(spark):
+    if engines.count() <= BROADCAST_ROWS.of(readings.sparkSession):
         return readings.join(F.broadcast(engines), "engine_id", how)
     hot = find_hot_keys(readings, ["engine_id"])
-    salts = F.when(hot.match, int(spark.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(hot.match, shuffle_partitions(readings.sparkSession)).otherwise(1)
     identity = [name for name in ("cycle", "row_id") if name in readings.columns] or readings.columns
     salted = readings.withColumn("_salt", F.pmod(F.hash(*identity), salts))
     repeated = engines.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

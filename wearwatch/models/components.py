@@ -25,11 +25,11 @@ def principal_component(
     The first sensor that has a loading gets a positive one. ``direction_agrees`` tells whether the loading is
     negative for just the sensors that are listed as falling.
     """
-    moments = moments_of(fact, sensors)
+    moments = moments_of(fact.dropna(subset=list(sensors)), sensors)
     if moments is None or not moments.varies.any():
         return local_frame(fact.sparkSession, [], _SCHEMA)
     varying = np.flatnonzero(moments.varies)
-    eigenvalues, eigenvectors = np.linalg.eigh(moments.select(varying).correlation())
+    eigenvalues, eigenvectors = np.linalg.eigh(moments.correlation()[np.ix_(varying, varying)])
     leading = eigenvectors[:, -1]
     significant = np.abs(leading) > _NOISE
     loadings = np.where(significant, leading * np.sign(leading[significant][0]), 0.0)

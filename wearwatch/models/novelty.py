@@ -23,10 +23,10 @@ def fit_baseline(fact: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS)
 
     There are no rows unless such readings outnumber the sensors.
     """
-    moments = moments_of(fact.where("health_stage = 'Healthy'"), sensors)
+    moments = moments_of(fact.where("health_stage = 'Healthy'").dropna(subset=list(sensors)), sensors)
     rows = []
-    if moments and moments.count > len(sensors):
-        covariance = moments.scatter * np.outer(moments.varies, moments.varies) / (moments.count - 1)
+    if moments and moments.rows > len(sensors):
+        covariance = moments.scatter * np.outer(moments.varies, moments.varies) / (moments.rows - 1)
         rows = zip(range(len(sensors)), sensors, moments.mean.tolist(), covariance.tolist(), strict=True)
     schema = "position int, sensor string, mean double, covariances array<double>"
     return local_frame(fact.sparkSession, rows, schema)

@@ -5,8 +5,6 @@ are smooth in the steepness. Spark aggregates them at a fixed set of Chebyshev n
 their interpolation. So it sees one short row per engine and never an engine's readings.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from numpy.polynomial import chebyshev
@@ -15,13 +13,16 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions import sql_text
 from wearwatch.functions.skew import join_engines
+from wearwatch.runtime.shipping import ship_with_tasks
 from wearwatch.schema import KEYS
 
+ship_with_tasks(__name__)
+
 MIN_READINGS = 30
 MIN_STEEPNESS, MAX_STEEPNESS = 0.5, 20.0
 
-# Positions in -1..1 stand for steepness on a logarithmic axis.
-_NODES = chebyshev.chebpts1(24)
+# Positions in -1..1 stand for steepness on a square-root axis. Thirty nodes meet an exact curve to 1e-9.
+_NODES = chebyshev.chebpts1(30)
 _SCAN_POINTS = 257
 _REFINEMENTS = 32
 
@@ -35,7 +36,7 @@ def fit_wear_curves(fact: DataFrame, min_readings: int = MIN_READINGS) -> DataFr
     lives = lives.where(f"readings >= {min_readings} AND first < last").drop("readings")
     before_end = "(cycle - last) / (last - first)"
 
-    steepness = MIN_STEEPNESS * (MAX_STEEPNESS / MIN_STEEPNESS) ** ((_NODES + 1) / 2)
+    steepness = _steepness(_NODES)
     shapes = {f"shape_{node}": f"exp({sql_text.double(k)} * before_end)" for node, k in enumerate(steepness)}
     shaped = join_engines(readings, lives).withColumn("before_end", F.expr(before_end))
     shaped = shaped.withColumns({name: F.expr(shape) for name, shape in shapes.items()})
@@ -49,7 +50,8 @@ def fit_wear_curves(fact: DataFrame, min_readings: int = MIN_READINGS) -> DataFr
         mean_at_nodes("{0} * {0}").alias("square"),
         mean_at_nodes("{0} * health_index").alias("product"),
     )
-    curves = means.withColumn("curve", _best_curve()("health", "shape", "square", "product"))
+    best_curve = F.pandas_udf(_best_curves, "base double, gain double, steepness double")
+    curves = means.withColumn("curve", best_curve("health", "shape", "square", "product"))
     curves = curves.select("engine_id", "first", "last", "curve.*")
 
     residual = f"base + gain * exp(steepness * ({before_end})) - health_index"
@@ -58,34 +60,32 @@ def fit_wear_curves(fact: DataFrame, min_readings: int = MIN_READINGS) -> DataFr
     return errors.select("engine_id", "readings", "base", "gain", "steepness", "rmse")
 
 
-def _best_curve() -> Callable[..., Column]:
-    """Build the search as a closure, which is shipped whole, so executors need not have this package."""
+def _steepness(position: np.ndarray) -> np.ndarray:
+    limits = MIN_STEEPNESS, MAX_STEEPNESS
+    return np.clip(np.interp(position, (-1, 1), np.sqrt(limits)) ** 2, *limits)
 
-    @F.pandas_udf("base double, gain double, steepness double")
-    def search(health: pd.Series, shape: pd.Series, square: pd.Series, product: pd.Series) -> pd.DataFrame:
-        level = health.to_numpy()
-        at_nodes, squares, products = (np.stack(means.to_numpy()).T for means in (shape, square, product))
-        mean, variance, covariance = (
-            np.linalg.solve(chebyshev.chebvander(_NODES, len(_NODES) - 1), values)
-            for values in (at_nodes, squares - at_nodes**2, products - at_nodes * level)
-        )
 
-        def at(position: np.ndarray, series: np.ndarray) -> np.ndarray:
-            return chebyshev.chebval(position, series, tensor=False)
-
-        def explained(position: np.ndarray) -> np.ndarray:
-            return at(position, covariance) ** 2 / at(position, variance)
+def _best_curves(health: pd.Series, shape: pd.Series, square: pd.Series, product: pd.Series) -> pd.DataFrame:
+    """Find, for a batch of engines, the steepness that explains the most variance: scan, then bisect."""
+    level = health.to_numpy()
+    at_nodes, squares, products = (np.stack(means.to_numpy()).T for means in (shape, square, product))
+    mean, variance, covariance = (
+        np.linalg.solve(chebyshev.chebvander(_NODES, len(_NODES) - 1), values)
+        for values in (at_nodes, squares - at_nodes**2, products - at_nodes * level)
+    )
 
-        scan, step = np.linspace(-1, 1, _SCAN_POINTS, retstep=True)
-        basis = chebyshev.chebvander(scan, len(_NODES) - 1)
-        best = scan[((basis @ covariance) ** 2 / (basis @ variance)).argmax(axis=0)]
-        for _ in range(_REFINEMENTS):
-            step /= 2
-            trials = np.clip([best, best - step, best + step], -1, 1)
-            best = np.choose(explained(trials).argmax(axis=0), trials)
+    def at(position: np.ndarray, series: np.ndarray) -> np.ndarray:
+        return chebyshev.chebval(position, series, tensor=False)
 
+    scan, step = np.linspace(-1, 1, _SCAN_POINTS, retstep=True)
+    basis = chebyshev.chebvander(scan, len(_NODES) - 1)
+    best = scan[((basis @ covariance) ** 2 / (basis @ variance)).argmax(axis=0)]
+    covariance_slope, variance_slope = chebyshev.chebder(covariance), chebyshev.chebder(variance)
+    for _ in range(_REFINEMENTS):
+        step /= 2
         gain = at(best, covariance) / at(best, variance)
-        steepness = MIN_STEEPNESS * (MAX_STEEPNESS / MIN_STEEPNESS) ** ((best + 1) / 2)
-        return pd.DataFrame({"base": level - gain * at(best, mean), "gain": gain, "steepness": steepness})
+        uphill = np.sign(gain * (2 * at(best, covariance_slope) - gain * at(best, variance_slope)))
+        best = np.clip(best + step * uphill, -1, 1)
 
-    return search
+    gain = at(best, covariance) / at(best, variance)
+    return pd.DataFrame({"base": level - gain * at(best, mean), "gain": gain, "steepness": _steepness(best)})

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.cleaning import engine_series
+from wearwatch.runtime.sizing import is_small
 from wearwatch.schema import KEYS
 
 AUDITED_COLUMNS = ("engine_id", "cycle", "rul", "health_index", "sensor_02")
@@ -17,13 +18,13 @@ def key_violations(stored: DataFrame, waiting: DataFrame | None = None, keys: Se
     if waiting is not None:
         rows = rows.union(waiting.select(*keys, F.lit(False)))
     null_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    return (
+    violations = (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("duplicate_count"), F.count_if("is_stored").alias("stored_count"))
         .where(f"duplicate_count > 1 OR {null_key}")
         .withColumn("violation", F.expr(f"if({null_key}, 'null_key', 'duplicate')"))
-        .orderBy(F.desc("duplicate_count"), *keys)
     )
+    return _listed(violations, F.desc("duplicate_count"), *keys)
 
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str], table_name: str) -> None:
@@ -43,7 +44,7 @@ def cycle_gaps(fact: DataFrame) -> DataFrame:
     gaps = steps.rows.selectExpr(
         "engine_id", "previous AS gap_after_cycle", "cycle AS gap_before_cycle", "cycle - previous AS missing_cycles"
     )
-    return gaps.where("missing_cycles > 1").orderBy("engine_id", "gap_after_cycle")
+    return _listed(gaps.where("missing_cycles > 1"), "engine_id", "gap_after_cycle")
 
 
 def null_audit(readings: DataFrame, columns: Sequence[str] = AUDITED_COLUMNS) -> DataFrame:
@@ -56,12 +57,12 @@ def rising_rul(fact: DataFrame) -> DataFrame:
     series = engine_series(fact.select(*KEYS, "rul"))
     steps = series.look_back(1, lambda w: {"prev_rul": F.lag("rul").over(w)}).rows
     rises = steps.where("rul > prev_rul").selectExpr(*KEYS, "prev_rul", "rul", "prev_rul - rul AS rul_delta")
-    return rises.orderBy(*KEYS)
+    return _listed(rises, *KEYS)
 
 
 def health_out_of_range(fact: DataFrame) -> DataFrame:
     """Find the readings whose health index lies outside 0..1."""
-    return fact.where("health_index < 0 OR health_index > 1").select(*KEYS, "health_index").orderBy(*KEYS)
+    return _listed(fact.where("health_index < 0 OR health_index > 1").select(*KEYS, "health_index"), *KEYS)
 
 
 def summary_mismatches(fact: DataFrame, summary: DataFrame) -> DataFrame:
@@ -82,3 +83,8 @@ def summary_mismatches(fact: DataFrame, summary: DataFrame) -> DataFrame:
         )
         .where("finding IS NOT NULL")
     )
+
+
+def _listed(findings: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort findings. A sort first samples its input, so they are shuffled to spare the check a second run."""
+    return (findings if is_small(findings) else findings.hint("rebalance")).orderBy(*order)

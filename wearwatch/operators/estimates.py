@@ -7,20 +7,41 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions import sql_text
 from wearwatch.functions.bands import STAGES, first_match
-from wearwatch.functions.frames import per_column
+from wearwatch.functions.frames import local_frame, per_column
 from wearwatch.functions.skew import top_per_group
+from wearwatch.runtime.sizing import shuffle_partitions
 from wearwatch.schema import INFORMATIVE_SENSORS, KEYS, SENSORS
 from wearwatch.settings import DEFAULTS
 
-_QUARTILES = ("quartiles[0] AS q1", "quartiles[1] AS median_val", "quartiles[2] AS q3")
+# 2^13 registers count distinct engines with a standard error of 1.1%.
+_SKETCH_BITS = 13
 
-# 2^14 registers count distinct engines with a standard error of 0.8%.
-_SKETCH_BITS = 14
+# A quantile sketch of size k is off by about 1/k in rank, so this many times 1/error leaves a wide margin.
+_SKETCH_MARGIN = 10
 
 
-def _quartile_sketch(value: str, rank_error: float) -> str:
-    # Twice the accuracy asked for leaves room for the rounding of ranks in small groups.
-    return f"percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {round(2 / rank_error)})"
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Deal the scan's tasks to lanes. Merging sketches per lane first spares one task from merging them all."""
+    return rows.withColumn("_lane", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+
+
+def _five_numbers(rows: DataFrame, sensors: Sequence[str], rank_error: float, by: Sequence[str] = ()) -> DataFrame:
+    """Give the count and extremes, exactly, and estimated quartiles for each group and sensor with values."""
+    size = round(_SKETCH_MARGIN / rank_error)
+    statistics = {
+        "value_count": "count({0})",
+        "min_val": "min({0})",
+        "max_val": "max({0})",
+        "sketch": f"kll_sketch_agg_double({{0}}, {size})",
+    }
+    lanes = per_column(_in_lanes(rows.select(*by, *sensors)), sensors, "sensor", statistics, [*by, "_lane"])
+    quartiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {size}), array(.25D, .5D, .75D))"
+    return lanes.where("value_count > 0").groupBy("sensor", *by).agg(
+        F.expr("sum(value_count) AS value_count"),
+        F.expr("min(min_val) AS min_val"),
+        *(F.expr(f"{quartiles}[{index}] AS {name}") for index, name in enumerate(("q1", "median_val", "q3"))),
+        F.expr("max(max_val) AS max_val"),
+    )
 
 
 def sensor_fences(
@@ -31,15 +52,17 @@ def sensor_fences(
 ) -> DataFrame:
     """Estimate the quartiles of each sensor's finite values, and the clipping fences that follow from them.
 
-    An estimate's rank is off by at most ``rank_error`` times the number of values.
+    An estimate's rank is off by less than ``rank_error`` times the number of values.
     """
-    finite = sql_text.finite_or_null("{0}")
-    statistics = {"value_count": f"count({finite})", "quartiles": _quartile_sketch(finite, rank_error)}
+    finite = readings.selectExpr(*(f"{sql_text.finite_or_null(sensor)} AS {sensor}" for sensor in sensors))
+    listed = local_frame(readings.sparkSession, zip(sensors), "sensor string")
     margin = f"{sql_text.double(factor)} * (q3 - q1)"
-    return (
-        per_column(readings, sensors, "sensor", statistics)
-        .selectExpr("sensor", "value_count", *_QUARTILES)
-        .selectExpr("*", f"q1 - {margin} AS lower_fence", f"q3 + {margin} AS upper_fence")
+    return listed.join(F.broadcast(_five_numbers(finite, sensors, rank_error)), "sensor", "left").selectExpr(
+        "sensor",
+        "coalesce(value_count, 0) AS value_count",
+        *("q1", "median_val", "q3"),
+        f"q1 - {margin} AS lower_fence",
+        f"q3 + {margin} AS upper_fence",
     )
 
 
@@ -47,22 +70,15 @@ def sensor_boxplots(
     fact: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS, rank_error: float = 0.01
 ) -> DataFrame:
     """Estimate each sensor's quartiles per stage and regime. The counts and extremes are exact."""
-    by = ["health_stage", "op_regime"]
-    statistics = {
-        "value_count": "count({0})",
-        "min_val": "min({0})",
-        "max_val": "max({0})",
-        "quartiles": _quartile_sketch("{0}", rank_error),
-    }
-    boxes = per_column(fact, sensors, "sensor", statistics, by).where("value_count > 0")
-    return boxes.selectExpr("sensor", *by, "value_count", "min_val", *_QUARTILES, "max_val")
+    return _five_numbers(fact, sensors, rank_error, by=["health_stage", "op_regime"])
 
 
 def engine_sketches(fact: DataFrame) -> DataFrame:
     """Give the readings and a mergeable sketch of the distinct engines per stage and regime."""
-    return fact.groupBy("health_stage", "op_regime").agg(
-        F.count("*").alias("readings"), F.hll_sketch_agg("engine_id", _SKETCH_BITS).alias("engines")
-    )
+    cell = ["health_stage", "op_regime"]
+    lanes = _in_lanes(fact.select(*cell, "engine_id")).groupBy(*cell, "_lane")
+    lanes = lanes.agg(F.count("*").alias("rows"), F.hll_sketch_agg("engine_id", _SKETCH_BITS).alias("sketch"))
+    return lanes.groupBy(*cell).agg(F.sum("rows").alias("readings"), F.hll_union_agg("sketch").alias("engines"))
 
 
 def estimate_engines(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions import sql_text
@@ -21,11 +21,6 @@ MISSING_BIN = "nan"
 REGIMES = tuple("_".join(bins) for bins in product(*REGIME_BINS.values()))
 
 
-def rolling_names(sensors: Sequence[str], spans: Sequence[int] = DEFAULTS.rolling_spans) -> list[str]:
-    """List the columns that ``add_rolling_features`` adds."""
-    return [f"{sensor}_roll{span}_{kind}" for sensor, span, kind in product(sensors, spans, ("mean", "std"))]
-
-
 def add_rolling_features(
     readings: DataFrame, sensors: Sequence[str], spans: Sequence[int] = DEFAULTS.rolling_spans
 ) -> DataFrame:
@@ -34,15 +29,7 @@ def add_rolling_features(
     Spans count readings, the current one included, and are shorter at the start of a series. Nulls are
     ignored, and the deviation of fewer than two values is 0.
     """
-
-    def features(window: WindowSpec) -> dict[str, Column]:
-        frames = [window.rowsBetween(1 - span, 0) for span in spans]
-        columns = []
-        for sensor, frame in product(sensors, frames):
-            columns += [F.avg(sensor).over(frame), F.coalesce(F.stddev_samp(sensor).over(frame), F.lit(0.0))]
-        return dict(zip(rolling_names(sensors, spans), columns, strict=True))
-
-    return engine_series(readings).look_back(max(spans) - 1, features).rows
+    return engine_series(readings).rolling(sensors, spans).rows
 
 
 def finite_ranges(readings: DataFrame, columns: Sequence[str]) -> dict[str, Bounds | None]:

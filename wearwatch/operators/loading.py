@@ -26,24 +26,24 @@ def insert_outcomes(fact: DataFrame, export: DataFrame) -> DataFrame:
     ``outcome`` is the first that applies of ``null_key``, ``already_stored``, ``repeated_key`` and
     ``inserted``. Inserted rows get consecutive values of ``reading_id`` above the stored ones.
     """
-    rows = top_per_group(export, ["update_id"], ["update_id"])
-    keyed = rows.where(f"NOT ({NULL_KEY})")
     firsts = export.where(f"NOT ({NULL_KEY})").groupBy(*KEYS).agg(F.min("update_id").alias("_first_id"))
-    verdicts = firsts.join(fact.select(*KEYS, F.lit(True).alias("_stored")), list(KEYS), "left")
-    outcome = (
-        F.when(F.col("_stored"), "already_stored")
-        .when(F.expr("update_id > _first_id"), "repeated_key")
-        .otherwise("inserted")
+    known = firsts.join(fact.selectExpr(*KEYS, "true AS _stored"), list(KEYS), "left")
+    in_order = Series.of(materialize_if_large(known), [], ["_first_id"])
+    # As a written table this side has a known size, and lets Spark split the join at a much repeated key.
+    verdicts = materialize(in_order.sums(running={"_new_keys": F.expr("int(_stored IS NULL)")}).rows)
+
+    outcome = """CASE
+        WHEN _first_id IS NULL THEN 'null_key'
+        WHEN _stored THEN 'already_stored'
+        WHEN update_id > _first_id THEN 'repeated_key'
+        ELSE 'inserted'
+    END"""
+    judged = export.join(verdicts, list(KEYS), "left").selectExpr(
+        *export.columns,
+        f"{outcome} AS outcome",
+        f"if(outcome = 'inserted', _new_keys + {highest_id(fact, 'reading_id')}, NULL) AS reading_id",
     )
-    # A written side lets adaptive execution split the join if one key is repeated very often.
-    judged = keyed.join(materialize_if_large(verdicts), list(KEYS)).withColumn("outcome", outcome)
-    keyless = rows.where(NULL_KEY).withColumn("outcome", F.lit("null_key"))
-    outcomes = materialize_if_large(keyless.unionByName(judged.drop("_first_id", "_stored")))
-
-    inserted = F.expr("outcome = 'inserted'")
-    counted = Series.of(outcomes, [], ["update_id"]).sums(running={"_inserts": inserted.cast("long")}).rows
-    reading_id = F.when(inserted, F.col("_inserts") + highest_id(fact, "reading_id"))
-    return counted.withColumn("reading_id", reading_id).drop("_inserts")
+    return top_per_group(judged, ["update_id", "outcome"], ["update_id"])
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions import sql_text
 from wearwatch.functions.bands import STAGES
 from wearwatch.functions.frames import local_frame, per_column
-from wearwatch.functions.moments import moments_by, pool
+from wearwatch.functions.moments import Moments, moments_of
 from wearwatch.operators.cleaning import key_fault
 from wearwatch.schema import INFORMATIVE_SENSORS, SENSORS, SETTINGS
 
@@ -96,34 +97,31 @@ def sensor_rul_correlation(fact: DataFrame, sensors: Sequence[str] = INFORMATIVE
 
     Each sensor uses the readings that have both values. If either side is constant there, it has none.
     """
-    sensor, rul = "nvl2(rul_capped, {0}, NULL)", "nvl2({0}, rul_capped, NULL)"
-    statistics = {
-        "pair_count": "count({0}, rul_capped)",
-        "varies": f"min({sensor}) < max({sensor}) AND min({rul}) < max({rul})",
-        "covariance": "covar_pop({0}, rul_capped)",
-        "spread": f"stddev_pop({sensor}) * stddev_pop({rul})",
-    }
-    correlations = per_column(fact, sensors, "sensor", statistics).selectExpr(
-        "sensor", "pair_count", "if(varies, try_divide(covariance, spread), NULL) AS pearson_r"
+    values = fact.unpivot("rul_capped", list(sensors), "sensor", "value")
+    pairs = values.dropna().groupBy("sensor").agg(
+        F.expr("count(*) AS pair_count"),
+        F.expr("min(value) < max(value) AND min(rul_capped) < max(rul_capped) AS varies"),
+        F.expr("covar_pop(value, rul_capped) AS covariance"),
+        F.expr("stddev_pop(value) * stddev_pop(rul_capped) AS spread"),
     )
-    # The ranking sees one row per sensor.
+    listed = local_frame(fact.sparkSession, zip(sensors), "sensor string")
+    correlations = listed.join(F.broadcast(pairs), "sensor", "left").selectExpr(
+        "sensor",
+        "coalesce(pair_count, 0) AS pair_count",
+        "if(varies, try_divide(covariance, spread), NULL) AS pearson_r",
+    )
+    # The broadcast and the ranking see one row per sensor.
     strongest_first = Window.orderBy(F.abs("pearson_r").desc_nulls_last(), "sensor")
     return correlations.withColumn("strength_rank", F.row_number().over(strongest_first).cast("long"))
 
 
 def sensor_correlation_matrix(fact: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS) -> DataFrame:
-    """Correlate every two sensors over the readings that have both.
-
-    The readings are aggregated once, per pattern of missing sensors. A pair then pools the patterns that
-    hold both its sensors, which spares each reading a separate update for each pair.
-    """
-    pattern = " + ".join(f"nvl2({sensor}, {1 << index}, 0)" for index, sensor in enumerate(sensors))
-    patterns = moments_by(fact, sensors, F.expr(pattern))
-    rows = []
-    for a, b in combinations(range(len(sensors)), 2):
-        both = 1 << a | 1 << b
-        pair = pool(moments.select([a, b]) for present, moments in patterns.items() if present & both == both)
-        pearson_r = float(pair.correlation()[0, 1]) if pair and pair.varies.all() else None
-        rows.append((sensors[a], sensors[b], pair.count if pair else 0, pearson_r))
-    schema = "sensor_a string, sensor_b string, pair_count long, pearson_r double"
-    return local_frame(fact.sparkSession, rows, schema)
+    """Correlate every two sensors over the readings that have both, unless either is constant there."""
+    moments = moments_of(fact, sensors) or Moments.of(np.empty((len(sensors), 0)))
+    correlation = moments.correlation()
+    rows = [
+        (sensors[a], sensors[b], int(moments.counts[a, b]), float(correlation[a, b]))
+        for a, b in combinations(range(len(sensors)), 2)
+    ]
+    pairs = local_frame(fact.sparkSession, rows, "sensor_a string, sensor_b string, pair_count long, r double")
+    return pairs.withColumn("pearson_r", F.expr(sql_text.nan_to_null("r"))).drop("r")

@@ -10,8 +10,8 @@ from wearwatch.operators.anomalies import new_log_rows
 from wearwatch.operators.checks import require_unique_keys
 from wearwatch.operators.summary import refresh_summary
 from wearwatch.runtime.concurrency import run_together
-from wearwatch.runtime.scratch import materialize
 from wearwatch.runtime.sizing import materialize_if_large
+from wearwatch.schema import KEYS
 from wearwatch.sources.store import Store
 from wearwatch.sources.table import new_write_id
 
@@ -27,10 +27,10 @@ def load_export(store: Store, export: DataFrame, run_id: str | None = None) -> D
 
     Stored rows never change, so loading the same export again inserts nothing.
     """
-    outcomes = materialize(loading.insert_outcomes(store.fact.read(), export))
+    outcomes = loading.insert_outcomes(store.fact.read(), export)
     rejected = outcomes.where("outcome != 'inserted'").drop("reading_id")
     store.quarantine("rejected_inserts").append(rejected, run_id)
-    store.fact.append(outcomes.where("outcome = 'inserted'"), run_id)
+    store.fact.append(outcomes.where("outcome = 'inserted'").sortWithinPartitions(*KEYS), run_id)
     return outcomes
 
 

@@ -34,6 +34,11 @@ _WORTH_SPREADING_BYTES = 1 << 20
 _SPREAD_BLOCK_BITS = 9
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that share a shuffle's work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Return the size of everything that ``rows`` reads, without running a job. Unknown sizes are huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
