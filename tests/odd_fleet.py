@@ -30,7 +30,7 @@ _ODD_NAMES = ["", "critical", "Severe ", " Healthy", "Sévère", "ALL", "MID_LO"
 _STAGES = ["Critical", "Severe", "Moderate", "Moderate", "Early", "Healthy"]
 _REGIMES = ["lo_lo", "lo_hi", "mid_lo", "mid_lo", "mid_hi", "hi_lo", "hi_hi"]
 _ODD_FIELDS = [
-    *("NA", "NaN", "1,5", "7.2d", "1f", "0x1F", "0x1p3", "１２", "1 2", "5 ", "1_0", ".", "-", "1e"),
+    *("NA", "NaN", "1,5", "7.2d", "1f", "0x1F", "0x1p3", "１２", "1\u00a02", "5\u2028", "1_0", ".", "-", "1e"),
     *('"', '""', 'a"b', "\\", "#", "null", "+3.1", ".5", "5.", "1E+02", "-INF", "Infinity", "1e999"),
 ]
 
@@ -117,14 +117,14 @@ def _raw_lines(chance: random.Random, train: list[dict], test: list[dict]) -> li
                 fields[key] = _maybe(chance, fields[key], 0.05, spellings)
             fields = _maybe(chance, fields, 0.04, [fields[:1], fields[:9], fields + ["7"], fields * 40, RAW_FIELDS])
             text = chance.choice([" ", " ", "\t", "  ", " \x0b\x0c"]).join(fields)
-            text = _maybe(chance, text, 0.1, [None, "", " \t\r", f"  {text} \r", " "])
+            text = _maybe(chance, text, 0.1, [None, "", " \t\r", f"  {text} \r", "\u00a0"])
             delivery = 1 if row["engine_id"] in (5, 7) else 2
             lines.append({"line_id": 2 * len(lines), "delivery_id": delivery, "split": split, "line_text": text})
     return lines
 
 
 def _label_lines(chance: random.Random) -> list[dict]:
-    odd = [None, "", " \r", " 17 \r", "89.0", "89.5", "ninety", "-4", "1 2", "1" * 16, "５", "7 "]
+    odd = [None, "", " \r", " 17 \r", "89.0", "89.5", "ninety", "-4", "1 2", "1" * 16, "５", "7\u2028"]
     return [
         {"line_id": line, "delivery_id": delivery, "line_text": _maybe(chance, str(line), 0.4, odd)}
         for line, delivery in enumerate([1] * 4 + [2] * 50 + [3] * 3)

@@ -32,7 +32,8 @@ def model(spark):
 
 
 def test_a_rise_is_measured_over_exactly_five_cycles_in_unrounded_doubles(spark):
-    rows = [(1, 1, 0.25), (1, 6, 0.375), (1, 11, 0.625), (1, 17, 1.0), (2, 1, 0.3), (2, 6, 0.4), (3, 1, 0.2), (3, 6, 0.3)]
+    rows = [(1, 1, 0.25), (1, 6, 0.375), (1, 11, 0.625), (1, 17, 1.0)]
+    rows += [(2, 1, 0.3), (2, 6, 0.4), (3, 1, 0.2), (3, 6, 0.3)]
 
     events = anomalies.rapid_degradation_events(table(spark, FACT_READINGS, "engine_id cycle health_index", rows))
 
@@ -122,7 +123,11 @@ def test_a_measure_overrides_only_the_filter_on_its_own_column(model, selection,
 
 def test_grouping_filters_like_a_selection_and_a_scope_cannot_be_lifted(model):
     by_stage = measure_table(model, ["critical_engines", "engines_at_risk"], by=["health_stage", "primary_regime"])
-    assert sorted(tuples(by_stage)) == [("Critical", "mid_lo", 1, 1), ("Healthy", "hi_hi", 0, 0), ("Healthy", "mid_lo", 1, 1)]
+    assert sorted(tuples(by_stage)) == [
+        ("Critical", "mid_lo", 1, 1),
+        ("Healthy", "hi_hi", 0, 0),
+        ("Healthy", "mid_lo", 1, 1),
+    ]
 
     short_lived = Selection(summary={"total_rul": F.col("total_rul") < 50})
     assert tuples(measure_table(model.scoped_to("mid_lo"), ["rul_vs_fleet_avg"], short_lived)) == [(39 - 69.5,)]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import load
+from wearwatch.functions.bands import STAGES
 from wearwatch.operators import estimates
 from wearwatch.queries import dashboard, quality
 from wearwatch.schema import INFORMATIVE_SENSORS, SENSORS
@@ -82,7 +83,7 @@ def test_engine_counts_are_close_at_every_level_and_for_any_union(spark, data_di
 
 def test_the_sample_is_even_and_does_not_depend_on_row_order(spark, data_dir):
     fact = load(data_dir, "fact_readings").dropna(subset="rul_capped")
-    stages = fact[fact.health_stage.isin(["Critical", "Severe", "Moderate", "Early", "Healthy"])].groupby("health_stage")
+    stages = fact[fact.health_stage.isin(STAGES)].groupby("health_stage")
 
     sample = dashboard.sample_scatter_points(spark, data_dir).toPandas()
     reordered = estimates.sample_per_stage(read_table(spark, data_dir, "fact_readings").repartition(7)).toPandas()

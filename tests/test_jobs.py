@@ -157,7 +157,7 @@ def test_the_command_line_goes_from_raw_files_to_sql(spark, odd_dir, tmp_path, c
 
     cli.main(["run", str(tmp_path), str(output)])
     cli.main(["sql", f"{output}/store", "SELECT 'logged ' || sum(anomaly_count) FROM vw_maintenance_queue"])
-    cli.main(["query", "maintenance_urgency", odd_dir, "--output", f"{output}/urgency"])
+    cli.main(["query", "maintenance_urgency", f"{output}/store", "--output", f"{output}/urgency"])
     cli.main(["list"])
 
     printed = capsys.readouterr().out

@@ -38,7 +38,7 @@ def test_lines_keep_file_order_when_files_are_read_in_many_blocks(large_spark, t
 
 def test_staging_keeps_exact_text_accounts_for_every_line_and_replaces_earlier_runs(tmp_path, folder):
     # The corrupt fields are made up for the test.
-    odd = ['"', 'a,"b"', "\\", '\\"', "#", "\x00", "﻿7", "1 2", "null", '""']
+    odd = ['"', 'a,"b"', "\\", '\\"', "#", "\x00", "\ufeff7", "1\u00a02", "null", '""']
     train = f"1\t2  3.5 \r\n\n \t\n{' '.join(odd)}\n{'9 ' * 27}\n001.0 3\n"
     raw = write_files(tmp_path, train_x=train, test_x="4 1")
 
@@ -141,7 +141,7 @@ def test_a_merged_table_folds_its_parts_without_losing_or_repeating_a_change(spa
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    totals = MergedTable(spark, folder.path, StructType.fromDDL("key long, total long"), add_up, max_parts=3)
+    totals = MergedTable(spark, folder.path, StructType.fromDDL("key long, total long"), add_up, fold_every=3)
     for batch in [0, 1, 2, 2, 3, 4, 4, 5]:
         totals.upsert(spark.range(batch % 2 + 1).selectExpr("nullif(id, 0) AS key", "1 AS total"), f"b{batch}")
 

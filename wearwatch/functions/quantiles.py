@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.functions import sql_text
 from wearwatch.functions.series import Series
 from wearwatch.runtime.sizing import materialize_if_large
 
@@ -21,9 +22,9 @@ def ranked_values(rows: DataFrame, sensors: Sequence[str], by: Sequence[str] = (
     ``value_count``, ``missing_count`` and ``value_sum`` are totals of the group and sensor. Group the result
     by those keys and aggregate it with ``quantile``.
     """
-    cells = ", ".join(f"{number}, nanvl({sensor}, NULL)" for number, sensor in enumerate(sensors))
+    values = ", ".join(map(sql_text.nan_to_null, sensors))
     counts = (
-        rows.selectExpr(*by, f"stack({len(sensors)}, {cells}) AS (sensor, value)")
+        rows.selectExpr(*by, f"posexplode(array({values})) AS (sensor, value)")
         .groupBy(*by, "sensor", "value")
         .count()
         .withColumn("sensor", F.get(F.lit(list(sensors)), F.col("sensor")))

@@ -92,11 +92,17 @@ class Series:
         per_slice = self._hot_rows.groupBy(*self._slice_keys)
         per_slice = per_slice.agg(*(F.sum(value).alias(name) for name, value in values.items()))
         others = {f"_other_{name}": total - own[name] for name, total in add_up(self._slices, own).items()}
-        # One row per slice is broadcast, and slices are bounded by the number of shuffle partitions.
-        offsets = F.broadcast(per_slice.withColumns(others).drop(*values))
         totals = {name: F.expr(f"{name} + coalesce(_other_{name}, 0)") for name in values}
-        joined = join_groups(within, offsets, self._slice_keys)
-        return replace(self, frame=joined.withColumns(totals).drop(*others))
+        return self._corrected(within, per_slice.withColumns(others).drop(*values), totals)
+
+    def with_maximum(self, name: str, value: str) -> Series:
+        """Add the greatest value in the row's series. After another ordered step this needs no shuffle."""
+        within = self.frame.withColumn(name, F.max(value).over(_everything(self._window)))
+        if not self.hot:
+            return replace(self, frame=within)
+        per_slice = self._hot_rows.groupBy(*self._slice_keys).agg(F.max(value).alias("_greatest"))
+        overall = per_slice.withColumn("_greatest", F.max("_greatest").over(_everything(self._slices)))
+        return self._corrected(within, overall, {name: F.coalesce("_greatest", name)})
 
     def numbered(self, name: str) -> Series:
         """Add the row's place in its series, from 1."""
@@ -118,6 +124,11 @@ class Series:
     def _hot_rows(self) -> DataFrame:
         return self.frame.where(self.hot.match)
 
+    def _corrected(self, within: DataFrame, per_slice: DataFrame, corrections: Mapping[str, Column]) -> Series:
+        """Correct results within slices from a row per slice. The number of shuffle partitions bounds those."""
+        joined = join_groups(within, F.broadcast(per_slice), self._slice_keys)
+        return replace(self, frame=joined.withColumns(corrections).select(*within.columns))
+
     def _with_borrowed(self, borrow: Callable[[], DataFrame], step: Callable[[DataFrame], DataFrame]) -> Series:
         """Run an ordered step with each slice preceded by rows that stand for the slices before it."""
         if not self.hot:

@@ -61,13 +61,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def join_engines(readings: DataFrame, engines: DataFrame, how: str = "inner") -> DataFrame:
     """Join readings to a table with one row per ``engine_id``: inner, left, left semi or left anti.
 
-    The engines are counted and broadcast if they are few. Otherwise the readings of hot engines are salted
+    The engines are broadcast if their bytes or rows are few. Otherwise the readings of hot engines are salted
     over all shuffle partitions, and those engines' rows are repeated to meet them.
     """
-    if is_small(readings):
-        return readings.join(engines, "engine_id", how)
-    engines = materialize(engines)
-    if engines.count() <= BROADCAST_ROWS.of(readings.sparkSession):
+    engines = materialize_if_large(engines)
+    if is_small(engines) or engines.count() <= BROADCAST_ROWS.of(readings.sparkSession):
         return readings.join(F.broadcast(engines), "engine_id", how)
     hot = find_hot_keys(readings, ["engine_id"])
     salts = F.when(hot.match, shuffle_partitions(readings.sparkSession)).otherwise(1)

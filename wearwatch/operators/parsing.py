@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.series import Series
 from wearwatch.runtime.sizing import materialize_if_large
-from wearwatch.schema import KEYS, RAW_FIELDS
+from wearwatch.schema import KEYS, RAW_FIELDS, SENSORS, SETTINGS
 
 # Java's \s and \d match ASCII only. Possessive quantifiers keep matching linear on very long fields.
 _NUMBER = r"^[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))\z"
@@ -22,7 +22,7 @@ WELL_FORMED = f"field_count BETWEEN 1 AND {len(RAW_FIELDS)}"
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``field_count`` and the raw fields of ``line_text``, as text. A short line's last fields are null."""
     # Exploding a one-element array keeps later filters from being pushed down and splitting the line again.
-    fields = r"explode(array(regexp_extract_all(coalesce(line_text, ''), r'\S+', 0)))"
+    fields = r"explode(array(array_remove(split(coalesce(line_text, ''), r'\s+'), '')))"
     return lines.selectExpr("*", f"{fields} AS _fields").selectExpr(
         *lines.columns,
         "size(_fields) AS field_count",
@@ -30,21 +30,25 @@ def split_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_sql(field: str) -> str:
-    """Give the SQL that reads one raw field as a number, or as null if it is none.
+def _number_sql(field: str) -> str:
+    """Spark's own cast is too lenient: it takes ``1d`` and ``NaN``."""
+    return f"if({field} RLIKE r'{_NUMBER}', try_cast({field} AS DOUBLE), NULL)"
 
-    Spark's own cast is too lenient: it takes ``1d`` and ``NaN``. Keys lose their fraction.
-    """
-    number = f"if({field} RLIKE r'{_NUMBER}', try_cast({field} AS DOUBLE), NULL)"
-    if field in KEYS:
-        return f"try_cast(if(abs(try_cast({field} AS DOUBLE)) < {_KEY_LIMIT}, {number}, NULL) AS BIGINT)"
-    return number
+
+def key_sql(field: str) -> str:
+    """Give the SQL that reads a raw engine or cycle, without its fraction, or null if it is no such number."""
+    in_range = f"abs(try_cast({field} AS DOUBLE)) < {_KEY_LIMIT}"
+    return f"try_cast(if({in_range}, {_number_sql(field)}, NULL) AS BIGINT)"
 
 
 def coerce_types(staged: DataFrame) -> DataFrame:
-    """Turn the raw fields from text into numbers. No content makes this fail."""
-    return staged.selectExpr(
-        *(f"{number_sql(name)} AS {name}" if name in RAW_FIELDS else name for name in staged.columns)
+    """Turn the raw fields from text into numbers, and what is no number into null. No content is an error."""
+    measured = (*SETTINGS, *SENSORS)
+    # One loop over the fields: written out per field, the generated method is too long for the JVM to compile.
+    numbers = f"transform(array({', '.join(measured)}), field -> {_number_sql('field')}) AS _numbers"
+    typed = {key: key_sql(key) for key in KEYS} | {name: f"_numbers[{at}]" for at, name in enumerate(measured)}
+    return staged.selectExpr("*", numbers).selectExpr(
+        *(f"{typed.get(name, name)} AS {name}" for name in staged.columns)
     )
 
 

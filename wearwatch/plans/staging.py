@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.cleaning import HAS_VALID_KEYS, key_fault
-from wearwatch.operators.parsing import BLANK, OVERLONG, WELL_FORMED, coerce_types, number_sql, split_fields
+from wearwatch.operators.parsing import BLANK, OVERLONG, WELL_FORMED, coerce_types, key_sql, split_fields
 from wearwatch.runtime.concurrency import run_together
 from wearwatch.schema import KEYS, RAW_FIELDS, SPLITS, STAGED_TEXT
 from wearwatch.sources.raw_files import read_raw_files
@@ -31,7 +31,7 @@ def stage_lines(lines: DataFrame, output: Folder, run_id: str | None = None) ->
         F.expr(f"count_if({OVERLONG}) AS rejected_lines"),
         F.expr(f"count_if({BLANK}) AS skipped_lines"),
         F.expr(f"{len(RAW_FIELDS)} AS column_count"),
-        F.expr(f"count(DISTINCT if({WELL_FORMED}, {number_sql('engine_id')}, NULL)) AS engine_count"),
+        F.expr(f"count(DISTINCT if({WELL_FORMED}, {key_sql('engine_id')}, NULL)) AS engine_count"),
     )
     contents = {
         **{table: parsed.where(f"split = '{split}' AND {WELL_FORMED}") for split, table in staged.items()},
@@ -47,7 +47,7 @@ def validate_staged(staged: DataFrame, output: Folder, run_id: str | None = None
 
     The others go to ``invalid_rows``, as they were and with their reason. ``validation_report`` counts them.
     """
-    faulty = staged.withColumn("reason", key_fault(*map(number_sql, KEYS))).where("reason IS NOT NULL")
+    faulty = staged.withColumn("reason", key_fault(*map(key_sql, KEYS))).where("reason IS NOT NULL")
     dropped = output.publish("invalid_rows", faulty, run_id)
     report = dropped.groupBy("split", "reason").agg(F.count("*").alias("dropped_rows"))
     output.table("validation_report").replace(report, run_id)

@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.runtime.files import glob
 from wearwatch.runtime.sizing import spread
 from wearwatch.schema import INPUT_TABLES
+from wearwatch.sources.table import Folder
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the file or folder ``<data_dir>/<name>.parquet`` or, in a store's folder, the table of that name."""
+    path, stored = f"{data_dir}/{name}.parquet", Folder(spark, str(data_dir)).table(name, INPUT_TABLES[name])
+    if not glob(spark, path) and stored.parts():
+        return stored.read()
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from wearwatch.functions.frames import conform, join_groups, local_frame
 from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.files import glob
 from wearwatch.runtime.scratch import new_path
-from wearwatch.runtime.sizing import materialize_if_large
+from wearwatch.runtime.sizing import input_bytes, materialize_if_large
 
 _WRITE_ID = r"[\w.-]+"
 _PART_NAME = re.compile(rf"(?P<number>\d+)-(?P<mode>append|replace)-(?P<write_id>{_WRITE_ID})-[0-9a-f]+")
@@ -142,7 +142,8 @@ class MergedTable(Table):
     """A keyed table that takes frequent changes without being rewritten for each.
 
     ``merge`` reduces any rows to one version per key, whatever their order. Changes are appended and merged
-    on reading; once ``max_parts`` have piled up, the next change first folds them into one.
+    on reading. Every ``fold_every`` parts they are folded into the first, provided that they have grown to a
+    tenth of its size, so the cost of rewriting stays in proportion to the changes.
     """
 
     def __init__(
@@ -151,11 +152,11 @@ class MergedTable(Table):
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 32,
+        fold_every: int = 32,
     ):
         super().__init__(spark, path, schema)
         self.merge = merge
-        self.max_parts = max_parts
+        self.fold_every = fold_every
 
     def read(self) -> DataFrame:
         parts = self.parts()
@@ -163,7 +164,7 @@ class MergedTable(Table):
 
     def upsert(self, changes: DataFrame, write_id: str) -> None:
         """Apply changes that are merged among themselves, unless a write with this id has finished before."""
-        if len(self.parts()) >= self.max_parts:
+        if self._is_worth_folding(self.parts()):
             self.replace(self.read())
         self.append(changes, write_id)
 
@@ -175,6 +176,11 @@ class MergedTable(Table):
         changed = materialize_if_large(self.written_by(write_id).select(*keys).distinct())
         return self.merge(join_groups(self._read(parts), changed, keys, "left_semi"))
 
+    def _is_worth_folding(self, parts: list[Part]) -> bool:
+        if not parts or len(parts) % self.fold_every:
+            return False
+        return 10 * input_bytes(self._read(parts[1:])) >= input_bytes(self._read(parts[:1]))
+
 
 @dataclass(frozen=True)
 class Folder:
