@@ -8,8 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearwatch.runtime.scratch import materialize
-from wearwatch.runtime.sizing import BROADCAST_ROWS, MIN_HOT_ROWS, is_small, shuffle_partitions
+from wearwatch.runtime.sizing import BROADCAST_ROWS, MIN_HOT_ROWS, is_small, materialize_if_large, shuffle_partitions
 
 # Pieces are hashed to shuffle partitions, so it takes several per partition to even the load out.
 _PIECES_PER_PARTITION = 8
