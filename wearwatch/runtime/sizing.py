@@ -55,13 +55,15 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame, id_column: str) -> DataFrame:
-    """Deal a scan out to all cores if its files are too few to keep them busy; leave any other scan alone.
+def spread(scan: DataFrame, id_column: str) -> DataFrame:
+    """Deal a scan out to all cores if its row groups would leave most of them idle; leave any other alone.
 
     This pays before work that is costly per row, such as parsing or writing. Rows move in blocks of
     neighbouring ids, so an engine's readings stay close together.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < input_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, F.shiftright(id_column, _SPREAD_BLOCK_BITS))
-    return rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not _WORTH_SPREADING_BYTES < input_bytes(scan) < cores * _SPLIT_BYTES:
+        return scan
+    if not is_small(scan) and 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
+        return scan
+    return scan.repartition(cores, F.shiftright(id_column, _SPREAD_BLOCK_BITS))

@@ -12,6 +12,7 @@ from wearwatch.operators import loading, parsing
 from wearwatch.operators.cleaning import clamp_to, key_fault, valid_readings
 from wearwatch.operators.features import Ranges, add_health_index
 from wearwatch.runtime.concurrency import run_together
+from wearwatch.runtime.sizing import spread
 from wearwatch.schema import FACT_UPDATES, FACT_VALUES, KEYS, RAW_LINES, SPLITS, STAGED_READINGS
 from wearwatch.sources.table import Folder
 from wearwatch.streaming.job import StreamJob
@@ -31,7 +32,7 @@ class RawLineIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
         shape = F.expr(f"CASE WHEN {parsing.BLANK} THEN 'blank' WHEN {parsing.OVERLONG} THEN 'overlong' END")
-        typed = parsing.coerce_types(parsing.split_fields(batch))
+        typed = parsing.coerce_types(parsing.split_fields(spread(batch, "line_id")))
         lines = typed.withColumn("verdict", F.coalesce(shape, key_fault(), F.lit("valid")))
         valid = lines.where("verdict = 'valid'").withColumnRenamed("line_id", "row_id")
         rejected = lines.where("verdict NOT IN ('valid', 'blank')")
