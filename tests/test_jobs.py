@@ -39,7 +39,7 @@ def test_a_restarted_load_inserts_each_row_once_and_a_second_load_none(store, up
 
     inserted = outcomes.where("outcome = 'inserted'").withColumn("sensor_09", F.lit(None))
     assert set(tuples(store.fact.read().exceptAll(stored))) == set(tuples(inserted, *FACT_READINGS.names)) != set()
-    assert store.quarantine("rejected_inserts").read().count() == outcomes.count() - inserted.count()
+    assert store.quarantine.read().count() == outcomes.count() - inserted.count()
     assert store_updates.load_export(store, export).where("outcome = 'inserted'").isEmpty()
     assert store.fact.read().count() == stored.count() + inserted.count()
 
@@ -51,7 +51,7 @@ def test_merging_and_refreshing_twice_equals_doing_so_once(store, updates):
         return store.fact.read().toArrow(), store.summary.read().toArrow()
 
     once = merge_and_refresh()
-    assert store.quarantine("keyless_updates").read().count() == updates.count() - updates.dropna(subset=KEYS).count()
+    assert store.quarantine.read().count() == updates.count() - updates.dropna(subset=KEYS).count()
 
     for first, second in zip(once, merge_and_refresh()):
         assert_same_rows(first, second)
@@ -142,7 +142,7 @@ def test_a_run_stopped_in_every_stage_writes_each_table_once(spark, odd_dir, fol
     assert len(set(writes + written)) == len(writes + written) == 21
     assert_same_rows(queue.toArrow(), run_duckdb(SQL["raw_files_to_maintenance_queue"], odd_dir))
     store, master = Store(folder / "store"), folder.table("master").read()
-    repeats = store.quarantine("rejected_inserts").read()
+    repeats = store.quarantine.read()
     assert set(tuples(repeats, "outcome")) == {("repeated_key",)}
     assert store.fact.read().count() + repeats.count() == master.count()
     kept = [*KEYS, *(name for name in FACT_VALUES if name in master.columns)]
@@ -163,3 +163,34 @@ def test_the_command_line_goes_from_raw_files_to_sql(spark, odd_dir, tmp_path, c
     printed = capsys.readouterr().out
     assert f"logged {sum(expected['anomaly_count'].to_pylist())}" in printed
     assert "engine_count" in printed and "stream_cycle_gaps: " in printed
+
+
+def test_the_command_line_runs_the_stores_regular_jobs_under_one_run_id(store, updates, odd_dir, folder, capsys):
+    store_updates.load_export(store, updates.where("false"), "monday")
+    with pytest.raises(SystemExit):
+        cli.main(["query", "no_such_query", odd_dir])
+
+    cli.main(["merge", folder.path, f"{odd_dir}/fact_updates.parquet", "--run-id", "monday"])
+    cli.main(["audit", folder.path, "--run-id", "monday"])
+    cli.main(["dashboard", folder.path, f"{folder.path}/pages", "--run-id", "monday"])
+    cli.main(["explore", folder.path, f"{folder.path}/first_look"])
+
+    merged, refreshed = (run_duckdb(SQL[name], odd_dir) for name in ("upsert_fact_readings", "refresh_engine_summary"))
+    assert_same_rows(store.fact.read().toArrow(), merged.drop_columns("merge_action"))
+    assert_same_rows(store.summary.read().toArrow(), refreshed.drop_columns("refreshed"))
+    assert folder.table("pages/engine_deep_dive/engine_health_trend").read().count() == merged.num_rows
+    assert folder.table("first_look/lifespan_histogram").read().count() == 30
+    assert "check_cycle_gaps" in capsys.readouterr().out
+
+
+def test_the_command_line_stages_validates_and_ties_labels(folder, tmp_path, capsys):
+    for name, text in {"train_a": "1 1 0.5\n1 0 0.5\n", "test_a": "4711 1\n", "RUL_a": "93\n"}.items():
+        (tmp_path / f"{name}.txt").write_text(text)
+
+    cli.main(["stage", str(tmp_path), folder.path])
+    cli.main(["validate", folder.table("train").parts()[0].path, "train", f"{folder.path}/valid"])
+    capsys.readouterr()
+    cli.main(["labels", str(tmp_path)])
+
+    assert tuples(folder.table("valid/train/readings").read(), *KEYS, "op_setting_1") == [(1, 1, 0.5)]
+    assert "|a|1|4711|93|" in capsys.readouterr().out.replace(" ", "")

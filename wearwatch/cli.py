@@ -10,6 +10,7 @@ from wearwatch.operators.parsing import tie_labels_to_engines
 from wearwatch.operators.star import StarModel
 from wearwatch.plans import dashboard, sql_layer, staging, store_updates
 from wearwatch.plans.end_to_end import run_all_stages
+from wearwatch.plans.exploration import explore
 from wearwatch.queries.index import all_queries
 from wearwatch.runtime.session import build_session
 from wearwatch.schema import FACT_UPDATES, SPLITS
@@ -59,6 +60,12 @@ def _dashboard(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return dashboard.refresh_pages(model, store.log.read(), Folder(spark, given.output), given.run_id)
 
 
+def _explore(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Write the tables for a first look at a store, and give the statistics of its labels."""
+    store = Store(Folder(spark, given.store))
+    return explore(store.fact.read(), store.summary.read(), Folder(spark, given.output))["label_stats"]
+
+
 def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run an SQL statement over a store's tables and views."""
     sql_layer.publish_views(Store(Folder(spark, given.store)))
@@ -82,6 +89,7 @@ _COMMANDS = {
     "merge": (_merge, "store", "updates", "--run-id"),
     "audit": (_audit, "store", "--run-id"),
     "dashboard": (_dashboard, "store", "output", "--run-id"),
+    "explore": (_explore, "store", "output"),
     "sql": (_sql, "store", "statement"),
     "query": (_query, "name", "data", "--output"),
 }

@@ -61,7 +61,7 @@ class Series:
         )
 
     def filled(self, names: Sequence[str]) -> Series:
-        """Replace nulls by the nearest earlier value or, without one, by the nearest later value."""
+        """Replace nulls by the nearest earlier value or else the nearest later one. Positions must be known."""
         if not names:
             return self
         # A borrowed row has no position, so it comes first. Once values have been carried forward only
@@ -71,7 +71,7 @@ class Series:
             name: F.coalesce(F.last(name, True).over(so_far), F.first(name, True).over(everything))
             for name in names
         }
-        return self._with_borrowed(lambda: self._values_before_slices(names), lambda r: r.withColumns(filled))
+        return self._with_borrowed(lambda: self._values_before_slices(names), lambda rows: rows.withColumns(filled))
 
     def sums(
         self, running: Mapping[str, Column] | None = None, whole: Mapping[str, Column] | None = None

@@ -48,12 +48,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(keys)
     floor, tasks = MIN_HOT_ROWS.of(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    # Every key adds to the table's total, which is listed as null. Those above the floor are listed as well.
-    listed = F.when(F.col("_rows") > floor, F.array(F.lit(None), F.struct(*keys))).otherwise(F.array(F.lit(None)))
-    totals = counts.select(F.explode(listed).alias("key"), "_rows").groupBy("key").sum("_rows")
-    largest = dict(totals.orderBy(F.desc("sum(_rows)"), F.isnotnull("key")).take(tasks + 1))
-    task_rows = largest.pop(None, 0) // tasks
-    hot = [tuple(key) for key, count in largest.items() if count > task_rows]
+    largest = counts.where(f"_rows > {floor}").orderBy(F.desc("_rows")).take(tasks)
+    task_rows = rows.count() // tasks if largest else 0
+    hot = [tuple(key) for *key, count in largest if count > task_rows]
     return HotKeys(keys, hot, max(floor, task_rows // _PIECES_PER_PARTITION))
 
 

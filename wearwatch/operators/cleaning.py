@@ -17,7 +17,7 @@ from wearwatch.functions import sql_text
 from wearwatch.functions.frames import local_frame
 from wearwatch.functions.quantiles import quantile_sql, ranked_values, value_at
 from wearwatch.functions.series import Series
-from wearwatch.runtime.scratch import materialize
+from wearwatch.runtime.scratch import materialize, scratch_scope
 from wearwatch.schema import SENSORS, SETTINGS
 from wearwatch.settings import DEFAULTS, FeatureSettings
 
@@ -114,8 +114,9 @@ def profile_columns(
         "extremes": "array(min(value), max(value))",
         "finite_extremes": f"array(min({finite}), max({finite}))",
     }
-    per_column = ranked_values(readings, columns).groupBy("sensor")
-    found = per_column.agg(*(F.expr(f"{sql} AS {name}") for name, sql in statistics.items())).collect()
+    with scratch_scope(readings.sparkSession):
+        per_column = ranked_values(readings, columns).groupBy("sensor")
+        found = per_column.agg(*(F.expr(f"{sql} AS {name}") for name, sql in statistics.items())).collect()
     profiles = {row.sensor: _profile(row) for row in found if row.present}
     return {name: profiles.get(name, ColumnProfile()) for name in columns}
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from wearwatch.functions.frames import conform
 from wearwatch.operators.views import maintenance_priorities
 from wearwatch.plans import sql_layer, store_updates
-from wearwatch.plans.preparation import PreparedFleet
+from wearwatch.plans.preparation import MASTER_TABLE, PreparedFleet
 from wearwatch.plans.staging import stage_lines, validate_staged
 from wearwatch.runtime.concurrency import run_together
+from wearwatch.runtime.scratch import scratch_scope
 from wearwatch.schema import FACT_UPDATES, STAGED_READINGS
 from wearwatch.settings import DEFAULTS, FeatureSettings
 from wearwatch.sources.marts import Marts
@@ -26,35 +27,45 @@ def run_all_stages(
     ``raw`` is a folder of raw files, or their lines. Stages hand over through written tables below
     ``output``, so a run that is started again under its ``run_id`` goes on after the last finished one.
     """
-    spark, run_id = output.spark, run_id or new_write_id()
+    run_id = run_id or new_write_id()
+    marts, store = Marts(output / "marts"), Store(output / "store")
+    readings = _stage(raw, output / "staging", run_id)
+    master = _prepare(readings, output, marts, run_id, settings)
+    _load(store, master, marts, run_id)
+    serving = [
+        partial(sql_layer.audit, store, run_id),
+        partial(store_updates.log_anomalies, store, store.fact.read(), run_id),
+        partial(sql_layer.publish_views, store),
+    ]
+    run_together(output.spark, serving)
+    return maintenance_priorities(store.summary.read(), store.log.read())
+
 
-    staging = output / "staging"
+def _stage(raw: str | DataFrame, staging: Folder, run_id: str) -> DataFrame:
     readings = staging.table("train_readings", STAGED_READINGS)
     if not readings.holds(run_id):
-        lines = read_raw_files(spark, raw) if isinstance(raw, str) else raw
-        valid = validate_staged(stage_lines(lines, staging, run_id), staging, run_id)
-        readings.replace(valid.where("split = 'train'").withColumnRenamed("line_id", "row_id"), run_id)
+        with scratch_scope(staging.spark):
+            lines = read_raw_files(staging.spark, raw) if isinstance(raw, str) else raw
+            valid = validate_staged(stage_lines(lines, staging, run_id), staging, run_id)
+            readings.replace(valid.where("split = 'train'").withColumnRenamed("line_id", "row_id"), run_id)
+    return readings.read()
+
 
-    master, marts = output.table("master"), Marts(output / "marts")
+def _prepare(readings: DataFrame, output: Folder, marts: Marts, run_id: str, settings: FeatureSettings) -> DataFrame:
+    master = output.table(MASTER_TABLE)
     if not (master.holds(run_id) and marts.hold(run_id)):
-        fleet = PreparedFleet.of(readings.read(), settings)
-        exports = [partial(fleet.export_master, output, run_id), partial(fleet.export_marts, marts, run_id)]
-        run_together(spark, exports)
+        with scratch_scope(output.spark):
+            fleet = PreparedFleet.of(readings, settings)
+            exports = [partial(fleet.export_master, output, run_id), partial(fleet.export_marts, marts, run_id)]
+            run_together(output.spark, exports)
+    return master.read()
 
-    store = Store(output / "store")
+
+def _load(store: Store, master: DataFrame, marts: Marts, run_id: str) -> None:
     if not store.fact.holds(run_id):
         # The master knows the order of the lines, which decides among repeats of an engine and cycle.
-        export = conform(master.read().withColumnRenamed("row_id", "update_id"), FACT_UPDATES)
-        store_updates.load_export(store, export, run_id)
+        export = conform(master.withColumnRenamed("row_id", "update_id"), FACT_UPDATES)
+        with scratch_scope(store.spark):
+            store_updates.load_export(store, export, run_id)
     if not store.summary.holds(run_id):
         store_updates.load_summary(store, marts.read("engine_summary"), run_id)
-
-    run_together(
-        spark,
-        [
-            partial(sql_layer.audit, store, run_id),
-            partial(store_updates.log_anomalies, store, store.fact.read(), run_id),
-            partial(sql_layer.publish_views, store),
-        ],
-    )
-    return maintenance_priorities(store.summary.read(), store.log.read())

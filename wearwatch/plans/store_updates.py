@@ -10,6 +10,7 @@ from wearwatch.operators.anomalies import new_log_rows
 from wearwatch.operators.checks import require_unique_keys
 from wearwatch.operators.summary import refresh_summary
 from wearwatch.runtime.concurrency import run_together
+from wearwatch.runtime.scratch import scratch_scope
 from wearwatch.runtime.sizing import materialize_if_large
 from wearwatch.schema import KEYS
 from wearwatch.sources.store import Store
@@ -28,8 +29,7 @@ def load_export(store: Store, export: DataFrame, run_id: str | None = None) -> D
     Stored rows never change, so loading the same export again inserts nothing.
     """
     outcomes = loading.insert_outcomes(store.fact.read(), export)
-    rejected = outcomes.where("outcome != 'inserted'").drop("reading_id")
-    store.quarantine("rejected_inserts").append(rejected, run_id)
+    store.quarantine.append(outcomes.where("outcome != 'inserted'"), run_id)
     store.fact.append(outcomes.where("outcome = 'inserted'").sortWithinPartitions(*KEYS), run_id)
     return outcomes
 
@@ -45,10 +45,10 @@ def merge_updates(store: Store, updates: DataFrame, run_id: str | None = None) -
 
     Updates with a null key are quarantined.
     """
-    fact = store.fact.read()
+    fact, write_id = store.fact.read(), _merge_id(run_id)
     changes = loading.merge_changes(fact, updates)
-    store.quarantine("keyless_updates").append(updates.where(loading.NULL_KEY), run_id)
-    store.fact.replace(loading.apply_changes(fact, changes), run_id)
+    store.quarantine.append(updates.where(loading.NULL_KEY).selectExpr("*", "'null_key' AS outcome"), write_id)
+    store.fact.replace(loading.apply_changes(fact, changes), write_id)
     actions = changes.select("reading_id", "merge_action")
     return store.fact.read().join(actions, "reading_id", "left").fillna({"merge_action": "kept"})
 
@@ -61,7 +61,7 @@ def refresh_engines(
     The result is the same whether or not the updates have been merged into ``fact`` yet.
     """
     changes = materialize_if_large(loading.newest_versions(updates))
-    store.summary.replace(refresh_summary(store.summary.read(), fact, changes), run_id)
+    store.summary.replace(refresh_summary(store.summary.read(), fact, changes), _merge_id(run_id))
     touched = changes.selectExpr("engine_id", "true AS refreshed").distinct()
     return store.summary.read().join(touched, "engine_id", "left").fillna({"refreshed": False})
 
@@ -72,5 +72,11 @@ def log_anomalies(
     """Append the events that both rules find in ``fact`` to the log, and return them as read back."""
     run_id = run_id or new_write_id()
     if not store.log.holds(run_id):
-        store.log.append(new_log_rows(fact, store.log.read(), skip_logged), run_id)
+        with scratch_scope(store.spark):
+            store.log.append(new_log_rows(fact, store.log.read(), skip_logged), run_id)
     return store.log.written_by(run_id)
+
+
+def _merge_id(run_id: str | None) -> str | None:
+    """Keep a merge from being taken for a finished load of the same run."""
+    return run_id and f"{run_id}.merge"

@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes in the block, so that a long run does not pile them up."""
+    """Remove the tables that ``materialize`` writes in the block once it ends. No result may depend on them."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -51,7 +51,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Write rows that are about to be searched for hot keys, which reads them more than once."""
+    """Write rows that are about to be read more than once, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
 
 

@@ -52,6 +52,7 @@ FACT_READINGS = StructType(_fields(LongType(), "reading_id") + FACT_MART.fields)
 FACT_UPDATES = StructType(
     _fields(LongType(), "update_id") + _fields(TimestampType(), "exported_at") + FACT_MART.fields
 )
+REJECTED_UPDATES = StructType(FACT_UPDATES.fields + _fields(StringType(), "outcome"))
 ENGINE_SUMMARY = StructType(
     _fields(LongType(), "engine_id", "max_cycle")
     + _fields(DoubleType(), "total_rul", "final_health", "min_health", "mean_health")

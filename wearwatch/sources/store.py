@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wearwatch.runtime.files import locate
-from wearwatch.schema import ANOMALY_LOG, ENGINE_SUMMARY, FACT_READINGS
+from wearwatch.schema import ANOMALY_LOG, ENGINE_SUMMARY, FACT_READINGS, REJECTED_UPDATES
 from wearwatch.sources.table import Folder, Table
 
 _SCHEMAS = {"fact_readings": FACT_READINGS, "engine_summary": ENGINE_SUMMARY, "anomaly_log": ANOMALY_LOG}
@@ -53,6 +53,7 @@ class CatalogTable(Table):
 class Store:
     """Open the store in ``folder``, declaring its tables unless they exist.
 
+    ``quarantine`` keeps the exported rows that the fact table refused, with their ``outcome``.
     Without a ``database`` name one is derived from the location, so that two stores never share tables.
     """
 
@@ -67,10 +68,7 @@ class Store:
             name: CatalogTable(self.folder, self.database, name, schema) for name, schema in _SCHEMAS.items()
         }
         self.fact, self.summary, self.log = self.tables.values()
-
-    def quarantine(self, name: str) -> Table:
-        """Open one of the tables that keep rejected rows."""
-        return (self.folder / "quarantine").table(name)
+        self.quarantine = self.folder.table("quarantine", REJECTED_UPDATES)
 
 
 def _digest(path: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wearwatch.functions.frames import conform, join_groups, local_frame
 from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.files import glob
-from wearwatch.runtime.scratch import new_path
+from wearwatch.runtime.scratch import new_path, scratch_scope
 from wearwatch.runtime.sizing import input_bytes, materialize_if_large
 
 _WRITE_ID = r"[\w.-]+"
@@ -221,7 +221,8 @@ class Folder:
         def build(name: str) -> DataFrame:
             if write_id and self.table(name).holds(write_id):
                 return self.table(name).read()
-            return self.publish(name, definitions[name](), write_id)
+            with scratch_scope(self.spark):
+                return self.publish(name, definitions[name](), write_id)
 
         published = run_together(self.spark, [partial(build, name) for name in definitions])
         return dict(zip(definitions, published, strict=True))
