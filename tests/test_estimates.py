@@ -44,10 +44,17 @@ def test_fences_follow_from_quartiles_of_nearly_the_right_rank(spark, data_dir):
             assert (row.lower_fence, row.upper_fence) == (row.q1 - margin, row.q3 + margin)
 
 
-def test_the_rank_error_holds_for_many_distinct_values(spark):
-    readings = spark.range(0, 2_000_000, numPartitions=20).selectExpr("double(id) AS sensor_02")
+def test_errors_and_exact_extremes_hold_for_many_distinct_values(spark):
+    values = np.arange(2_000_000)
+    readings = spark.range(0, len(values), numPartitions=20).selectExpr(
+        f"double(id * 7919 % {len(values)}) AS sensor_02", "'Early' AS health_stage", "'lo_lo' AS op_regime"
+    )
 
-    assert_quartiles(estimates.sensor_fences(readings, ["sensor_02"]).first(), np.arange(2_000_000), 0.001)
+    box = estimates.sensor_boxplots(readings, ["sensor_02"]).first()
+
+    assert_quartiles(estimates.sensor_fences(readings, ["sensor_02"]).first(), values, 0.001)
+    assert_quartiles(box, values, 0.01)
+    assert (box.min_val, box.max_val) == (values[0], values[-1])
 
 
 def test_box_plots_cover_every_group_with_values(spark, data_dir):

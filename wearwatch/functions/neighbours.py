@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.skew import top_per_group
 from wearwatch.runtime.scratch import materialize
+from wearwatch.runtime.sizing import shuffle_partitions
 
 AXES = ("x", "y", "z")
 
 _FINEST_SIDE = 2.0**-10
 _GROWTH = 4
 _THINNING_CELLS_PER_RADIUS = 64
+# Candidates per cell in the first pass, if they filled the unit cube evenly. Real ones lie far closer.
+_FIRST_CELL_LOAD = 0.02
 
 
 def nearest(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -36,7 +39,7 @@ def nearest(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     available = candidates.count()
     # Any first radius is right. This one saves passes where candidates are sparse.
     radius = _FINEST_SIDE
-    while radius < _FINEST_SIDE * _THINNING_CELLS_PER_RADIUS and radius**3 * available < 0.05:
+    while radius < _FINEST_SIDE * _THINNING_CELLS_PER_RADIUS and radius**3 * available < _FIRST_CELL_LOAD:
         radius *= 2
 
     served = []
@@ -63,6 +66,8 @@ def _closest_within(
     probes: DataFrame, candidates: DataFrame, radius: float, probe_ids: list[str], order: list[str], count: int
 ) -> DataFrame:
     """Rank the candidates within ``radius``, which lie in the probe's cell or next to it. Every probe stays."""
+    # Probes are small but fan out, so Spark must not be left to gather them in a few tasks.
+    probes = probes.repartition(shuffle_partitions(probes.sparkSession), *probe_ids)
     for axis in AXES:
         cell = F.rint(F.col(axis) / radius)
         around = F.array_distinct(F.array(cell - 1, cell, cell + 1))

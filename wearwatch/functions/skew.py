@@ -12,13 +12,15 @@ from wearwatch.runtime.sizing import BROADCAST_ROWS, MIN_HOT_ROWS, is_small, mat
 
 # Pieces are hashed to shuffle partitions, so it takes several per partition to even the load out.
 _PIECES_PER_PARTITION = 8
+# A key below an average task's share is only worth cutting if it adds this many rows to its task.
+_STRAGGLER_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that have more rows than an average task, and the size of their pieces.
+    """The values of ``keys`` whose rows would hold up a task, and the size of the pieces to cut them into.
 
-    Both are shares of the table, so the number of hot keys and of pieces is bounded by the number of shuffle
+    A piece is a share of the table, so the number of hot keys and of pieces is bounded by the number of shuffle
     partitions and does not grow with the data.
     """
 
@@ -48,10 +50,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(keys)
     floor, tasks = MIN_HOT_ROWS.of(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest = counts.where(f"_rows > {floor}").orderBy(F.desc("_rows")).take(tasks)
+    largest = counts.where(f"_rows > {floor}").orderBy(F.desc("_rows")).take(tasks * _PIECES_PER_PARTITION)
     task_rows = rows.count() // tasks if largest else 0
-    hot = [tuple(key) for *key, count in largest if count > task_rows]
-    return HotKeys(keys, hot, max(floor, task_rows // _PIECES_PER_PARTITION))
+    piece_rows = max(floor, task_rows // _PIECES_PER_PARTITION)
+    bearable = max(piece_rows, min(task_rows, _STRAGGLER_ROWS))
+    return HotKeys(keys, [tuple(key) for *key, count in largest if count > bearable], piece_rows)
 
 
 def join_engines(readings: DataFrame, engines: DataFrame, how: str = "inner") -> DataFrame:

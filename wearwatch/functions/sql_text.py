@@ -28,9 +28,8 @@ def finite_or_null(value: str) -> str:
 
 
 def clamp(value: str, low: float, high: float) -> str:
-    """Limit a value to ``low``..``high``. Unlike with ``least`` and ``greatest``, null stays null."""
-    low_text, high_text = double(low), double(high)
-    return f"if({value} < {low_text}, {low_text}, if({value} > {high_text}, {high_text}, {value}))"
+    """Limit a value that is not NaN to ``low``..``high``. Null stays null, which ``greatest`` would skip."""
+    return f"if({value} IS NULL, NULL, least(greatest({value}, {double(low)}), {double(high)}))"
 
 
 def weighted_sum(terms: Iterable[tuple[str, float]]) -> str:

@@ -19,6 +19,8 @@ _SKETCH_BITS = 13
 # A quantile sketch of size k is off by about 1/k in rank, so this many times 1/error leaves a wide margin.
 _SKETCH_MARGIN = 10
 
+_SHARES = {"min_val": 0.0, "q1": 0.25, "median_val": 0.5, "q3": 0.75, "max_val": 1.0}
+
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
     """Deal the scan's tasks to lanes. Merging sketches per lane first spares one task from merging them all."""
@@ -28,20 +30,12 @@ def _in_lanes(rows: DataFrame) -> DataFrame:
 def _five_numbers(rows: DataFrame, sensors: Sequence[str], rank_error: float, by: Sequence[str] = ()) -> DataFrame:
     """Give the count and extremes, exactly, and estimated quartiles for each group and sensor with values."""
     size = round(_SKETCH_MARGIN / rank_error)
-    statistics = {
-        "value_count": "count({0})",
-        "min_val": "min({0})",
-        "max_val": "max({0})",
-        "sketch": f"kll_sketch_agg_double({{0}}, {size})",
-    }
-    lanes = per_column(_in_lanes(rows.select(*by, *sensors)), sensors, "sensor", statistics, [*by, "_lane"])
-    quartiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {size}), array(.25D, .5D, .75D))"
-    return lanes.where("value_count > 0").groupBy("sensor", *by).agg(
-        F.expr("sum(value_count) AS value_count"),
-        F.expr("min(min_val) AS min_val"),
-        *(F.expr(f"{quartiles}[{index}] AS {name}") for index, name in enumerate(("q1", "median_val", "q3"))),
-        F.expr("max(max_val) AS max_val"),
-    )
+    sketch = {"sketch": f"kll_sketch_agg_double({{0}}, {size})"}
+    lanes = per_column(_in_lanes(rows.select(*by, *sensors)), sensors, "sensor", sketch, [*by, "_lane"])
+    merged = lanes.groupBy("sensor", *by).agg(F.expr(f"kll_merge_agg_double(sketch, {size}) AS sketch"))
+    counted = merged.withColumn("value_count", F.kll_sketch_get_n_double("sketch")).where("value_count > 0")
+    numbers = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in _SHARES.items()}
+    return counted.withColumns(numbers).drop("sketch")
 
 
 def sensor_fences(

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.runtime.files import locate
 
+# Small row groups let the readers of a table share it evenly, however unevenly it was written.
+_ROW_GROUP_BYTES = 16 << 20
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -40,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_path(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     made = _made_in_scope.get()
     if made is None:
         file_system, hadoop_path = locate(spark, path)
