@@ -1,6 +1,7 @@
 """Validation, imputation, sensor screening and outlier clipping of staged readings.
 
 Fleet-wide statistics are fitted once, by ``profile_columns``, and then applied to the rows as constants.
+Every step after ``valid_readings`` counts on NaN having become null there.
 """
 
 from __future__ import annotations
@@ -204,15 +205,19 @@ def outlier_counts(
     readings: DataFrame, sensors: Sequence[str], factor: float = DEFAULTS.fence_factor
 ) -> DataFrame:
     """Give each sensor's quartiles and fences, and how many values clipping would change."""
-    counts, entries = {}, []
-    for sensor, profile in profile_columns(readings, sensors).items():
-        fences = profile.fences(factor)
-        figures = (profile.q1, profile.q3, *fences) if fences else (None,) * 4
-        q1, q3, low, high = map(sql_text.double, figures)
-        counts[f"{sensor}_below"] = f"count_if({sensor} < {low})"
-        counts[f"{sensor}_above"] = f"count_if({sql_text.nan_to_null(sensor)} > {high})"
-        entries.append(f"'{sensor}', {q1}, {q3}, {low}, {high}, {sensor}_below, {sensor}_above")
-    columns = "sensor, q1, q3, lower_fence, upper_fence, below_count, above_count"
-    return readings.selectExpr(*(f"{count} AS {name}" for name, count in counts.items())).selectExpr(
-        f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})", f"{' + '.join(counts)} AS total_clipped"
+    limits = {
+        sensor: (profile.q1, profile.q3, *fences) if (fences := profile.fences(factor)) else (None,) * 4
+        for sensor, profile in profile_columns(readings, sensors).items()
+    }
+    beyond = [
+        f"array(count_if({sensor} < {sql_text.double(low)}), count_if({sensor} > {sql_text.double(high)}))"
+        for sensor, (*_, low, high) in limits.items()
+    ]
+    counts = dict(zip(limits, readings.selectExpr(*beyond).first(), strict=True))
+    total = sum(map(sum, counts.values()))
+    return local_frame(
+        readings.sparkSession,
+        [(sensor, *limits[sensor], *counts[sensor], total) for sensor in limits],
+        "sensor string, q1 double, q3 double, lower_fence double, upper_fence double, "
+        "below_count long, above_count long, total_clipped long",
     )

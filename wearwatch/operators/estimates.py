@@ -1,6 +1,7 @@
 """Sketches and samples, for when an exact answer costs more than it is worth."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,12 +92,10 @@ def engine_counts(sketches: DataFrame) -> DataFrame:
         "regime": ["op_regime"],
         "fleet": [],
     }
-    finest, *coarser = (
+    estimates = [
         estimate_engines(sketches, by).selectExpr(f"'{level}' AS group_level", "*") for level, by in levels.items()
-    )
-    for estimates in coarser:
-        finest = finest.unionByName(estimates, allowMissingColumns=True)
-    return finest
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), estimates)
 
 
 def sample_per_stage(fact: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:

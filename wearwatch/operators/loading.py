@@ -14,6 +14,17 @@ from wearwatch.schema import FACT_READINGS, KEYS
 
 NULL_KEY = "engine_id IS NULL OR cycle IS NULL"
 
+_STORED_BLOCK_CYCLES = 1 << 16
+
+
+def clustered(readings: DataFrame) -> DataFrame:
+    """Arrange unique readings for writing: an engine's together and in order, but a very long one's in blocks.
+
+    Later jobs can then skip row groups by engine, and reduce an engine's readings before they shuffle them.
+    """
+    block = F.expr(f"cycle DIV {_STORED_BLOCK_CYCLES}")
+    return readings.repartition("engine_id", block).sortWithinPartitions(*KEYS)
+
 
 def highest_id(table: DataFrame, column: str) -> int:
     """Give the id above which new rows are numbered; 0 for an empty table."""

@@ -12,7 +12,6 @@ from wearwatch.operators.summary import refresh_summary
 from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.scratch import scratch_scope
 from wearwatch.runtime.sizing import materialize_if_large
-from wearwatch.schema import KEYS
 from wearwatch.sources.store import Store
 from wearwatch.sources.table import new_write_id
 
@@ -30,7 +29,7 @@ def load_export(store: Store, export: DataFrame, run_id: str | None = None) -> D
     """
     outcomes = loading.insert_outcomes(store.fact.read(), export)
     store.quarantine.append(outcomes.where("outcome != 'inserted'"), run_id)
-    store.fact.append(outcomes.where("outcome = 'inserted'").sortWithinPartitions(*KEYS), run_id)
+    store.fact.append(loading.clustered(outcomes.where("outcome = 'inserted'")), run_id)
     return outcomes
 
 
