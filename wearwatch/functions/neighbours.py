@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.skew import top_per_group
 from wearwatch.runtime.scratch import materialize
-from wearwatch.runtime.sizing import shuffle_partitions
 
 AXES = ("x", "y", "z")
 
@@ -67,7 +66,7 @@ def _closest_within(
 ) -> DataFrame:
     """Rank the candidates within ``radius``, which lie in the probe's cell or next to it. Every probe stays."""
     # Probes are small but fan out, so Spark must not be left to gather them in a few tasks.
-    probes = probes.repartition(shuffle_partitions(probes.sparkSession), *probe_ids)
+    probes = probes.repartition(probes.sparkSession.sparkContext.defaultParallelism, *probe_ids)
     for axis in AXES:
         cell = F.rint(F.col(axis) / radius)
         around = F.array_distinct(F.array(cell - 1, cell, cell + 1))

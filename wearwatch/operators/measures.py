@@ -46,6 +46,7 @@ class _Groups:
         return readings, [name for name in self.by if name != overriding]
 
     def selected(self) -> DataFrame:
+        """Aggregate the readings that pass every filter. Its rows are the groups."""
         readings, keys = self._readings()
         return readings.groupBy(*keys).agg(
             F.expr("avg(rul_capped) AS _mean_rul"),
@@ -57,18 +58,21 @@ class _Groups:
         )
 
     def in_any_stage(self) -> DataFrame:
+        """Count the engines in the worst stages, whichever stages are selected."""
         readings, keys = self._readings(overriding="health_stage")
-        engines = readings.where(IS_ENDANGERED).groupBy(*{*keys, "engine_id"})
+        engines = readings.where(IS_ENDANGERED).groupBy(*dict.fromkeys([*keys, "engine_id"]))
         engines = engines.agg(F.expr(f"bool_or({IS_CRITICAL}) AS _is_critical"))
         return engines.groupBy(*keys).agg(
             F.expr("count_if(_is_critical) AS _critical"), F.expr("count(engine_id) AS _endangered")
         )
 
     def at_any_health(self) -> DataFrame:
+        """Count the engines at risk, whichever health is selected."""
         readings, keys = self._readings(overriding="health_index")
         return readings.where(IS_AT_RISK).groupBy(*keys).agg(F.expr("count(DISTINCT engine_id) AS _at_risk"))
 
     def at_last_cycles(self) -> DataFrame:
+        """Give the mean health at the last selected cycle and ten before, selected or not."""
         readings, keys = self._readings(overriding="cycle")
         health = readings.groupBy(*keys, F.expr("cycle AS _cycle")).agg(F.expr("avg(health_index) AS _health"))
         wanted = self.selected().selectExpr(*self.by, "_last_cycle", f"explode(array(0, {RATE_SPAN})) AS _back")
@@ -79,6 +83,7 @@ class _Groups:
         )
 
     def recently(self) -> DataFrame:
+        """Give the mean health of the highest engine id over the group's last cycles."""
         readings, keys = self._readings()
         # Spark applies this rank limit before the shuffle, so only each group's last cycles travel.
         latest_first = Window.partitionBy(*keys).orderBy(F.desc("engine_id"), F.desc("cycle"))
@@ -88,6 +93,7 @@ class _Groups:
         return recent.groupBy(*keys).agg(F.expr("avg(health_index) AS _recent_health"))
 
     def engines(self) -> DataFrame:
+        """Aggregate the chosen summary rows, which no filter on the fact reaches."""
         summary = self._chosen.summary
         return summary.groupBy(*(name for name in self.by if name in summary.columns)).agg(
             F.expr("count(engine_id) AS _engines"),
@@ -96,9 +102,11 @@ class _Groups:
         )
 
     def whole_fleet(self) -> DataFrame:
+        """Give the mean life span of all engines, chosen or not."""
         return self.model.summary.agg(F.expr("avg(total_rul) AS _fleet_life"))
 
     def attach(self, rows: DataFrame, aggregates: DataFrame) -> DataFrame:
+        """Add to each row its group's aggregates. Those without keys are one row and hold for all."""
         keys = [name for name in self.by if name in aggregates.columns]
         if keys:
             return join_groups(rows, aggregates, keys)

@@ -23,13 +23,14 @@ class Limit:
 
 
 # Inputs up to this many bytes are a single task's work, so they are not searched for hot keys.
-SMALL_INPUT_BYTES = Limit("spark.wearwatch.smallInputBytes", 8 << 20)
+SMALL_INPUT_BYTES = Limit("spark.wearwatch.smallInputBytes", 512 << 10)
 # A key with no more rows than this is never hot.
 MIN_HOT_ROWS = Limit("spark.wearwatch.minHotRows", 32_768)
 # The most rows that a table with one row per engine may have and still be broadcast.
 BROADCAST_ROWS = Limit("spark.wearwatch.broadcastRows", 500_000)
 
-_SPLIT_BYTES = 128 << 20
+# Spark's default limits on the bytes that one task of a scan reads.
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 4 << 20, 128 << 20
 _WORTH_SPREADING_BYTES = 1 << 20
 _SPREAD_BLOCK_BITS = 9
 
@@ -61,9 +62,10 @@ def spread(scan: DataFrame, id_column: str) -> DataFrame:
     This pays before work that is costly per row, such as parsing or writing. Rows move in blocks of
     neighbouring ids, so an engine's readings stay close together.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not _WORTH_SPREADING_BYTES < input_bytes(scan) < cores * _SPLIT_BYTES:
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
+    if not _WORTH_SPREADING_BYTES < size < cores * _MAX_SPLIT_BYTES:
         return scan
-    if not is_small(scan) and 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
+    may_fill_half = 2 * size >= cores * _MIN_SPLIT_BYTES
+    if may_fill_half and 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
         return scan
     return scan.repartition(cores, F.shiftright(id_column, _SPREAD_BLOCK_BITS))

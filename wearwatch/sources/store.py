@@ -21,6 +21,8 @@ class CatalogTable(Table):
     def __init__(self, folder: Folder, database: str, name: str, schema: StructType):
         super().__init__(folder.spark, (folder / name).path, schema)
         self.name = f"`{database}`.{name}"
+        file_system, path = locate(self.spark, self.path)
+        file_system.mkdirs(path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}, part STRING) "
             f"USING parquet PARTITIONED BY (part) LOCATION {_quoted(self.path)}"
