@@ -75,10 +75,9 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run a query, by name, over a data folder."""
     query = all_queries()[given.name]
-    if not given.output:
-        return query(spark, given.data)
-    options = {"output": given.output} if "output" in inspect.signature(query).parameters else {}
-    return Folder(spark, given.output).publish("result", query(spark, given.data, **options))
+    accepted = inspect.signature(query).parameters
+    result = query(spark, given.data, **{name: vars(given)[name] for name in ("output", "run_id") if name in accepted})
+    return Folder(spark, given.output).publish("result", result, given.run_id) if given.output else result
 
 
 _COMMANDS = {
@@ -91,7 +90,7 @@ _COMMANDS = {
     "dashboard": (_dashboard, "store", "output", "--run-id"),
     "explore": (_explore, "store", "output"),
     "sql": (_sql, "store", "statement"),
-    "query": (_query, "name", "data", "--output"),
+    "query": (_query, "name", "data", "--output", "--run-id"),
 }
 _ARGUMENTS = {
     "split": {"choices": SPLITS},

@@ -8,7 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearwatch.runtime.sizing import BROADCAST_ROWS, MIN_HOT_ROWS, is_small, materialize_if_large, shuffle_partitions
+from wearwatch.runtime.sizing import MIN_HOT_ROWS, fits_broadcast, is_small, materialize_if_large, shuffle_partitions
 
 # Pieces are hashed to shuffle partitions, so it takes several per partition to even the load out.
 _PIECES_PER_PARTITION = 8
@@ -60,11 +60,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def join_engines(readings: DataFrame, engines: DataFrame, how: str = "inner") -> DataFrame:
     """Join readings to a table with one row per ``engine_id``: inner, left, left semi or left anti.
 
-    The engines are broadcast if their bytes or rows are few. Otherwise the readings of hot engines are salted
+    The engines are broadcast if they are few. Otherwise the readings of hot engines are salted
     over all shuffle partitions, and those engines' rows are repeated to meet them.
     """
     engines = materialize_if_large(engines)
-    if is_small(engines) or engines.count() <= BROADCAST_ROWS.of(readings.sparkSession):
+    if fits_broadcast(engines):
         return readings.join(F.broadcast(engines), "engine_id", how)
     hot = find_hot_keys(readings, ["engine_id"])
     salts = F.when(hot.match, shuffle_partitions(readings.sparkSession)).otherwise(1)

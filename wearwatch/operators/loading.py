@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from wearwatch.functions.series import Series, number_rows
 from wearwatch.functions.skew import top_per_group
 from wearwatch.runtime.scratch import materialize
-from wearwatch.runtime.sizing import materialize_if_large
+from wearwatch.runtime.sizing import fits_broadcast, materialize_if_large
 from wearwatch.schema import FACT_READINGS, KEYS
 
 NULL_KEY = "engine_id IS NULL OR cycle IS NULL"
 
-_STORED_BLOCK_CYCLES = 1 << 16
+_STORED_BLOCK = "cycle DIV 65536"
 
 
 def clustered(readings: DataFrame) -> DataFrame:
@@ -22,8 +22,7 @@ def clustered(readings: DataFrame) -> DataFrame:
 
     Later jobs can then skip row groups by engine, and reduce an engine's readings before they shuffle them.
     """
-    block = F.expr(f"cycle DIV {_STORED_BLOCK_CYCLES}")
-    return readings.repartition("engine_id", block).sortWithinPartitions(*KEYS)
+    return readings.repartition("engine_id", F.expr(_STORED_BLOCK)).sortWithinPartitions(*KEYS)
 
 
 def highest_id(table: DataFrame, column: str) -> int:
@@ -49,12 +48,12 @@ def insert_outcomes(fact: DataFrame, export: DataFrame) -> DataFrame:
         WHEN update_id > _first_id THEN 'repeated_key'
         ELSE 'inserted'
     END"""
-    judged = export.join(verdicts, list(KEYS), "left").selectExpr(
+    outcomes = export.join(verdicts, list(KEYS), "left").selectExpr(
         *export.columns,
         f"{outcome} AS outcome",
         f"if(outcome = 'inserted', _new_keys + {highest_id(fact, 'reading_id')}, NULL) AS reading_id",
     )
-    return top_per_group(judged, ["update_id", "outcome"], ["update_id"])
+    return top_per_group(outcomes, ["update_id", "outcome"], ["update_id"])
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:
@@ -79,5 +78,14 @@ def merge_changes(fact: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
-    """Give the fact table with the rows of ``changes`` in place of, or beside, the stored ones."""
-    return changes.select(*fact.columns).unionByName(fact.join(changes, list(KEYS), "left_anti"))
+    """Give the fact table with the rows of ``changes`` in place of, or beside, the stored ones.
+
+    A few changes are broadcast and leave the stored rows where they are. Many take one shuffle, which also
+    arranges the table as ``clustered`` does.
+    """
+    changes = changes.select(*fact.columns)
+    if fits_broadcast(changes):
+        return changes.unionByName(fact.join(F.broadcast(changes.select(*KEYS)), list(KEYS), "left_anti"))
+    versions = changes.withColumn("_age", F.lit(0)).union(fact.withColumn("_age", F.lit(1)))
+    blocks = versions.withColumn("_block", F.expr(_STORED_BLOCK)).repartition("engine_id", "_block")
+    return top_per_group(blocks, ["engine_id", "_block", "cycle"], ["_age"]).select(*fact.columns)

@@ -1,5 +1,6 @@
 """Ready-to-run queries over a data folder.
 
 Each takes a session and the folder that holds the input tables, and returns a DataFrame. One that writes
-tables also takes ``output``, and otherwise writes to a new folder under ``spark.checkpoint.dir``.
+tables also takes ``output``, and otherwise writes to a new folder under ``spark.checkpoint.dir``. One that
+takes a ``run_id`` resumes after a stop when it is given the same ``output`` and id again.
 """

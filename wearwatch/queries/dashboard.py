@@ -40,10 +40,12 @@ def import_dashboard_model(spark: SparkSession, data_dir: str, output: str | Non
     return publish_relations(import_model(marts))
 
 
-def refresh_dashboard_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_dashboard_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Rebuild every dataset behind the four pages, and count the rows of each."""
     log = read_table(spark, data_dir, "anomaly_log")
-    return refresh_pages(_model(spark, data_dir), log, Folder.of(spark, output))
+    return refresh_pages(_model(spark, data_dir), log, Folder.of(spark, output), run_id)
 
 
 def slice_selection(spark: SparkSession, data_dir: str, selection: Selection = LATE_LIFE) -> DataFrame:

@@ -28,7 +28,7 @@ def read_rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_files_to_maintenance_queue(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Run every stage on the raw training lines, and give each engine's maintenance priority."""
-    return run_all_stages(read_spread(spark, data_dir, "raw_lines"), Folder.of(spark, output))
+    return run_all_stages(read_spread(spark, data_dir, "raw_lines"), Folder.of(spark, output), run_id)

@@ -15,33 +15,43 @@ def _store_with(spark: SparkSession, data_dir: str, output: str | None, *names:
     return store
 
 
-def load_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_fact_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Insert the waiting export under the fact table's keys, and give each row's outcome and new id."""
     store = _store_with(spark, data_dir, output, "fact_readings")
-    outcomes = store_updates.load_export(store, read_table(spark, data_dir, "fact_updates"))
+    outcomes = store_updates.load_export(store, read_table(spark, data_dir, "fact_updates"), run_id)
     return outcomes.select("update_id", *KEYS, "outcome", "reading_id")
 
 
-def upsert_fact_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_fact_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Merge the waiting export into the fact table, so that every reading is at its newest version."""
     store = _store_with(spark, data_dir, output, "fact_readings")
-    return store_updates.merge_updates(store, read_table(spark, data_dir, "fact_updates"))
+    return store_updates.merge_updates(store, read_table(spark, data_dir, "fact_updates"), run_id)
 
 
-def refresh_engine_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_engine_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Rebuild the summary rows of the engines that the waiting export touches."""
     store = _store_with(spark, data_dir, output, "engine_summary")
     fact, updates = (read_table(spark, data_dir, name) for name in ("fact_readings", "fact_updates"))
-    return store_updates.refresh_engines(store, fact, updates)
+    return store_updates.refresh_engines(store, fact, updates, run_id)
 
 
-def append_anomaly_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def append_anomaly_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Append the events of both anomaly rules to the log, and give the appended rows."""
     store = _store_with(spark, data_dir, output, "anomaly_log")
-    return store_updates.log_anomalies(store, read_table(spark, data_dir, "fact_readings"))
+    return store_updates.log_anomalies(store, read_table(spark, data_dir, "fact_readings"), run_id)
 
 
-def run_sql_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_sql_layer(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Load and audit the store, log anomalies, publish views, write reports and count each result's rows."""
     store = _store_with(spark, data_dir, output, "fact_readings", "engine_summary", "anomaly_log")
-    return sql_layer.run_sql_layer(store)
+    return sql_layer.run_sql_layer(store, run_id)

@@ -26,7 +26,7 @@ class Limit:
 SMALL_INPUT_BYTES = Limit("spark.wearwatch.smallInputBytes", 512 << 10)
 # A key with no more rows than this is never hot.
 MIN_HOT_ROWS = Limit("spark.wearwatch.minHotRows", 32_768)
-# The most rows that a table with one row per engine may have and still be broadcast.
+# The most engines, or keys of changed readings, to broadcast.
 BROADCAST_ROWS = Limit("spark.wearwatch.broadcastRows", 500_000)
 
 # Spark's default limits on the bytes that one task of a scan reads.
@@ -51,6 +51,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether narrow rows are few enough to broadcast, counting them unless their input is small."""
+    return is_small(rows) or rows.count() <= BROADCAST_ROWS.of(rows.sparkSession)
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Write rows that are about to be read more than once, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -192,7 +192,7 @@ class Folder:
     @classmethod
     def of(cls, spark: SparkSession, path: str | None = None) -> Folder:
         """Give the folder at ``path`` or, without one, an unused folder within the cluster's shared one."""
-        return cls(spark, path or new_path(spark, "output"))
+        return cls(spark, str(path or new_path(spark, "output")))
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
