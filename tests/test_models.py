@@ -10,6 +10,7 @@ from wearwatch.functions.frames import local_frame
 from wearwatch.functions.neighbours import nearest
 from wearwatch.models import components, linear, novelty, predictors, tuning, wear_curves
 from wearwatch.models.predictors import Predictor
+from wearwatch.operators import profiling
 from wearwatch.operators.cleaning import valid_readings
 from wearwatch.queries import learning, preparation
 from wearwatch.schema import FACT_READINGS, FALLING_SENSORS, INFORMATIVE_SENSORS, SETTINGS
@@ -77,6 +78,19 @@ def test_principal_component_leaves_out_constant_sensors_and_ignores_units(spark
     np.testing.assert_allclose(shifted.loading, plain.loading, atol=1e-6)
 
 
+def test_correlations_survive_large_offsets_many_batches_and_constant_overlaps(large_spark):
+    large_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 9)
+    values = pd.DataFrame(np.random.default_rng(2).integers(0, 9, (300, 14)), columns=SENSORS, dtype=float)
+    values.loc[:199, "sensor_02"], values.loc[200:, "sensor_03"] = np.nan, 3.0
+    fact = sensor_table(large_spark, values.to_numpy() + 1e9).replace(float("nan"), None)
+
+    found = profiling.sensor_correlation_matrix(fact).toPandas()
+
+    expected = values.corr()
+    assert np.isnan(expected.sensor_02.sensor_03)
+    np.testing.assert_allclose(found.pearson_r, expected.to_numpy()[np.triu_indices(14, 1)], atol=1e-7)
+
+
 def test_novelty_is_the_squared_mahalanobis_distance(fleet):
     fact = load(fleet[1], "fact_readings").set_index(["engine_id", "cycle"]).sort_index()
     healthy = fact.loc[fact.health_stage == "Healthy", SENSORS].dropna()

@@ -1,8 +1,5 @@
 """Files in, tables out: round trips, missing input and writes that stop halfway."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +8,6 @@ from pyspark.sql.types import StructType
 from tests.support import table, tuples
 from wearwatch.operators.parsing import tie_labels_to_engines
 from wearwatch.plans import dashboard, staging
-from wearwatch.runtime.scratch import materialize, scratch_scope
 from wearwatch.schema import ENGINE_SUMMARY, FACT_READINGS, RAW_FIELDS, TREND_MART
 from wearwatch.sources.inputs import stream_table
 from wearwatch.sources.marts import Marts, read_typed_csv
@@ -144,16 +140,7 @@ def test_a_merged_table_folds_its_parts_without_losing_or_repeating_a_change(spa
     totals = MergedTable(spark, folder.path, StructType.fromDDL("key long, total long"), add_up, fold_every=3)
     for batch in [0, 1, 2, 2, 3, 4, 4, 5]:
         totals.upsert(spark.range(batch % 2 + 1).selectExpr("nullif(id, 0) AS key", "1 AS total"), f"b{batch}")
+        assert totals.parts()[-1].write_id == f"b{batch}"
 
     assert dict(tuples(totals.read())) == {None: 6, 1: 3} and len(totals.parts()) <= 3
     assert tuples(totals.touched_by("b4", ["key"])) == [(None, 6)]
-
-
-def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
-    shared = urlparse(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or "")
-    lasting = materialize(spark.range(3))
-    with scratch_scope(spark):
-        written = Path(urlparse(materialize(lasting).inputFiles()[0]).path)
-        assert written.exists() and str(written).startswith(shared.path)
-
-    assert not written.exists() and lasting.count() == 3

@@ -1,20 +1,22 @@
 """A stream's result must not depend on arrival order, batching or restarts."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, run_duckdb, stop_before_writing, tuples
+from tests.support import Stop, assert_same_rows, run_duckdb, stop_before_writing, tuples
 from wearwatch.operators.loading import NULL_KEY
 from wearwatch.queries import streams
 from wearwatch.queries.index import cross_check_sql
 from wearwatch.schema import INPUT_TABLES
 from wearwatch.sources.inputs import read_table, stream_table
 from wearwatch.sources.table import Folder
-from wearwatch.streaming import alerts, engines
+from wearwatch.streaming import alerts, engines, job
 
 SQL = cross_check_sql()
 
@@ -46,27 +48,41 @@ class Arrivals:
         pq.write_table(self.rows[third::3], self.target / f"{third}.parquet")
 
 
+@contextmanager
+def stop_when_done(_spark):
+    """Stands in for the scope around a batch, to stop a stream just before Spark records the batch."""
+    yield
+    raise Stop
+
+
 @pytest.fixture(scope="module")
 def resumed(spark, odd_dir, tmp_path_factory):
-    """Run every stream three times as its files arrive, failing once in the middle of the second batch."""
+    """Run every stream as its files arrive. The second batch fails before its last write, and then after it."""
     root = tmp_path_factory.mktemp("streams")
     arrivals = {name: Arrivals(odd_dir, source, root / name) for name, (source, _) in STREAMS.items()}
     outputs = {name: Folder(spark, f"{root}/{name}/output") for name in STREAMS}
 
-    def deliver_and_run(third):
+    def deliver(third):
         for arriving in arrivals.values():
             arriving.deliver(third)
+
+    def run_all():
         with ThreadPoolExecutor(5) as pool:
             return {
                 name: pool.submit(getattr(streams, name), spark, arrivals[name].data_dir, outputs[name].path)
                 for name in STREAMS
             }
 
-    for run in deliver_and_run(0).values():
+    deliver(0)
+    for run in run_all().values():
         run.result()
-    with stop_before_writing(*(last for _, last in STREAMS.values())):
-        assert all(isinstance(run.exception(), StreamingQueryException) for run in deliver_and_run(1).values())
-    return {name: (run.result(), outputs[name]) for name, run in deliver_and_run(2).items()}
+    deliver(1)
+    last_tables = [last for _, last in STREAMS.values()]
+    for stop in (stop_before_writing(*last_tables), mock.patch.object(job, "scratch_scope", stop_when_done)):
+        with stop:
+            assert all(isinstance(run.exception(), StreamingQueryException) for run in run_all().values())
+    deliver(2)
+    return {name: (run.result(), outputs[name]) for name, run in run_all().items()}
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -164,7 +164,8 @@ class MergedTable(Table):
 
     def upsert(self, changes: DataFrame, write_id: str) -> None:
         """Apply changes that are merged among themselves, unless a write with this id has finished before."""
-        if self._is_worth_folding(self.parts()):
+        # The latest write is never folded away, so its id stays known even if replaced parts are removed.
+        if self._is_worth_folding(self.parts()) and not self.holds(write_id):
             self.replace(self.read())
         self.append(changes, write_id)
 

@@ -12,6 +12,7 @@ from wearwatch.functions.series import Series
 from wearwatch.functions.skew import top_per_group
 from wearwatch.operators.anomalies import anomaly_counts
 from wearwatch.operators.summary import last_known
+from wearwatch.runtime.scratch import materialize
 from wearwatch.runtime.sizing import materialize_if_large
 from wearwatch.schema import FACT_READINGS, INFORMATIVE_SENSORS, KEYS
 from wearwatch.settings import DEFAULTS
@@ -73,7 +74,8 @@ class LiveQueue(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
-        changed = batch.join(self.logged, "engine_id", "left").fillna({"anomaly_count": 0})
+        # Spark's state moves on only when the batch is computed, which a replay's skipped write would not do.
+        changed = materialize(batch).join(self.logged, "engine_id", "left").fillna({"anomaly_count": 0})
         self.queue.upsert(changed.withColumns(maintenance_priority(F.col("latest_health"))), batch_id)
 
     def result(self) -> DataFrame:
