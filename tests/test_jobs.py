@@ -167,8 +167,8 @@ def test_the_command_line_goes_from_raw_files_to_sql(spark, odd_dir, tmp_path, c
 
 def test_the_command_line_runs_the_stores_regular_jobs_under_one_run_id(store, updates, odd_dir, folder, capsys):
     store_updates.load_export(store, updates.where("false"), "monday")
-    with pytest.raises(SystemExit):
-        cli.main(["query", "no_such_query", odd_dir])
+    with pytest.raises(SystemExit, match="no store"):
+        cli.main(["audit", f"{folder.path}-mistyped"])
 
     cli.main(["merge", folder.path, f"{odd_dir}/fact_updates.parquet", "--run-id", "monday"])
     cli.main(["audit", folder.path, "--run-id", "monday"])

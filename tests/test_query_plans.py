@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import plan_of, table
+from wearwatch.operators.loading import insert_outcomes
 from wearwatch.queries import dashboard, fleet, learning, preparation, quality
+from wearwatch.schema import FACT_READINGS
 
 
 @pytest.mark.parametrize(
@@ -72,3 +74,17 @@ def test_an_engine_filter_and_the_projection_reach_the_scan(spark, odd_dir):
 
     looked_up = fleet.health_trajectory(spark, odd_dir).where(F.col("engine_id") == 6)
     assert "EqualTo(engine_id,6)" in plan_of(looked_up)
+
+
+def test_a_load_splits_its_join_at_a_much_repeated_key(large_spark):
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        large_spark.conf.set(f"spark.sql.adaptive.{setting}", 2000)
+    large_spark.conf.set("spark.sql.shuffle.partitions", 32)
+    export = large_spark.range(0, 60_000, numPartitions=4).selectExpr(
+        "id AS update_id", "1L AS engine_id", "if(id % 3 = 0, 0, id) AS cycle"
+    )
+
+    outcomes = insert_outcomes(table(large_spark, FACT_READINGS, "", []), export)
+
+    assert outcomes.toPandas().outcome.value_counts().to_dict() == {"inserted": 40_001, "repeated_key": 19_999}
+    assert "skew=true" in plan_of(outcomes)

@@ -12,6 +12,7 @@ from wearwatch.plans import dashboard, sql_layer, staging, store_updates
 from wearwatch.plans.end_to_end import run_all_stages
 from wearwatch.plans.exploration import explore
 from wearwatch.queries.index import all_queries
+from wearwatch.runtime.files import glob
 from wearwatch.runtime.session import build_session
 from wearwatch.schema import FACT_UPDATES, SPLITS
 from wearwatch.sources.raw_files import read_label_files, read_raw_files, read_staged_csv
@@ -19,6 +20,13 @@ from wearwatch.sources.store import Store
 from wearwatch.sources.table import Folder
 
 
+def _store(spark: SparkSession, path: str) -> Store:
+    """Open a store that exists, so that a mistyped path does not pass for an empty fleet."""
+    if not glob(spark, f"{path}/fact_readings"):
+        raise SystemExit(f"There is no store in {path}")
+    return Store(Folder(spark, path))
+
+
 def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run every stage, from a folder of raw files to the maintenance priorities."""
     return run_all_stages(given.raw, Folder(spark, given.output), given.run_id)
@@ -43,32 +51,32 @@ def _labels(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Merge a Parquet export of new and corrected readings into a store, and refresh their engines."""
-    store, updates = Store(Folder(spark, given.store)), spark.read.schema(FACT_UPDATES).parquet(given.updates)
+    store, updates = _store(spark, given.store), spark.read.schema(FACT_UPDATES).parquet(given.updates)
     store_updates.merge_updates(store, updates, given.run_id)
     return store_updates.refresh_engines(store, store.fact.read(), updates, given.run_id)
 
 
 def _audit(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Check a store, log its anomalies and write its reports."""
-    return sql_layer.run_sql_layer(Store(Folder(spark, given.store)), given.run_id)
+    return sql_layer.run_sql_layer(_store(spark, given.store), given.run_id)
 
 
 def _dashboard(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Rebuild the dashboard's datasets from a store."""
-    store = Store(Folder(spark, given.store))
+    store = _store(spark, given.store)
     model = StarModel.of(store.fact.read(), store.summary.read())
     return dashboard.refresh_pages(model, store.log.read(), Folder(spark, given.output), given.run_id)
 
 
 def _explore(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Write the tables for a first look at a store, and give the statistics of its labels."""
-    store = Store(Folder(spark, given.store))
+    store = _store(spark, given.store)
     return explore(store.fact.read(), store.summary.read(), Folder(spark, given.output))["label_stats"]
 
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run an SQL statement over a store's tables and views."""
-    sql_layer.publish_views(Store(Folder(spark, given.store)))
+    sql_layer.publish_views(_store(spark, given.store))
     return spark.sql(given.statement)
 
 

@@ -73,9 +73,7 @@ class Series:
         }
         return self._with_borrowed(lambda: self._values_before_slices(names), lambda rows: rows.withColumns(filled))
 
-    def sums(
-        self, running: Mapping[str, Column] | None = None, whole: Mapping[str, Column] | None = None
-    ) -> Series:
+    def sums(self, running: Mapping[str, Column] | None = None, whole: Mapping[str, Column] | None = None) -> Series:
         """Add sums of values that are never null: ``running`` ones up to the row, ``whole`` ones over all."""
         running, whole = dict(running or {}), dict(whole or {})
         values = running | whole

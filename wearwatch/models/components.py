@@ -9,9 +9,7 @@ from wearwatch.functions.frames import local_frame
 from wearwatch.functions.moments import moments_of
 from wearwatch.schema import FALLING_SENSORS, INFORMATIVE_SENSORS
 
-_SCHEMA = (
-    "sensor string, loading double, explained_share double, listed_falling boolean, direction_agrees boolean"
-)
+_SCHEMA = "sensor string, loading double, explained_share double, listed_falling boolean, direction_agrees boolean"
 
 # Smaller loadings are rounding noise.
 _NOISE = 1e-12

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearwatch.functions import sql_text
 from wearwatch.functions.bands import CRITICAL_HEALTH
 from wearwatch.functions.neighbours import AXES, nearest
 from wearwatch.functions.series import Series, with_earlier_cycles
@@ -77,7 +78,7 @@ def similar_histories(fact: DataFrame, matches: int = 5) -> DataFrame:
     """Give each engine in service the moments of failed engines that are closest to its latest signature."""
     failed = fact.where("rul = 0").select("engine_id").distinct()
     now, *earlier = AXES
-    readings = fact.selectExpr(*KEYS, "rul_capped", f"health_index AS {now}").where(f"{now} IS NOT NULL")
+    readings = fact.selectExpr(*KEYS, "rul_capped", f"health_index AS {now}").where(sql_text.is_finite(now))
 
     def signatures(how: str) -> DataFrame:
         offsets = dict(zip(earlier, SIGNATURE_OFFSETS, strict=True))

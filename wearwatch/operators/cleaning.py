@@ -63,9 +63,7 @@ class ColumnProfile:
 
 def key_fault(engine_id: str = "engine_id", cycle: str = "cycle") -> Column:
     """Tell why a reading cannot be placed: ``bad_cycle``, else ``no_engine``. It is null for a valid one."""
-    return F.expr(
-        f"CASE WHEN ({cycle} > 0) IS NOT TRUE THEN 'bad_cycle' WHEN {engine_id} IS NULL THEN 'no_engine' END"
-    )
+    return F.expr(f"CASE WHEN ({cycle} > 0) IS NOT TRUE THEN 'bad_cycle' WHEN {engine_id} IS NULL THEN 'no_engine' END")
 
 
 def valid_readings(staged: DataFrame) -> DataFrame:
@@ -193,17 +191,13 @@ def clamp_to(readings: DataFrame, fences: Mapping[str, Bounds | None]) -> DataFr
     )
 
 
-def clip_outliers(
-    readings: DataFrame, sensors: Sequence[str], factor: float = DEFAULTS.fence_factor
-) -> DataFrame:
+def clip_outliers(readings: DataFrame, sensors: Sequence[str], factor: float = DEFAULTS.fence_factor) -> DataFrame:
     """Clamp each sensor to fleet-wide fences around its exact quartiles."""
     profiles = profile_columns(readings, sensors)
     return clamp_to(readings, {sensor: profile.fences(factor) for sensor, profile in profiles.items()})
 
 
-def outlier_counts(
-    readings: DataFrame, sensors: Sequence[str], factor: float = DEFAULTS.fence_factor
-) -> DataFrame:
+def outlier_counts(readings: DataFrame, sensors: Sequence[str], factor: float = DEFAULTS.fence_factor) -> DataFrame:
     """Give each sensor's quartiles and fences, and how many values clipping would change."""
     limits = {
         sensor: (profile.q1, profile.q3, *fences) if (fences := profile.fences(factor)) else (None,) * 4

@@ -59,9 +59,7 @@ def add_normalised(readings: DataFrame, ranges: Ranges, falling: Collection[str]
     )
 
 
-def add_health_index(
-    readings: DataFrame, ranges: Ranges, falling: Collection[str] = FALLING_SENSORS
-) -> DataFrame:
+def add_health_index(readings: DataFrame, ranges: Ranges, falling: Collection[str] = FALLING_SENSORS) -> DataFrame:
     """Add the normalised sensors, ``sensors_used`` and ``health_index``: their mean, to four places."""
     norms = [norm_name(sensor) for sensor in ranges]
     total = " + ".join(f"coalesce({norm}, 0)" for norm in norms) or "0"

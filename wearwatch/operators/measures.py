@@ -142,20 +142,14 @@ MEASURES = {
     "critical_engines": _Measure(lambda: F.expr("coalesce(_critical, 0)"), (_Groups.in_any_stage,)),
     "fleet_health_score": _Measure(lambda: F.col("_mean_health")),
     "engines_at_risk": _Measure(lambda: F.expr("coalesce(_at_risk, 0)"), (_Groups.at_any_health,)),
-    "fleet_risk_pct": _Measure(
-        lambda: risk_share("_endangered", "_engines"), (_Groups.in_any_stage, _Groups.engines)
-    ),
-    "degradation_rate_10cy": _Measure(
-        lambda: F.expr("_current_health - _previous_health"), (_Groups.at_last_cycles,)
-    ),
+    "fleet_risk_pct": _Measure(lambda: risk_share("_endangered", "_engines"), (_Groups.in_any_stage, _Groups.engines)),
+    "degradation_rate_10cy": _Measure(lambda: F.expr("_current_health - _previous_health"), (_Groups.at_last_cycles,)),
     "cycles_to_critical": _Measure(_cycles_to_critical, (_Groups.recently,)),
     "cycles_to_critical_text": _Measure(
         lambda: F.coalesce(_cycles_to_critical().cast("string"), F.lit("N/A")), (_Groups.recently,)
     ),
     "stage_color": _Measure(lambda: bands.stage_color(F.col("_greatest_stage"))),
-    "rul_vs_fleet_avg": _Measure(
-        lambda: F.expr("_longest_life - _fleet_life"), (_Groups.engines, _Groups.whole_fleet)
-    ),
+    "rul_vs_fleet_avg": _Measure(lambda: F.expr("_longest_life - _fleet_life"), (_Groups.engines, _Groups.whole_fleet)),
     "life_elapsed_pct": _Measure(lambda: life_elapsed_pct("_last_cycle", "_max_cycle"), (_Groups.engines,)),
 }
 

@@ -61,9 +61,7 @@ def stage_and_regime_counts(fact: DataFrame) -> DataFrame:
     listed = local_frame(fact.sparkSession, [(0, "health_stage", stage) for stage in STAGES], found.schema)
     counts = found.union(listed).groupBy("column_name", "label").agg(F.sum("readings").alias("readings"))
     share = F.try_divide("readings", F.sum("readings").over(Window.partitionBy("column_name")))
-    return counts.withColumn("share", F.coalesce(share, F.lit(0.0))).orderBy(
-        "column_name", F.desc("readings"), "label"
-    )
+    return counts.withColumn("share", F.coalesce(share, F.lit(0.0))).orderBy("column_name", F.desc("readings"), "label")
 
 
 def lifespan_histogram(summary: DataFrame, bins: int = 30) -> DataFrame:

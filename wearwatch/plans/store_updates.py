@@ -52,9 +52,7 @@ def merge_updates(store: Store, updates: DataFrame, run_id: str | None = None) -
     return store.fact.read().join(actions, "reading_id", "left").fillna({"merge_action": "kept"})
 
 
-def refresh_engines(
-    store: Store, fact: DataFrame, updates: DataFrame, run_id: str | None = None
-) -> DataFrame:
+def refresh_engines(store: Store, fact: DataFrame, updates: DataFrame, run_id: str | None = None) -> DataFrame:
     """Rebuild the summary rows of the engines that ``updates`` touch; return the table with ``refreshed``.
 
     The result is the same whether or not the updates have been merged into ``fact`` yet.
@@ -65,9 +63,7 @@ def refresh_engines(
     return store.summary.read().join(touched, "engine_id", "left").fillna({"refreshed": False})
 
 
-def log_anomalies(
-    store: Store, fact: DataFrame, run_id: str | None = None, skip_logged: bool = False
-) -> DataFrame:
+def log_anomalies(store: Store, fact: DataFrame, run_id: str | None = None, skip_logged: bool = False) -> DataFrame:
     """Append the events that both rules find in ``fact`` to the log, and return them as read back."""
     run_id = run_id or new_write_id()
     if not store.log.holds(run_id):

@@ -53,9 +53,7 @@ def slice_selection(spark: SparkSession, data_dir: str, selection: Selection = L
     return _model(spark, data_dir).sliced(selection).listing()
 
 
-def regime_scope(
-    spark: SparkSession, data_dir: str, output: str | None = None, regime: str = "mid_lo"
-) -> DataFrame:
+def regime_scope(spark: SparkSession, data_dir: str, output: str | None = None, regime: str = "mid_lo") -> DataFrame:
     """Give the readings of the engines with one primary regime, and write their summary and trends."""
     scoped, folder = _model(spark, data_dir).scoped_to(regime), Folder.of(spark, output)
     delivered = {"engine_summary": scoped.summary, "sensor_trends": scoped.trends}

@@ -19,7 +19,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     All of them have ended by the time the first failure is raised.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
-        ]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -33,14 +33,10 @@ _FACT_VALUE_FIELDS = (
 )
 FACT_VALUES = tuple(field.name for field in _FACT_VALUE_FIELDS)
 
-RAW_LINES = StructType(
-    _fields(LongType(), "line_id", "delivery_id") + _fields(StringType(), "split", "line_text")
-)
+RAW_LINES = StructType(_fields(LongType(), "line_id", "delivery_id") + _fields(StringType(), "split", "line_text"))
 LABEL_LINES = StructType(_fields(LongType(), "line_id", "delivery_id") + _fields(StringType(), "line_text"))
 STAGED_TEXT = StructType(_fields(LongType(), "line_id") + _fields(StringType(), "split", *RAW_FIELDS))
-STAGED_READINGS = StructType(
-    _fields(LongType(), "row_id", *KEYS) + _fields(DoubleType(), *SETTINGS, *SENSORS)
-)
+STAGED_READINGS = StructType(_fields(LongType(), "row_id", *KEYS) + _fields(DoubleType(), *SETTINGS, *SENSORS))
 TEST_LABELS = StructType(_fields(LongType(), "engine_id", "rul"))
 
 FACT_MART = StructType(_fields(LongType(), *KEYS) + _FACT_VALUE_FIELDS)
@@ -49,9 +45,7 @@ TREND_MART = StructType(
 )
 
 FACT_READINGS = StructType(_fields(LongType(), "reading_id") + FACT_MART.fields)
-FACT_UPDATES = StructType(
-    _fields(LongType(), "update_id") + _fields(TimestampType(), "exported_at") + FACT_MART.fields
-)
+FACT_UPDATES = StructType(_fields(LongType(), "update_id") + _fields(TimestampType(), "exported_at") + FACT_MART.fields)
 REJECTED_UPDATES = StructType(FACT_UPDATES.fields + _fields(StringType(), "outcome"))
 ENGINE_SUMMARY = StructType(
     _fields(LongType(), "engine_id", "max_cycle")

@@ -23,9 +23,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), INPUT_TABLES[name].names[0])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the same table as a stream of arriving files.
 
     A backlog is worked off in batches sized to the cluster, unless ``files_per_batch`` sets their size.

@@ -202,9 +202,7 @@ class Folder:
         """Open the named table, which need not exist yet."""
         return Table(self.spark, (self / name).path, schema, file_format)
 
-    def merged_table(
-        self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
-    ) -> MergedTable:
+    def merged_table(self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> MergedTable:
         """Open the named keyed table, which need not exist yet."""
         return MergedTable(self.spark, (self / name).path, schema, merge)
 

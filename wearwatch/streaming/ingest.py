@@ -70,9 +70,7 @@ class LiveScores(StreamJob):
     Missing values are skipped rather than filled, so a score never waits for another reading.
     """
 
-    _SCORE = (
-        "engine_id long, cycle long, row_id long, sensors_used long, health_index double, alert_level string"
-    )
+    _SCORE = "engine_id long, cycle long, row_id long, sensors_used long, health_index double, alert_level string"
 
     def __init__(self, folder: Folder, ranges: Ranges):
         super().__init__(folder)
