@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import load, table, tuples
+from tests.support import assert_same_rows, load, table, tuples
 from wearwatch.functions import bands
 from wearwatch.functions.frames import local_frame
 from wearwatch.functions.rounding import round_half_away, round_half_even
@@ -19,6 +19,7 @@ from wearwatch.schema import FALLING_SENSORS, INFORMATIVE_SENSORS, STAGED_READIN
 from wearwatch.settings import FeatureSettings
 from wearwatch.sources.inputs import read_table
 from wearwatch.sources.marts import Marts
+from wearwatch.sources.table import CSV
 
 
 def staged(spark, columns, rows):
@@ -141,6 +142,12 @@ def test_master_matches_pandas(spark, large_spark, sample_dir, odd_dir, data):
     np.testing.assert_allclose(master[expected.columns].astype(float), expected, rtol=1e-9, atol=1e-9)
 
 
+def test_the_master_survives_a_round_trip_as_csv(spark, odd_dir, folder):
+    fleet = PreparedFleet.of(read_table(spark, odd_dir, "raw_train"), FeatureSettings(rolling_spans=(3,)))
+
+    assert_same_rows(fleet.export_master(folder, file_format=CSV).toArrow(), fleet.master().toArrow())
+
+
 def test_rolling_features_of_stored_readings_skip_nulls(spark, odd_dir):
     fact = load(odd_dir, "fact_readings").sort_values(["engine_id", "cycle"])
     frames = fact.groupby("engine_id").sensor_09.rolling(10, min_periods=1)
