@@ -72,10 +72,11 @@ def publish_views(store: Store) -> dict[str, DataFrame]:
         "maintenance_queue": partial(views.maintenance_queue, summary, log),
         "degradation_rate": partial(views.degradation_rate, fact),
     }
-    for name, view in zip(definitions, run_together(store.spark, definitions.values()), strict=True):
+    published = dict(zip(definitions, run_together(store.spark, definitions.values()), strict=True))
+    for name, view in published.items():
         view.createOrReplaceTempView(name)
         view.createOrReplaceTempView(VIEW_ALIASES[name])
-    return {name: store.spark.table(name) for name in definitions}
+    return published
 
 
 def write_reports(store: Store, run_id: str | None = None) -> dict[str, DataFrame]:
