@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.frames import local_frame
-from wearwatch.llm.arrays import bounds_of, per_text, run_sums, text_slices
+from wearwatch.llm.arrays import bounds_of, per_text, places_in, run_sums, text_slices
 from wearwatch.llm.rows import document_key
 from wearwatch.llm.words import SPACED, Words, code_points, utf8_of
 from wearwatch.runtime.scratch import materialize
@@ -39,7 +39,8 @@ class ClassifierSettings:
 
     bucket_bits: int = 18
     dimensions: int = 8
-    gram_lengths: tuple[int, ...] = (2, 3, 4)
+    gram_lengths: tuple[int, ...] = (3, 4)
+    echo_words: int = 3
     max_examples: int = 6000
     max_example_bytes: int = 32 << 20
     epochs: int = 3
@@ -141,10 +142,16 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: ClassifierSetting
 def _features(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Give the buckets of the words, then those of the n-grams of each length, with each text's bounds among them.
 
-    An n-gram lies within one word and may include the space on either side of it.
+    An n-gram lies within one word and may include the space on either side of it. A mean of such features cannot
+    tell that a word it has never seen is repeated, so a word that echoes one of the last few also counts as the
+    special word for that distance.
     """
     words = Words.of(texts, SPACED)
-    yield (words.hashes() >> np.uint64(64 - settings.bucket_bits)).astype(np.uint32), words.bounds
+    hashes, place = words.hashes(), places_in(words.counts)
+    yield (hashes >> np.uint64(64 - settings.bucket_bits)).astype(np.uint32), words.bounds
+    for distance in range(1, settings.echo_words + 1):
+        echoes = np.flatnonzero((hashes == np.roll(hashes, distance)) & (place >= distance))
+        yield np.full(len(echoes), distance, np.uint32), np.searchsorted(echoes, words.bounds)
 
     padded = [f" {text.translate(SPACED).decode(errors='replace')} " for text in utf8_of(texts)]
     characters, bounds = code_points("".join(padded)), bounds_of([len(text) for text in padded])
