@@ -155,7 +155,7 @@ def _anchors(
     fields = {
         "window": pa.array(np.full(len(at), window, np.int32)),
         "fingerprint": pa.array(fingerprints),
-        "at": pa.array(at),
+        "at": pa.array(at - words.bounds[text]),
         "before": list_array(words.spelled(np.repeat(at - 1, behind) - places_in(behind)), bounds_of(behind)),
         "onward": list_array(words.spelled(np.repeat(at, ahead) + places_in(ahead)), bounds_of(ahead)),
     }
