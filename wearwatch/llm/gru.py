@@ -130,7 +130,7 @@ class Network:
             by_proposal = by_after * gates[:hidden]
             by_sum = by_proposal * (1 - proposal * proposal)
             by_drive = np.vstack([by_after * (proposal - before), by_sum * recalled, by_sum])
-            by_drive[: 2 * hidden] *= gates - gates * gates
+            by_drive[: 2 * hidden] *= 2 * (gates - gates * gates)
             gradient.input_weights += by_drive @ embedded[tokens]
             gradient.input_bias += by_drive.sum(axis=1, keepdims=True)
             by_embedded[:, tokens] = self.input_weights.T @ by_drive
@@ -169,6 +169,7 @@ class Network:
         """Apply the update gate, the reset gate and the proposal, which are stacked in this order."""
         hidden = self.architecture.hidden
         fed_back = self.recurrent_weights @ state
+        # This is the logistic function of twice the sum.
         gates = 0.5 + 0.5 * np.tanh(drive[: 2 * hidden] + fed_back[: 2 * hidden])
         recalled = fed_back[2 * hidden :]
         proposal = np.tanh(drive[2 * hidden :] + gates[hidden:] * recalled)
