@@ -35,6 +35,7 @@ BLOCK_DOCUMENTS = Limit("spark.wearwatch.llm.blockDocuments", 256)
 _SHINGLES_PER_DOCUMENT = 2048
 _SHINGLES_PER_PRODUCT = 4096
 _ROWS_PER_BATCH = 2048
+_COMPARED = "cluster long, key string, doc_id long, split boolean, first_id long, in_core boolean, shingles array<long>"
 
 
 class _Comparison(NamedTuple):
@@ -136,8 +137,7 @@ def _compare_blocks(members: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     dealt = members.selectExpr("cluster", "block", "key", "doc_id", "text", "is_pivot", "blocks > 1 AS split")
     dealt = dealt.repartition(shuffle_partitions(members.sparkSession), "cluster", "block")
-    schema = "cluster long, key string, doc_id long, split boolean, first_id long, in_core boolean, shingles array<long>"
-    return dealt.sortWithinPartitions("cluster", "block", "key").mapInArrow(compare_all, schema)
+    return dealt.sortWithinPartitions("cluster", "block", "key").mapInArrow(compare_all, _COMPARED)
 
 
 def _compare(texts: pa.ChunkedArray, settings: MinHashSettings) -> _Comparison:

@@ -34,7 +34,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_rules(read_corpus_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", failed_rules)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

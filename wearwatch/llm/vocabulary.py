@@ -148,7 +148,8 @@ def _count_words(documents: DataFrame, shared_symbols: np.ndarray) -> DataFrame:
             symbols = shared_symbols[_outer_bytes(distinct)]
             yield pa.record_batch({"word": distinct, "symbol": symbols, "n_train": n_all - n_held_out, "n_all": n_all})
 
-    partial = documents.select("text", "held_out").mapInArrow(count, "word binary, symbol int, n_train long, n_all long")
+    texts = documents.select("text", "held_out")
+    partial = texts.mapInArrow(count, "word binary, symbol int, n_train long, n_all long")
     return partial.groupBy("word", "symbol").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all"))
 
 
