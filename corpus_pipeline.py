@@ -6,7 +6,6 @@ tables are treated as each operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearwatch.llm.corpus import MIN_QUALITY_SCORE, SOURCE_WEIGHTS, read_corpus_table, training_labels
 from wearwatch.llm.decontamination import drop_contaminated
