@@ -1,79 +1,93 @@
-"""Nearest neighbours in three dimensions, by equi-joins on a grid that widens until every probe is served.
+"""Exact nearest neighbours in three dimensions, by descending ever finer grids with equi-joins.
 
-Candidates are thinned to the first few of each tiny cell, so a dense cloud or a mass of copies costs no more
-than the space it fills. The price is bounded: the distance at each rank is at most 1.2 times the true one,
-plus 0.002.
-
-Why: thinning cells of diameter e move a rank's distance d by at most e. The finest cells have e < 0.002.
-Coarser ones, of side r/64 at search radius r, are used only for probes that were not served within r/4. If
-such a probe loses a neighbour to thinning, a full set of them lies within d + e, so d + e > r/4 and e < d/5.
+Each cell of a grid has a count of candidates and the box around them. A probe takes its cells in the order of
+their farthest corners until they hold enough candidates; that corner bounds its last distance. Cells whose
+nearest edge lies beyond the bound are skipped, and the others are split until none is crowded. So no candidate
+that could matter is left out, and a probe meets only the few cells around its neighbours, however dense the cloud.
 """
 
-from functools import reduce
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch.functions.skew import top_per_group
 from wearwatch.runtime.scratch import materialize
+from wearwatch.runtime.sizing import fits_broadcast
 
 AXES = ("x", "y", "z")
 
-_FINEST_SIDE = 2.0**-10
-_GROWTH = 4
-_THINNING_CELLS_PER_RADIUS = 64
-# Candidates per cell in the first pass, if they filled the unit cube evenly. Real ones lie far closer.
-_FIRST_CELL_LOAD = 0.02
+_SPLITS_PER_AXIS = 4
+# A cell with more candidates than this for each one wanted is split further.
+_CROWDED = 16
 
 
 def nearest(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Give each probe ``count`` candidates, or all if there are fewer, with ``match_rank`` and ``distance``.
+    """Give each probe its ``count`` nearest candidates, or all if fewer, with ``match_rank`` and ``distance``.
 
-    Both frames hold finite coordinates of about unit scale in ``AXES``. Their other columns must identify
-    their rows and differ in name.
+    Both frames hold finite coordinates in ``AXES``. Their other columns must identify their rows and differ in
+    name. Those of the candidates settle ties.
     """
     probe_ids = [name for name in probes.columns if name not in AXES]
     match_ids = [name for name in candidates.columns if name not in AXES]
-    candidates = materialize(_thinned(candidates, _FINEST_SIDE, match_ids, count))
-    available = candidates.count()
-    # Any first radius is right. This one saves passes where candidates are sparse.
-    radius = _FINEST_SIDE
-    while radius < _FINEST_SIDE * _THINNING_CELLS_PER_RADIUS and radius**3 * available < _FIRST_CELL_LOAD:
-        radius *= 2
-
-    served = []
-    while True:
-        found = _closest_within(probes, candidates, radius, probe_ids, match_ids, count)
-        is_served = F.count("distance").over(Window.partitionBy(*probe_ids)) >= min(count, available)
-        found = materialize(found.withColumn("_served", is_served))
-        served.append(found.where("_served AND distance IS NOT NULL"))
-        probes = found.where("NOT _served AND match_rank = 1").select(*probe_ids, *AXES)
-        if probes.isEmpty():
-            matches = reduce(DataFrame.union, served)
-            return matches.select(*probe_ids, F.col("match_rank").cast("long"), *match_ids, "distance")
-        radius *= _GROWTH
-        if radius / _THINNING_CELLS_PER_RADIUS > _FINEST_SIDE:
-            candidates = materialize(_thinned(candidates, radius / _THINNING_CELLS_PER_RADIUS, match_ids, count))
-
-
-def _thinned(candidates: DataFrame, side: float, order: list[str], count: int) -> DataFrame:
-    cell = {f"_cell_{axis}": F.floor(F.col(axis) / side) for axis in AXES}
-    return top_per_group(candidates.withColumns(cell), list(cell), order, count).drop(*cell)
-
-
-def _closest_within(
-    probes: DataFrame, candidates: DataFrame, radius: float, probe_ids: list[str], order: list[str], count: int
-) -> DataFrame:
-    """Rank the candidates within ``radius``, which lie in the probe's cell or next to it. Every probe stays."""
-    # Probes are small but fan out, so Spark must not be left to gather them in a few tasks.
-    probes = probes.repartition(probes.sparkSession.sparkContext.defaultParallelism, *probe_ids)
-    for axis in AXES:
-        cell = F.rint(F.col(axis) / radius)
-        around = F.array_distinct(F.array(cell - 1, cell, cell + 1))
-        probes = probes.withColumn(f"_near_{axis}", F.explode(around))
-        candidates = candidates.withColumn(f"_cell_{axis}", cell).withColumnRenamed(axis, f"_{axis}")
-    distance = F.sqrt(F.expr(" + ".join(f"({axis} - _{axis}) * ({axis} - _{axis})" for axis in AXES)))
-    same_cell = F.expr(" AND ".join(f"_near_{axis} = _cell_{axis}" for axis in AXES))
-    pairs = probes.join(candidates, same_cell & (distance <= radius), "left")
-    pairs = pairs.select(*probe_ids, *AXES, *order, distance.alias("distance"))
-    return top_per_group(pairs, probe_ids, [F.asc_nulls_last("distance"), *order], count, "match_rank")
+    pairs = close_pairs(probes, candidates, count).select(*probe_ids, *match_ids, "distance")
+    ranked = top_per_group(pairs, probe_ids, ["distance", *match_ids], count, "match_rank")
+    return ranked.select(*probe_ids, F.col("match_rank").cast("long"), *match_ids, "distance")
+
+
+def close_pairs(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Give the pairs, with their ``distance``, among which each probe's ``count`` nearest are certain to be."""
+    # Of candidates at one and the same point, only the first few can ever rank.
+    match_ids = [name for name in candidates.columns if name not in AXES]
+    points = top_per_group(candidates, AXES, match_ids, count).withColumnsRenamed({axis: f"_{axis}" for axis in AXES})
+    points = materialize(points)
+    size, extent = points.agg(F.count("*"), _extent()).first()
+    extent, side = extent if size > _CROWDED * count else None, math.inf
+    frontier = probes.withColumns({"_cell": _cell(side), "_bound": F.lit(math.inf)})
+    while extent is not None:
+        finer = min(side, 2.0 ** math.ceil(math.log2(extent))) / _SPLITS_PER_AXIS
+        frontier, side = materialize(_descend(frontier, _cells(points, side, finer), probes.columns, count)), finer
+        extent = frontier.where(F.col("_size") > _CROWDED * count).agg(F.max("_extent")).first()[0]
+    pairs = _join(frontier, points.withColumn("_cell", _cell(side)))
+    return pairs.withColumn("distance", _length("{0} - _{0}")).where("distance <= _bound")
+
+
+def _cell(side: float) -> Column:
+    """Name a point's cell. Sides are powers of two, so the division is exact and cells nest."""
+    scaled = [F.col(f"_{axis}") / side if math.isfinite(side) else F.lit(0.0) for axis in AXES]
+    return F.xxhash64(*(F.rint(value) - (F.rint(value) > value).cast("int") + 0.0 for value in scaled))
+
+
+def _cells(points: DataFrame, side: float, finer: float) -> DataFrame:
+    """Give the count and the box of each ``_child`` cell, beside the coarser ``_cell`` that it lies in."""
+    corners = [F.expr(f"{pick}(_{axis}) AS _{pick}_{axis}") for axis in AXES for pick in ("min", "max")]
+    cells = points.groupBy(_cell(side).alias("_cell"), _cell(finer).alias("_child"))
+    return materialize(cells.agg(F.count("*").alias("_size"), _extent().alias("_extent"), *corners))
+
+
+def _descend(frontier: DataFrame, cells: DataFrame, probe: list[str], count: int) -> DataFrame:
+    """Replace each probe's cells by those of their children that can hold one of its neighbours."""
+    reach = {
+        "_near": _length("greatest(_min_{0} - {0}, {0} - _max_{0}, 0)"),
+        "_far": _length("greatest({0} - _min_{0}, _max_{0} - {0})"),
+    }
+    children = _join(frontier.select(*probe, "_cell"), cells).withColumns(reach)
+    own = Window.partitionBy(*probe).orderBy("_far")
+    enough = children.withColumn("_enough", F.sum("_size").over(own) >= count)
+    everywhere = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounded = enough.withColumn("_bound", F.min(F.when(F.col("_enough"), F.col("_far"))).over(everywhere))
+    return bounded.where("_near <= _bound").selectExpr(*probe, "_child AS _cell", "_size", "_extent", "_bound")
+
+
+def _join(frontier: DataFrame, by_cell: DataFrame) -> DataFrame:
+    """Coarse cells are hot keys, but they are few enough to broadcast."""
+    return frontier.join(F.broadcast(by_cell) if fits_broadcast(by_cell) else by_cell, "_cell")
+
+
+def _extent() -> Column:
+    return F.greatest(*(F.max(f"_{axis}") - F.min(f"_{axis}") for axis in AXES))
+
+
+def _length(component: str) -> Column:
+    """Give the length of a vector whose component is SQL with ``{0}`` for the axis."""
+    return F.sqrt(F.expr(" + ".join(f"({component}) * ({component})".format(axis) for axis in AXES)))
