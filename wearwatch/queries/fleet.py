@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.operators import anomalies, reports, views
+from wearwatch.operators import anomalies, policies, reports, views
 from wearwatch.operators.summary import summarise_engines
 from wearwatch.sources.inputs import read_table
 
@@ -83,3 +83,8 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the range, mean and spread of five key sensors."""
     return reports.sensor_stats(read_table(spark, data_dir, "fact_readings"))
+
+
+def compare_maintenance_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay predictive and fixed-interval maintenance on the failed engines, for a hundred settings of each."""
+    return policies.compare_policies(read_table(spark, data_dir, "fact_readings"))

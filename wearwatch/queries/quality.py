@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.operators import checks, estimates, profiling
+from wearwatch.operators import checks, drift, estimates, loading, profiling
 from wearwatch.operators.cleaning import HAS_VALID_KEYS
 from wearwatch.schema import SPLITS
 from wearwatch.sources.inputs import read_spread, read_table
@@ -88,3 +88,9 @@ def check_summary_against_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the engines on which the readings and the engine dimension disagree."""
     fact, summary = (read_table(spark, data_dir, name) for name in ("fact_readings", "engine_summary"))
     return checks.summary_mismatches(fact, summary)
+
+
+def measure_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each sensor of the waiting export has moved from the stored readings of the same stage."""
+    fact, updates = (read_table(spark, data_dir, name) for name in ("fact_readings", "fact_updates"))
+    return drift.sensor_drift(fact, loading.newest_versions(updates))
