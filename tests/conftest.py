@@ -7,7 +7,7 @@ from tests import odd_fleet
 from tests.support import as_if_large
 from wearwatch.runtime.session import build_session
 from wearwatch.schema import INPUT_TABLES
-from wearwatch.sources.table import Folder
+from wearwatch.sources.folder import Folder
 
 
 @pytest.fixture(scope="session")

@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wearwatch.functions.frames import local_frame
+from wearwatch.operators.views import PROFILED_SENSORS
 from wearwatch.runtime import sizing
 from wearwatch.schema import INPUT_TABLES
+from wearwatch.sources.dataset import VERSIONS
+
+# Rounded means of decimal values, which can lie exactly on a tie.
+ROUNDED_MEANS = {f"avg_{name}": 3 for name in (*PROFILED_SENSORS, "health_index")}
 
 
 def as_if_large(spark: SparkSession) -> SparkSession:
@@ -55,11 +60,11 @@ class Stop(Exception):
 
 @contextmanager
 def stop_before_writing(*names: str) -> Iterator[list[str]]:
-    """Stop any job that is about to write to one of the named tables, and list the tables that are written."""
+    """Stop any job that is about to write to a named table or dataset, and list those that are written."""
     save, written = DataFrameWriter.save, []
 
     def guarded(writer: DataFrameWriter, part: str, *arguments: object, **options: object) -> None:
-        table_path = part.rpartition("/")[0]
+        table_path = part.rpartition("/")[0].replace(f"/{VERSIONS}", "")
         if table_path.endswith(tuple(f"/{name}" for name in names)):
             raise Stop(table_path)
         save(writer, part, *arguments, **options)

@@ -75,7 +75,6 @@ def test_the_first_degradation_rate(model, look_into_run_in, first_rate):
         (quality.check_health_range, lambda row: row[:2]),
         (quality.stage_and_regime_counts, lambda row: (row.column_name, -row.readings)),
         (fleet.health_trajectory, lambda row: row[:2]),
-        (fleet.degradation_rate, lambda row: row[:2]),
         (fleet.sensor_degradation, lambda row: (row.life_pct_bucket is not None, row.life_pct_bucket or 0)),
         (fleet.regime_analysis, lambda row: row.avg_rul or 0),
         (fleet.stage_distribution, lambda row: row.avg_rul or 0),
@@ -90,6 +89,13 @@ def test_listings_come_in_order(large_spark, odd_dir, query, key):
     assert len(set(keys)) > 1 and keys == sorted(keys)
 
 
+def test_degradation_rates_come_in_cycle_order_within_each_engine(spark, large_spark, odd_dir):
+    for session in (spark, large_spark):
+        keys = tuples(fleet.degradation_rate(session, odd_dir), "engine_id", "cycle")
+
+        assert sorted(keys, key=lambda key: key[0]) == sorted(keys) != []
+
+
 @pytest.mark.parametrize(
     "query", [dashboard.engine_health_trend, dashboard.engine_sensor_panel, dashboard.anomaly_timeline]
 )
@@ -133,6 +139,13 @@ def test_grouping_filters_like_a_selection_and_a_scope_cannot_be_lifted(model):
     assert tuples(measure_table(model.scoped_to("mid_lo"), ["rul_vs_fleet_avg"], short_lived)) == [(39 - 69.5,)]
 
 
+def test_grouping_by_cycle_still_looks_ten_cycles_back(model):
+    by_cycle = measure_table(model, ["degradation_rate_10cy", "cycles_to_critical"], by=["cycle"])
+
+    some = sorted(tuples(by_cycle.where("cycle IN (10, 20, 40)")))
+    assert some == [(10, None, 76), (20, 10 / 64, 28), (40, 10 / 64, 4)]
+
+
 def test_mistaken_measures_and_filters_are_refused(model):
     with pytest.raises(ValueError, match="Unknown measures: speed"):
         measure_table(model, ["speed"])
@@ -143,6 +156,6 @@ def test_mistaken_measures_and_filters_are_refused(model):
 def test_a_scope_delivers_the_same_engines_in_all_three_tables(spark, odd_dir, folder):
     fact = dashboard.regime_scope(spark, odd_dir, folder.path, regime="hi_hi")
 
-    trends, summary = (folder.table(name).read() for name in ("sensor_trends", "engine_summary"))
+    trends, summary = (folder.dataset(name).read() for name in ("sensor_trends", "engine_summary"))
     assert set(tuples(summary, "primary_regime")) == {("hi_hi",)}
     assert set(tuples(trends)) == set(tuples(fact, *trends.columns)) != set()

@@ -4,15 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import as_if_large, assert_same_rows, run_duckdb
-from wearwatch.operators.views import PROFILED_SENSORS
+from tests.support import ROUNDED_MEANS, as_if_large, assert_same_rows, run_duckdb
 from wearwatch.queries.index import all_queries, cross_check_sql
 
 SQL = cross_check_sql()
 
-# Rounded means of decimal values, which can lie exactly on a tie.
-ROUNDED_MEANS = {f"avg_{name}": 3 for name in (*PROFILED_SENSORS, "health_index")}
-
 
 @pytest.fixture(scope="module")
 def data_dirs(sample_dir, odd_dir, empty_dir):

@@ -78,7 +78,7 @@ def test_engine_counts_are_close_at_every_level_and_for_any_union(spark, data_di
     groups |= {("stage_regime", *cell): rows for cell, rows in fact.groupby(["health_stage", "op_regime"])}
 
     rows = dashboard.approx_engine_counts(spark, data_dir, folder.path).fillna(NULL).collect()
-    late = folder.table("engine_sketches").read().where("health_stage IN ('Critical', 'Severe')")
+    late = folder.dataset("engine_sketches").read().where("health_stage IN ('Critical', 'Severe')")
 
     assert sorted(row[:3] for row in rows) == sorted(groups)
     checks = [(row, groups[row[:3]]) for row in rows]

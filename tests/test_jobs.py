@@ -1,21 +1,48 @@
 """Jobs that change the store: what they write, what a second run does and how they resume after a stop."""
 
+import re
+from unittest import mock
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_same_rows, load, run_duckdb, stop_before_writing, table, tuples
+from tests.support import (
+    ROUNDED_MEANS,
+    Stop,
+    assert_same_rows,
+    load,
+    plan_of,
+    run_duckdb,
+    stop_before_writing,
+    table,
+    tuples,
+)
 from wearwatch import cli
+from wearwatch.functions.bands import STAGES
+from wearwatch.operators import views
 from wearwatch.operators.star import StarModel
 from wearwatch.plans import dashboard, sql_layer, store_updates
 from wearwatch.plans.end_to_end import run_all_stages
 from wearwatch.queries import store as store_queries
+from wearwatch.queries.dashboard import publish_manager_dashboards
 from wearwatch.queries.index import cross_check_sql
-from wearwatch.schema import ANOMALY_LOG, ENGINE_SUMMARY, FACT_READINGS, FACT_VALUES, KEYS
+from wearwatch.schema import ANOMALY_LOG, ENGINE_SUMMARY, FACT_READINGS, FACT_UPDATES, FACT_VALUES, INPUT_TABLES, KEYS
 from wearwatch.sources.inputs import read_table
 from wearwatch.sources.store import Store
 
 SQL = cross_check_sql()
 
+# The datasets that a selection of stages does not reach.
+UNSELECTED = (
+    "engine_sensor_panel",
+    "sensor_trend_lines",
+    "fleet_overview_cards",
+    "fleet_risk_measures",
+    "degradation_rate_10cy",
+)
+
 
 @pytest.fixture
 def store(spark, odd_dir, folder):
@@ -89,15 +116,121 @@ def test_a_further_run_logs_rapid_degradation_again_unless_told_not_to(store):
     assert set(tuples(store.log.read())) == set(tuples(earlier.union(first).union(second)))
 
 
-def test_a_restarted_sql_layer_logs_once(store, folder, odd_dir):
+@pytest.mark.parametrize("run_id", ["monday", None])
+def test_a_restarted_sql_layer_logs_once(store, folder, odd_dir, run_id):
     with pytest.raises(Stop), stop_before_writing("reports/sensor_stats"):
-        sql_layer.run_sql_layer(store, "monday")
+        sql_layer.run_sql_layer(store, run_id)
 
-    counts = sql_layer.run_sql_layer(Store(folder), "monday")
+    counts = sql_layer.run_sql_layer(Store(folder), run_id)
 
     assert_same_rows(counts.toArrow(), run_duckdb(SQL["run_sql_layer"], odd_dir))
 
 
+def test_a_stopped_load_is_resumed_by_the_same_call(spark, odd_dir, folder):
+    with pytest.raises(Stop), stop_before_writing("quarantine"):
+        store_queries.load_fact_table(spark, odd_dir, folder.path)
+    with pytest.raises(Stop), stop_before_writing("fact_readings"):
+        store_queries.load_fact_table(spark, odd_dir, folder.path)
+
+    with stop_before_writing("load_outcomes", "quarantine"):
+        outcomes = store_queries.load_fact_table(spark, odd_dir, folder.path)
+
+    assert_same_rows(outcomes.toArrow(), run_duckdb(SQL["load_fact_table"], odd_dir))
+    assert Store(folder).quarantine.read().count() == outcomes.where("outcome != 'inserted'").count()
+
+
+def test_only_an_unfinished_run_on_the_same_input_is_taken_up(folder, updates):
+    def stopped(*inputs):
+        with pytest.raises(Stop), folder.run_of("job", None, *inputs) as run:
+            raise Stop
+        return run
+
+    first = stopped(updates, "a")
+    assert stopped(updates, "a") == first != stopped(updates, "b")
+    with folder.run_of("job", None, updates, "b") as finished:
+        pass
+    assert stopped(updates, "b") != finished
+
+
+def test_applying_an_export_resumes_after_any_stop_and_a_further_run_logs_again(spark, store, updates, odd_dir):
+    def apply():
+        return store_queries.apply_export_to_store(spark, odd_dir, store.folder.path).toArrow()
+
+    for name in ("fact_readings", "anomaly_log"):
+        with pytest.raises(Stop), stop_before_writing(name, "engine_summary"):
+            store_updates.apply_export(store, updates)
+    with pytest.raises(Stop), stop_before_writing("engine_summary"):
+        store_updates.apply_export(store, updates)
+
+    queue = apply()
+
+    assert_same_rows(queue, run_duckdb(SQL["apply_export_to_store"], odd_dir))
+    assert store.quarantine.read().count() == updates.count() - updates.dropna(subset=KEYS).count()
+    assert sum(apply()["anomaly_count"].to_pylist()) > sum(queue["anomaly_count"].to_pylist())
+
+
+def test_a_small_merge_rewrites_only_the_file_of_its_engine(spark, store):
+    before, stored = set(store.fact.read().select("_metadata.file_name").collect()), store.fact.read().first()
+    changed = [(1, stored.engine_id, stored.cycle, 0.125), (2, 777, 1, 0.25)]
+    updates = table(spark, FACT_UPDATES, "update_id engine_id cycle health_index", changed)
+
+    for actions in (["updated", "inserted"], ["updated", "updated"]):
+        merged = store_updates.merge_updates(store, updates).where("merge_action != 'kept'")
+        assert sorted(tuples(merged, "health_index", "merge_action")) == list(zip([0.125, 0.25], actions))
+
+    assert len(before - set(store.fact.read().select("_metadata.file_name").collect())) == 1 < len(before)
+    assert_same_rows(spark.newSession().table(store.fact.name).toArrow(), store.fact.read().toArrow())
+
+
+def test_many_merges_are_folded_without_bringing_back_a_replaced_reading(spark, store):
+    store.fact.max_parts, readings, stored = 3, store.fact.read().count(), store.fact.read().first()
+    for version in range(5):
+        changed = [(version, stored.engine_id, stored.cycle, -1.0 - version)]
+        store_updates.merge_updates(store, table(spark, FACT_UPDATES, "update_id engine_id cycle rul", changed))
+
+    assert len(store.fact.parts()) <= 3 and store.fact.read().count() == readings
+    assert tuples(store.fact.read().where(f"reading_id = {stored.reading_id}"), "rul") == [(-5.0,)]
+
+
+def test_sql_sees_the_old_or_the_new_rows_around_every_catalog_statement(spark, store):
+    reader, run_sql, seen = spark.newSession(), spark.sql, []
+
+    def observed(statement):
+        seen.append(reader.table(store.summary.name).count())
+        return run_sql(statement)
+
+    engines = store.summary.read().count()
+    with mock.patch.object(spark, "sql", observed):
+        store.summary.replace(table(spark, ENGINE_SUMMARY, "engine_id", [(555,)]))
+
+    assert [*seen, reader.table(store.summary.name).count()] == [engines, 1]
+
+
+def test_another_session_reads_all_six_views(spark, store, odd_dir):
+    sql_layer.publish_views(store)
+    other = spark.newSession()
+    other.catalog.setCurrentDatabase(store.database)
+
+    for name, alias in sql_layer.VIEW_ALIASES.items():
+        assert_same_rows(other.table(alias).toArrow(), run_duckdb(SQL[name], odd_dir), ROUNDED_MEANS)
+
+
+def test_views_published_on_an_empty_store_split_a_later_rig_and_a_mass_of_ties(spark, folder):
+    store = Store(folder)
+    sql_layer.publish_views(store)
+    cycle = "if(id < 40000, id, (id - 39990) * 20000) AS cycle"
+    store.fact.append(spark.range(40_030).selectExpr("1 AS engine_id", cycle, "id % 97 / 128 AS health_index"))
+    health = "if(id % 3 = 0, NULL, id % 7 / 4) AS final_health"
+    store.summary.replace(spark.range(0, 300_000, 50).selectExpr("id AS engine_id", health))
+
+    rates, queue = spark.table("degradation_rate"), spark.table("maintenance_queue")
+
+    assert re.search(r"Window \[lag.*\[engine_id#\w+, block#", plan_of(rates))
+    assert re.search(r"Window \[row_number.*\[ahead#", plan_of(queue))
+    assert_same_rows(rates.toArrow(), views.degradation_rate(store.fact.read()).toArrow())
+    assert tuples(queue) == tuples(views.maintenance_queue(store.summary.read(), store.log.read()))
+
+
 def test_views_follow_later_appends_and_replacements(spark, store):
     sql_layer.publish_views(store)
     readings = spark.table("health_trajectory").count()
@@ -115,7 +248,7 @@ def test_views_follow_later_appends_and_replacements(spark, store):
 
 def test_a_stopped_refresh_leaves_whole_datasets_and_resumes(store, folder, odd_dir):
     model, output = StarModel.of(store.fact.read(), store.summary.read()), folder / "pages"
-    urgency = output.table("maintenance_scheduling/maintenance_urgency")
+    urgency = output.dataset("maintenance_scheduling/maintenance_urgency")
     urgency.replace(store.spark.range(2))
     with pytest.raises(Stop), stop_before_writing("maintenance_urgency"):
         dashboard.refresh_pages(model, store.log.read(), output, "monday")
@@ -128,20 +261,42 @@ def test_a_stopped_refresh_leaves_whole_datasets_and_resumes(store, folder, odd_
     assert_same_rows(counts.toArrow(), run_duckdb(SQL["refresh_dashboard_pages"], odd_dir))
 
 
+def test_each_manager_gets_the_pages_of_their_own_engines_and_the_selected_readings(spark, odd_dir, tmp_path, folder):
+    summary = load(odd_dir, "engine_summary")
+    engines = summary.engine_id[summary.primary_regime == "hi_hi"].tolist()
+    in_scope, is_worn = pc.field("engine_id").isin(engines), pc.field("health_stage").isin(STAGES[:3])
+    for name in INPUT_TABLES:
+        scoped = name in ("fact_readings", "engine_summary", "anomaly_log")
+        rows = pq.read_table(f"{odd_dir}/{name}.parquet", filters=in_scope if scoped else None)
+        for place, kept in {"scope": rows, "worn": rows.filter(is_worn) if name == "fact_readings" else rows}.items():
+            (tmp_path / place).mkdir(exist_ok=True)
+            pq.write_table(kept, tmp_path / place / f"{name}.parquet")
+
+    report = publish_manager_dashboards(spark, odd_dir, folder.path, scopes=["hi_hi", "no one's"]).collect()
+
+    assert len(report) == 38 and {row.engine_count for row in report if row.scope != "hi_hi"} == {0, None}
+    for row in (row for row in report if row.scope == "hi_hi"):
+        expected = run_duckdb(SQL[row.dataset], tmp_path / ("scope" if row.dataset in UNSELECTED else "worn"))
+        assert_same_rows(spark.read.parquet(f"{folder.path}/hi_hi/{row.page}/{row.dataset}").toArrow(), expected)
+        doubles = [pc.sum(pc.abs(column)).as_py() or 0 for column in expected.columns if column.type == "double"]
+        distinct = pc.count_distinct(expected["engine_id"]).as_py() if "engine_id" in expected.column_names else None
+        assert row[3:] == (expected.num_rows, distinct, pytest.approx(sum(doubles)))
+
+
 def test_a_run_stopped_in_every_stage_writes_each_table_once(spark, odd_dir, folder):
     lines, writes = read_table(spark, odd_dir, "raw_lines"), []
     for name in ("train_readings", "marts/fact", "store/fact_readings", "store/anomaly_log"):
         with pytest.raises(Stop), stop_before_writing(name) as written:
-            run_all_stages(lines, folder, "monday")
+            run_all_stages(lines, folder, None if writes else "monday")
         writes += written
 
     with stop_before_writing("nothing") as written:
-        run_all_stages(lines, folder, "monday")
+        run_all_stages(lines, folder)
         queue = run_all_stages("a folder that is no longer needed", folder, "monday")
 
     assert len(set(writes + written)) == len(writes + written) == 21
     assert_same_rows(queue.toArrow(), run_duckdb(SQL["raw_files_to_maintenance_queue"], odd_dir))
-    store, master = Store(folder / "store"), folder.table("master").read()
+    store, master = Store(folder / "store"), folder.dataset("master").read()
     repeats = store.quarantine.read()
     assert set(tuples(repeats, "outcome")) == {("repeated_key",)}
     assert store.fact.read().count() + repeats.count() == master.count()
@@ -173,13 +328,16 @@ def test_the_command_line_runs_the_stores_regular_jobs_under_one_run_id(store, u
     cli.main(["merge", folder.path, f"{odd_dir}/fact_updates.parquet", "--run-id", "monday"])
     cli.main(["audit", folder.path, "--run-id", "monday"])
     cli.main(["dashboard", folder.path, f"{folder.path}/pages", "--run-id", "monday"])
+    cli.main(["dashboard", folder.path, f"{folder.path}/one", "--engines", "6", "--stages", "Critical"])
     cli.main(["explore", folder.path, f"{folder.path}/first_look"])
 
     merged, refreshed = (run_duckdb(SQL[name], odd_dir) for name in ("upsert_fact_readings", "refresh_engine_summary"))
     assert_same_rows(store.fact.read().toArrow(), merged.drop_columns("merge_action"))
     assert_same_rows(store.summary.read().toArrow(), refreshed.drop_columns("refreshed"))
-    assert folder.table("pages/engine_deep_dive/engine_health_trend").read().count() == merged.num_rows
-    assert folder.table("first_look/lifespan_histogram").read().count() == 30
+    assert folder.dataset("pages/engine_deep_dive/engine_health_trend").read().count() == merged.num_rows
+    for name in ("engine_health_trend", "engine_sensor_panel", "anomaly_timeline"):
+        assert set(tuples(folder.dataset(f"one/engine_deep_dive/{name}").read(), "engine_id")) == {(6,)}
+    assert folder.dataset("first_look/lifespan_histogram").read().count() == 30
     assert "check_cycle_gaps" in capsys.readouterr().out
 
 
@@ -188,9 +346,9 @@ def test_the_command_line_stages_validates_and_ties_labels(folder, tmp_path, cap
         (tmp_path / f"{name}.txt").write_text(text)
 
     cli.main(["stage", str(tmp_path), folder.path])
-    cli.main(["validate", folder.table("train").parts()[0].path, "train", f"{folder.path}/valid"])
+    cli.main(["validate", f"{folder.path}/train", "train", f"{folder.path}/valid"])
     capsys.readouterr()
     cli.main(["labels", str(tmp_path)])
 
-    assert tuples(folder.table("valid/train/readings").read(), *KEYS, "op_setting_1") == [(1, 1, 0.5)]
+    assert tuples(folder.dataset("valid/train/readings").read(), *KEYS, "op_setting_1") == [(1, 1, 0.5)]
     assert "|a|1|4711|93|" in capsys.readouterr().out.replace(" ", "")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import load, table
 from wearwatch.functions.frames import local_frame
-from wearwatch.functions.neighbours import nearest
+from wearwatch.functions.neighbours import close_pairs, nearest
 from wearwatch.models import components, linear, novelty, predictors, tuning, wear_curves
 from wearwatch.models.predictors import Predictor
 from wearwatch.operators import profiling
 from wearwatch.operators.cleaning import valid_readings
+from wearwatch.operators.scale import FleetScale
 from wearwatch.queries import learning, preparation
 from wearwatch.schema import FACT_READINGS, FALLING_SENSORS, INFORMATIVE_SENSORS, SETTINGS
 from wearwatch.sources.inputs import read_table
@@ -54,7 +55,7 @@ def test_clusters_are_those_of_plain_k_means(fleet, folder):
     found = learning.cluster_operating_regimes(*fleet, folder.path).toPandas().set_index("start_regime")
 
     np.testing.assert_allclose(found.sort_index(), expected)
-    assert dict(folder.table("clusters").read().collect()) == dict(zip(points.index, names))
+    assert dict(folder.dataset("clusters").read().collect()) == dict(zip(points.index, names))
 
 
 def test_principal_component_is_the_leading_eigenvector(fleet):
@@ -121,7 +122,7 @@ def test_linear_model_is_the_least_squares_fit_and_scores_from_storage(fleet, fo
     fitted = intercept + readings[SENSORS] @ weights
 
     found = learning.fit_linear_rul_model(*fleet, folder.path).toPandas().set_index("term")
-    prediction = linear.linear_prediction(folder.table("linear_model").read())
+    prediction = linear.linear_prediction(folder.dataset("linear_model").read())
     scored = read_table(*fleet, "fact_readings").select("reading_id", prediction.alias("life")).toPandas()
 
     np.testing.assert_allclose(found.coefficient[["intercept", *SENSORS]], [intercept, *weights], rtol=1e-7)
@@ -191,11 +192,10 @@ def test_wear_curves_recover_exact_flat_and_falling_histories(spark):
     assert curves[curves.engine_id < 5].rmse.max() < 1e-9
 
 
-def assert_near_enough(found, true_distances):
+def assert_nearest(found, true_distances):
     wanted = np.sort(true_distances)[:5]
     assert list(found.match_rank) == list(range(1, len(wanted) + 1))
-    assert found.distance.is_monotonic_increasing
-    assert (found.distance <= 1.2 * wanted + 0.002).all()
+    np.testing.assert_allclose(found.distance, wanted, rtol=1e-12)
 
 
 def test_similar_histories_are_the_nearest_moments_of_failed_engines(fleet):
@@ -218,7 +218,7 @@ def test_similar_histories_are_the_nearest_moments_of_failed_engines(fleet):
         assert len(set(chosen)) == 5
         np.testing.assert_allclose(found.distance, distances[chosen])
         np.testing.assert_array_equal(found.match_rul, fact.rul_capped[chosen])
-        assert_near_enough(found, distances)
+        assert_nearest(found, distances)
 
 
 @pytest.mark.parametrize("size", [0, 3, 3000])
@@ -233,7 +233,24 @@ def test_nearest_copes_with_copies_far_probes_and_few_candidates(spark, size):
     found = nearest(probes, candidates, 5).toPandas().sort_values("match_rank")
 
     for probe, point in enumerate(points):
-        assert_near_enough(found[found.probe == probe], np.linalg.norm(cloud - point, axis=1))
+        assert_nearest(found[found.probe == probe], np.linalg.norm(cloud - point, axis=1))
+
+
+def test_nearest_is_exact_in_a_dense_cloud_with_few_pairs_per_probe(large_spark):
+    chance = np.random.default_rng(2)
+    cloud = np.vstack([0.5 + chance.random((20_000, 3)) / 500, [[-40.0, 0.0, 900.0]]])
+    points = np.vstack([0.5 + chance.random((30, 3)) / 500, chance.random((10, 3))])
+    probes, candidates = (
+        large_spark.createDataFrame(pd.DataFrame(values, columns=list("xyz")).reset_index(names=name))
+        for name, values in (("probe", points), ("id", cloud))
+    )
+
+    pairs = close_pairs(probes, candidates, 5).toPandas()
+
+    assert pairs.groupby("probe").size().max() < 1000
+    for probe, point in enumerate(points):
+        closest = np.sort(np.linalg.norm(cloud - point, axis=1))[:5]
+        np.testing.assert_allclose(pairs.distance[pairs.probe == probe].nsmallest(5), closest, rtol=1e-12)
 
 
 def test_calibration_is_the_isotonic_fit(fleet):
@@ -261,7 +278,7 @@ def test_remaining_life_predictions_beat_the_mean_and_never_look_ahead(fleet, fo
     labels = load(fleet[1], "test_labels").set_index("engine_id").rul.reindex(found.index).clip(upper=125)
     np.testing.assert_array_equal(found.true_rul, labels)
     assert found.predicted_rul.between(0, 125).all()
-    errors = folder.table("errors").read().first()
+    errors = folder.dataset("errors").read().first()
     assert errors.rmse == pytest.approx(((found.predicted_rul - labels) ** 2).mean() ** 0.5)
     assert errors.rmse <= 0.6 * labels.std(ddof=0)
 
@@ -285,10 +302,23 @@ def test_stage_classifier_is_right_in_most_of_every_stage(spark, sample_dir, fol
     truth = preparation.label_test_readings(spark, sample_dir).select("row_id", "health_stage")
     assert dict(zip(found.row_id, found.true_stage)) == dict(truth.collect())
     assert (found.predicted_stage == found.true_stage).groupby(found.true_stage).mean().mean() >= 0.6
-    confusion = {(true, predicted): count for true, predicted, count in folder.table("confusion").read().collect()}
+    confusion = {(true, predicted): count for true, predicted, count in folder.dataset("confusion").read().collect()}
     assert confusion == dict(found.groupby(["true_stage", "predicted_stage"]).size())
 
 
+def test_both_predictors_hold_when_half_the_sensors_wear_the_other_way(spark, sample_dir, tmp_path):
+    for name in ("raw_train", "raw_test", "test_labels"):
+        rows = read_table(spark, sample_dir, name)
+        mirrored = {sensor: -F.col(sensor) for sensor in SENSORS[::2] if sensor in rows.columns}
+        rows.withColumns(mirrored).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    errors = predictors.rul_errors(learning.predict_test_rul(spark, str(tmp_path))).first()
+    stages = learning.classify_health_stage(spark, str(tmp_path)).toPandas()
+
+    assert errors.rmse <= 0.6 * errors.baseline_rmse
+    assert (stages.predicted_stage == stages.true_stage).groupby(stages.true_stage).mean().mean() >= 0.6
+
+
 def test_search_stores_the_best_candidate(spark, sample_dir, folder):
     board = learning.tune_rul_model(spark, sample_dir, folder.path).toPandas().sort_values("model_rank")
 
@@ -297,6 +327,7 @@ def test_search_stores_the_best_candidate(spark, sample_dir, folder):
     best, winner = board.iloc[0], Predictor.load(folder / "model")
     assert best.rmse < 0.5 * best.baseline_rmse
     assert (winner.recipe.family, winner.recipe.span) == (best.model_type, best.rolling_span)
+    assert winner.gauge.scale == FleetScale.fit_as_given(valid_readings(read_table(spark, sample_dir, "raw_train")))
     test, labels = (read_table(spark, sample_dir, name) for name in ("raw_test", "test_labels"))
     unseen = predictors.rul_errors(predictors.predict_last_rul(winner, valid_readings(test), labels)).first()
     assert unseen.rmse < 0.5 * unseen.baseline_rmse
@@ -310,16 +341,28 @@ def test_importance_finds_the_feature_that_carries_the_signal(spark):
     ranking = tuning.feature_importance(local_frame(spark, rows, columns)).toPandas()
 
     assert list(ranking.feature[:3]) == ["sensor_03_roll5_mean", "sensor_04", "sensor_02"]
-    np.testing.assert_allclose(ranking.mse_increase[:3], [2 * 10**2, 2 * 2**2, 0], rtol=0.15, atol=0.01)
+    np.testing.assert_allclose(ranking.importance[:3], [100 / 104, 4 / 104, 0], atol=0.005)
+    assert ranking.model_rmse.max() < 0.5
 
 
 def test_importance_ranks_every_feature(fleet):
     ranking = learning.rank_feature_importance(*fleet).toPandas()
 
-    assert list(ranking.importance_rank) == list(range(1, 99))
-    assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
-    assert ranking.importance[~ranking.in_master].sum() == 0
-    assert not ranking.feature[0].endswith("_std")
+    used, dropped = ranking[~ranking.dropped], ranking[ranking.dropped]
+    assert len(ranking) == 98 and list(used.importance_rank) == list(range(1, len(used) + 1))
+    assert used.importance.is_monotonic_decreasing and used.importance.sum() == pytest.approx(1)
+    screened = preparation.screen_constant_sensors(*fleet).toPandas()
+    assert set(dropped.sensor) == set(screened.sensor[screened.dropped]).intersection(SENSORS)
+    assert dropped[["importance", "importance_rank"]].isna().all(axis=None)
+    assert used.importance[used.feature.str.endswith("_std")].sum() <= 1 / 3
+    lives = preparation.label_remaining_life(*fleet).toPandas().rul_capped
+    assert ranking.model_rmse.max() <= 0.4 * lives.std(ddof=0)
+
+
+def test_importance_lists_every_feature_of_an_empty_fleet(spark, empty_dir):
+    ranking = learning.rank_feature_importance(spark, empty_dir).toPandas()
+
+    assert len(ranking) == 98 and ranking.importance.sum() == 0 and ranking.model_rmse.isna().all()
 
 
 @pytest.mark.parametrize(

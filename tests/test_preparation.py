@@ -17,9 +17,9 @@ from wearwatch.plans.preparation import PreparedFleet
 from wearwatch.queries import preparation
 from wearwatch.schema import FALLING_SENSORS, INFORMATIVE_SENSORS, STAGED_READINGS
 from wearwatch.settings import FeatureSettings
+from wearwatch.sources.dataset import CSV
 from wearwatch.sources.inputs import read_table
 from wearwatch.sources.marts import Marts
-from wearwatch.sources.table import CSV
 
 
 def staged(spark, columns, rows):
@@ -79,7 +79,7 @@ def test_ties_round_to_even_for_features_and_away_from_zero_for_reports(spark):
     rounded = row.select(
         round_half_even(F.lit(1 / 32), 4),
         bands.life_bucket(),
-        *(round_half_away(F.lit(value)) for value in (2.5, -2.5, 0.49999999999999994)),
+        *(F.expr(round_half_away(f"{value}D")) for value in (2.5, -2.5, 0.49999999999999994)),
     )
     assert tuples(rounded) == [(0.0312, 0.15, 3, -3, 0)]
 
@@ -162,7 +162,7 @@ def test_rolling_features_of_stored_readings_skip_nulls(spark, odd_dir):
 def test_screening_writes_the_readings_without_the_dropped_sensors(spark, odd_dir, folder):
     report = preparation.screen_constant_sensors(spark, odd_dir, folder.path)
 
-    written = [name for name in folder.table("screened").read().columns if name.startswith("sensor")]
+    written = [name for name in folder.dataset("screened").read().columns if name.startswith("sensor")]
     assert written == [sensor for (sensor,) in tuples(report.where("NOT dropped"), "sensor")]
 
 

@@ -1,14 +1,20 @@
 """The shapes of plans that decide whether a query scales."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, table
+from wearwatch.functions import series
 from wearwatch.operators.loading import insert_outcomes
+from wearwatch.plans.preparation import PreparedFleet
 from wearwatch.queries import dashboard, fleet, learning, preparation, quality
+from wearwatch.runtime import sizing
+from wearwatch.runtime.scratch import scratch_scope
 from wearwatch.schema import FACT_READINGS
+from wearwatch.sources.inputs import read_table
 
 
 @pytest.mark.parametrize(
@@ -24,7 +30,7 @@ from wearwatch.schema import FACT_READINGS
     ],
 )
 def test_ordered_work_is_partitioned_by_slice_when_a_series_is_hot(large_spark, odd_dir, query):
-    assert re.search(r"Exchange hashpartitioning\([^)]*_slice", plan_of(query(large_spark, odd_dir)))
+    assert re.search(r"Exchange (hash|range)partitioning\([^)]*_slice", plan_of(query(large_spark, odd_dir)))
 
 
 @pytest.mark.parametrize(
@@ -67,6 +73,25 @@ def test_the_readings_are_scanned_once_and_shuffled_no_more_than_needed(large_sp
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    "query", [dashboard.measures_by_regime, dashboard.measures_for_selection, dashboard.engine_detail_cards]
+)
+def test_all_measures_come_from_two_scans_of_the_fact(large_spark, odd_dir, query):
+    with mock.patch.object(sizing, "materialize", wraps=sizing.materialize) as written:
+        result = query(large_spark, odd_dir)
+
+    plans = [plan_of(rows) for rows in (result, *(call.args[0] for call in written.call_args_list))]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*health_index", "".join(plans))) == 2
+
+
+def test_the_rolling_features_of_the_master_reuse_the_shuffle_of_the_filling(spark, odd_dir):
+    with scratch_scope(), mock.patch.object(series, "find_hot_keys", wraps=series.find_hot_keys) as searches:
+        plan = plan_of(PreparedFleet.of(read_table(spark, odd_dir, "raw_train")).master())
+
+    assert "InMemoryTableScan" in plan and "Exchange" not in plan.partition("InMemoryTableScan")[0]
+    assert [call.args[1] for call in searches.call_args_list].count(["engine_id"]) == 1
+
+
 def test_an_engine_filter_and_the_projection_reach_the_scan(spark, odd_dir):
     served = dashboard.engine_health_trend(spark, odd_dir, engine_id=6)
     assert "EqualTo(engine_id,6)" in plan_of(served)

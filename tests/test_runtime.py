@@ -15,7 +15,7 @@ from wearwatch.runtime.scratch import materialize, scratch_scope, shared_folder
 
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         (scoped,) = run_together(spark, [lambda: materialize(lasting)])
         written = Path(urlparse(scoped.inputFiles()[0]).path)
         assert written.exists() and written.is_relative_to(urlparse(shared_folder(spark)).path)

@@ -1,18 +1,25 @@
 """Files in, tables out: round trips, missing input and writes that stop halfway."""
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import table, tuples
+from tests.support import Stop, plan_of, table, tuples
 from wearwatch.operators.parsing import tie_labels_to_engines
 from wearwatch.plans import dashboard, staging
+from wearwatch.runtime import files
 from wearwatch.schema import ENGINE_SUMMARY, FACT_READINGS, RAW_FIELDS, TREND_MART
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.inputs import stream_table
-from wearwatch.sources.marts import Marts, read_typed_csv
+from wearwatch.sources.marts import MART_SCHEMAS, Marts, read_typed_csv
 from wearwatch.sources.raw_files import read_label_files, read_raw_files, read_staged_csv
-from wearwatch.sources.table import MergedTable
+from wearwatch.sources.table import StateTable
+
+TOTALS = StructType().add("key", "long").add("total", "long")
 
 
 def write_files(folder, **texts):
@@ -43,8 +50,8 @@ def test_staging_keeps_exact_text_accounts_for_every_line_and_replaces_earlier_r
 
     expected = [["test", "4", "1"], ["train", "1", "2", "3.5"], ["train", *odd], ["train", "001.0", "3"]]
     assert [list(row) for row in staged.collect()] == [row + [None] * (27 - len(row)) for row in expected]
-    assert tuples(folder.table("overlong_lines").read(), "field_count") == [(27,)]
-    report = sorted(tuples(folder.table("staging_report").read()))
+    assert tuples(folder.dataset("overlong_lines").read(), "field_count") == [(27,)]
+    report = sorted(tuples(folder.dataset("staging_report").read()))
     assert report == [("test", 1, 0, 0, 26, 1), ("train", 3, 1, 2, 26, 1)]
 
 
@@ -55,9 +62,9 @@ def test_staged_csv_is_validated_by_header_and_rejects_are_counted(spark, tmp_pa
     valid = staging.validate_staged(read_staged_csv(spark, str(tmp_path / "staged.csv"), "train"), folder)
 
     assert [row[:7] for row in valid.collect()] == [(1, "train", 7, 3, 100.0, None, float("-inf"))]
-    report = sorted(tuples(folder.table("validation_report").read()))
+    report = sorted(tuples(folder.dataset("validation_report").read()))
     assert report == [("train", "bad_cycle", 2), ("train", "no_engine", 1)]
-    assert ("x", "no_engine") in tuples(folder.table("invalid_rows").read(), "engine_id", "reason")
+    assert ("x", "no_engine") in tuples(folder.dataset("invalid_rows").read(), "engine_id", "reason")
 
 
 def test_missing_input_and_columns_are_errors(spark, tmp_path):
@@ -133,14 +140,87 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_a_repeated_one_is_skipped
         numbers.append(spark.range(1), "../elsewhere")
 
 
-def test_a_merged_table_folds_its_parts_without_losing_or_repeating_a_change(spark, folder):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
 
-    totals = MergedTable(spark, folder.path, StructType.fromDDL("key long, total long"), add_up, fold_every=3)
+def test_a_merged_table_folds_its_parts_without_losing_or_repeating_a_change(spark, folder):
+    totals = StateTable(spark, folder.path, TOTALS, add_up, max_parts=3)
     for batch in [0, 1, 2, 2, 3, 4, 4, 5]:
-        totals.upsert(spark.range(batch % 2 + 1).selectExpr("nullif(id, 0) AS key", "1 AS total"), f"b{batch}")
+        totals.append(spark.range(batch % 2 + 1).selectExpr("nullif(id, 0) AS key", "1 AS total"), f"b{batch}")
         assert totals.parts()[-1].write_id == f"b{batch}"
 
     assert dict(tuples(totals.read())) == {None: 6, 1: 3} and len(totals.parts()) <= 3
     assert tuples(totals.touched_by("b4", ["key"])) == [(None, 6)]
+
+
+def test_a_hundred_small_batches_leave_few_folders_and_do_not_rewrite_the_large_part(spark, folder):
+    totals = StateTable(spark, folder.path, TOTALS, add_up, max_parts=6)
+    totals.replace(spark.range(0, 200_000, numPartitions=1).selectExpr("id AS key", "0 AS total"), "large")
+    for batch in range(100):
+        totals.append(spark.range(0, 1, numPartitions=1).selectExpr(f"{batch % 7} AS key", "1 AS total"))
+        assert len(list(Path(folder.path).iterdir())) <= 2 * totals.max_parts
+
+    assert totals.parts()[0].write_id == "large" and totals.read().agg(F.sum("total")).first()[0] == 100
+    looked_up = totals.matching(spark.range(5, 7).toDF("key"), ["key"])
+    assert sorted(tuples(looked_up)) == [(5, 14), (6, 14)] and "PushedFilters: [In(key, [5,6])" in plan_of(looked_up)
+
+
+def test_parts_of_earlier_runs_are_set_aside_and_never_removed(spark, folder):
+    for run in range(4):
+        folder.table("numbers").replace(spark.range(run + 1))
+
+    kept = Path(folder.path, "numbers")
+    assert len(list(kept.glob("0*"))) == 2 and len(list(kept.glob("_versions/0*/_SUCCESS"))) == 2
+    assert folder.table("numbers").read().count() == 4
+
+
+def test_other_tools_find_only_the_latest_run_at_the_documented_paths(spark, tmp_path, folder):
+    staging.stage_files(write_files(tmp_path, train_x="1 1\n1 2\n", test_x="5 1\n"), folder)
+    Path(folder.path, "train", "_notes.txt").write_text("mine")
+    staging.stage_files(write_files(tmp_path, train_x="2 1\n", test_x="\n"), folder)
+    for engine in (1, 2):
+        fact = table(spark, FACT_READINGS, "engine_id cycle", [(engine, 1)])
+        Marts(folder).write(fact, table(spark, ENGINE_SUMMARY, "engine_id", [(engine,)]))
+
+    for name, expected in {"train": [("2",)], "test": [], **dict.fromkeys(MART_SCHEMAS, [("2",)])}.items():
+        rows = spark.read.csv(f"{folder.path}/{name}", header=True, recursiveFileLookup=True)
+        assert tuples(rows, "engine_id") == expected
+    assert Path(folder.path, "train", "_notes.txt").read_text() == "mine"
+
+
+@pytest.mark.parametrize("finished_moves", [0, 1, 2])
+def test_a_dataset_that_is_stopped_while_it_changes_places_is_completed(spark, folder, finished_moves):
+    numbers, move = folder.dataset("numbers"), files.move
+    numbers.replace(spark.range(2))
+
+    def move_or_stop(*arguments):
+        if moves.call_count > finished_moves:
+            raise Stop
+        move(*arguments)
+
+    with pytest.raises(Stop), mock.patch.object(files, "move", side_effect=move_or_stop) as moves:
+        numbers.replace(spark.range(5), "second")
+    numbers.replace(spark.range(5), "second")
+
+    assert spark.read.parquet(numbers.path).count() == 5
+
+
+def test_a_dataset_does_not_take_over_a_folder_that_it_did_not_write(spark, folder):
+    spark.range(3).write.parquet(f"{folder.path}/theirs")
+
+    with pytest.raises(FileExistsError):
+        folder.publish("theirs", spark.range(1))
+    assert spark.read.parquet(f"{folder.path}/theirs").count() == 3
+
+
+@pytest.mark.parametrize(("stage", "is_split"), [("Early", True), ("two\nlines", False)])
+def test_a_mart_is_split_among_tasks_unless_a_value_holds_a_line_break(large_spark, tmp_path, stage, is_split):
+    large_spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    fact = table(large_spark, FACT_READINGS, "cycle health_stage", [(cycle, stage) for cycle in range(200)])
+    marts = Marts(Folder(large_spark, str(tmp_path)))
+
+    marts.write(fact.coalesce(1), table(large_spark, ENGINE_SUMMARY, "", []))
+
+    assert tuples(marts.read("fact").groupBy("health_stage").count()) == [(stage, 200)]
+    assert (marts.read("fact").rdd.getNumPartitions() > 1) == is_split

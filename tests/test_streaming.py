@@ -14,8 +14,8 @@ from wearwatch.operators.loading import NULL_KEY
 from wearwatch.queries import streams
 from wearwatch.queries.index import cross_check_sql
 from wearwatch.schema import INPUT_TABLES
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.inputs import read_table, stream_table
-from wearwatch.sources.table import Folder
 from wearwatch.streaming import alerts, engines, job
 
 SQL = cross_check_sql()
@@ -49,7 +49,7 @@ class Arrivals:
 
 
 @contextmanager
-def stop_when_done(_spark):
+def stop_when_done():
     """Stands in for the scope around a batch, to stop a stream just before Spark records the batch."""
     yield
     raise Stop

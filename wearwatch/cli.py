@@ -7,17 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators.parsing import tie_labels_to_engines
-from wearwatch.operators.star import StarModel
+from wearwatch.operators.star import Selection, StarModel
 from wearwatch.plans import dashboard, sql_layer, staging, store_updates
 from wearwatch.plans.end_to_end import run_all_stages
 from wearwatch.plans.exploration import explore
 from wearwatch.queries.index import all_queries
 from wearwatch.runtime.files import glob
 from wearwatch.runtime.session import build_session
-from wearwatch.schema import FACT_UPDATES, SPLITS
+from wearwatch.schema import SPLITS
+from wearwatch.settings import DEFAULTS, FeatureSettings
+from wearwatch.sources.dataset import FILE_FORMATS
+from wearwatch.sources.folder import Folder
+from wearwatch.sources.inputs import read_export
 from wearwatch.sources.raw_files import read_label_files, read_raw_files, read_staged_csv
 from wearwatch.sources.store import Store
-from wearwatch.sources.table import Folder
 
 
 def _store(spark: SparkSession, path: str) -> Store:
@@ -27,9 +30,20 @@ def _store(spark: SparkSession, path: str) -> Store:
     return Store(Folder(spark, path))
 
 
+def _settings(given: argparse.Namespace) -> FeatureSettings:
+    return FeatureSettings(fence_factor=given.fence_factor, rul_cap=given.rul_cap)
+
+
+def _selection(given: argparse.Namespace) -> Selection:
+    fact = {"health_stage": given.stages, "op_regime": given.regimes}
+    summary = {"engine_id": given.engines} if given.engines else {}
+    return Selection(summary, {name: values for name, values in fact.items() if values})
+
+
 def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run every stage, from a folder of raw files to the maintenance priorities."""
-    return run_all_stages(given.raw, Folder(spark, given.output), given.run_id)
+    master_format = FILE_FORMATS[given.master_format]
+    return run_all_stages(given.raw, Folder(spark, given.output), given.run_id, _settings(given), master_format)
 
 
 def _stage(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -51,21 +65,29 @@ def _labels(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Merge a Parquet export of new and corrected readings into a store, and refresh their engines."""
-    store, updates = _store(spark, given.store), spark.read.schema(FACT_UPDATES).parquet(given.updates)
+    store, updates = _store(spark, given.store), read_export(spark, given.updates)
     store_updates.merge_updates(store, updates, given.run_id)
     return store_updates.refresh_engines(store, store.fact.read(), updates, given.run_id)
 
 
+def _apply(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Merge an export into a store, refresh its engines, log anomalies, and give the maintenance queue."""
+    store = _store(spark, given.store)
+    sql_layer.publish_views(store)
+    store_updates.apply_export(store, read_export(spark, given.updates), given.run_id)
+    return spark.table(store.qualified("maintenance_queue"))
+
+
 def _audit(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Check a store, log its anomalies and write its reports."""
     return sql_layer.run_sql_layer(_store(spark, given.store), given.run_id)
 
 
 def _dashboard(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Rebuild the dashboard's datasets from a store."""
-    store = _store(spark, given.store)
-    model = StarModel.of(store.fact.read(), store.summary.read())
-    return dashboard.refresh_pages(model, store.log.read(), Folder(spark, given.output), given.run_id)
+    """Rebuild the dashboard's datasets from a store, for the whole fleet or for each manager's scope."""
+    store, output = _store(spark, given.store), Folder(spark, given.output)
+    model, log = StarModel.of(store.fact.read(), store.summary.read()), store.log.read()
+    return dashboard.publish_for_managers(model, log, output, given.scopes, _selection(given), given.run_id)
 
 
 def _explore(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -83,27 +105,42 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run a query, by name, over a data folder."""
     query = all_queries()[given.name]
+    offered = {
+        "output": given.output,
+        "run_id": given.run_id,
+        "settings": _settings(given),
+        "master_format": FILE_FORMATS[given.master_format],
+    }
     accepted = inspect.signature(query).parameters
-    result = query(spark, given.data, **{name: vars(given)[name] for name in ("output", "run_id") if name in accepted})
+    result = query(spark, given.data, **{name: value for name, value in offered.items() if name in accepted})
     return Folder(spark, given.output).publish("result", result, given.run_id) if given.output else result
 
 
+_CLEANING = ("--fence-factor", "--rul-cap", "--master-format")
 _COMMANDS = {
-    "run": (_run, "raw", "output", "--run-id"),
+    "run": (_run, "raw", "output", "--run-id", *_CLEANING),
     "stage": (_stage, "raw", "output", "--run-id"),
     "validate": (_validate, "csv", "split", "output", "--run-id"),
     "labels": (_labels, "raw"),
     "merge": (_merge, "store", "updates", "--run-id"),
+    "apply": (_apply, "store", "updates", "--run-id"),
     "audit": (_audit, "store", "--run-id"),
-    "dashboard": (_dashboard, "store", "output", "--run-id"),
+    "dashboard": (_dashboard, "store", "output", "--run-id", "--scopes", "--stages", "--regimes", "--engines"),
     "explore": (_explore, "store", "output"),
     "sql": (_sql, "store", "statement"),
-    "query": (_query, "name", "data", "--output", "--run-id"),
+    "query": (_query, "name", "data", "--output", "--run-id", *_CLEANING),
 }
 _ARGUMENTS = {
     "split": {"choices": SPLITS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of those that 'list' gives"},
-    "--run-id": {"help": "names the run, so that it can be resumed after a stop"},
+    "--run-id": {"help": "names the run, so that repeating it changes nothing; a stopped run resumes without one"},
+    "--fence-factor": {"type": float, "default": DEFAULTS.fence_factor, "help": "interquartile ranges to clamp at"},
+    "--rul-cap": {"type": int, "default": DEFAULTS.rul_cap, "help": "the most remaining life to label, in cycles"},
+    "--master-format": {"choices": FILE_FORMATS, "default": "parquet"},
+    "--scopes": {"nargs": "+", "default": [], "help": "primary regimes, each of which gets its own pages"},
+    "--stages": {"nargs": "+", "help": "the health stages to select"},
+    "--regimes": {"nargs": "+", "help": "the operating regimes to select"},
+    "--engines": {"nargs": "+", "type": int, "help": "the engines to select"},
     "--output": {"help": "the folder for the result and for the tables that the query writes"},
 }
 
@@ -127,6 +164,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     if given.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
     else:
         given.action(build_session(given.master), given).show(given.show, truncate=False)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.rounding import round_half_away
@@ -37,6 +37,7 @@ ROUTINE_WINDOW = "Scheduled"
 
 # Normalised life is charted in this many steps.
 LIFE_STEPS = 20
+LIFE_BUCKET = f"{round_half_away(f'cycle_pct * {LIFE_STEPS}')} / {LIFE_STEPS}"
 
 
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object) -> Column:
@@ -62,17 +63,30 @@ def stage_name(number: Column) -> Column:
     return F.get(F.lit(list(STAGES)), number)
 
 
-def alert_level(health: Column) -> Column:
-    """Give the alert level of a health index. An unknown one is treated as the worst."""
-    return first_match([(health < limit, level) for level, limit in ALERT_LEVELS.items()], "Critical")
+def alert_level(health: str) -> str:
+    """Give the SQL for the alert level of a health index. An unknown one is treated as the worst."""
+    cases = " ".join(f"WHEN {health} < {limit}D THEN '{level}'" for level, limit in ALERT_LEVELS.items())
+    return f"CASE {cases} ELSE 'Critical' END"
 
 
-def maintenance_priority(health: Column) -> dict[str, Column]:
-    """Give the columns ``priority_rank``, where 1 is the most urgent, and ``maintenance_window``."""
+def maintenance_priority(health: str) -> dict[str, str]:
+    """Give the SQL for ``priority_rank``, where 1 is the most urgent, and for ``maintenance_window``."""
+
+    def banded(*results: str) -> str:
+        urgent = zip(MAINTENANCE_WINDOWS.values(), results[:-1], strict=True)
+        cases = " ".join(f"WHEN {health} > {limit}D THEN {result}" for limit, result in urgent)
+        return f"CASE {cases} ELSE {results[-1]} END"
+
     windows = [*MAINTENANCE_WINDOWS, ROUTINE_WINDOW]
-    cases = [(health > limit, rank) for rank, limit in enumerate(MAINTENANCE_WINDOWS.values(), start=1)]
-    rank = first_match(cases, len(windows))
-    return {"priority_rank": rank.cast("long"), "maintenance_window": F.element_at(F.lit(windows), rank)}
+    return {
+        "priority_rank": banded(*(f"{rank}L" for rank in range(1, len(windows) + 1))),
+        "maintenance_window": banded(*(f"'{window}'" for window in windows)),
+    }
+
+
+def with_priority(rows: DataFrame, health: str) -> DataFrame:
+    """Add the ``maintenance_priority`` that follows from a column of health indices."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in maintenance_priority(health).items()})
 
 
 def stage_color(stage: Column) -> Column:
@@ -82,4 +96,4 @@ def stage_color(stage: Column) -> Column:
 
 def life_bucket() -> Column:
     """Give ``life_pct_bucket``: a reading's ``cycle_pct`` to the nearest step of normalised life."""
-    return (round_half_away(F.col("cycle_pct") * LIFE_STEPS) / LIFE_STEPS).alias("life_pct_bucket")
+    return F.expr(LIFE_BUCKET).alias("life_pct_bucket")

@@ -10,14 +10,16 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wearwatch.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PLACE = "_place"
+
 
 def rolling_names(names: Sequence[str], spans: Sequence[int]) -> list[str]:
     """List the columns that ``add_rolling_statistics`` adds."""
@@ -33,30 +35,24 @@ def add_rolling_statistics(
     the deviation of fewer than two, or of equal ones, is exactly 0.
     """
     added = [StructField(name, DoubleType()) for name in rolling_names(names, spans)]
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(partial(_roll, keys, names, spans), StructType(rows.schema.fields + added))
+    # Unlike an explicit repartition, the window shuffles and sorts only rows that are not yet laid out like this.
+    ordered = rows.withColumn(_PLACE, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ordered.mapInArrow(partial(_roll, names, spans), StructType(rows.schema.fields + added))
 
 
-def _roll(
-    keys: Sequence[str], names: Sequence[str], spans: Sequence[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _roll(names: Sequence[str], spans: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tail = []
     for batch in batches:
         rows = pa.concat_batches([*tail, batch])
         tail, carried = [rows[-max(spans) :]], len(rows) - len(batch)
-        earlier_rows = _earlier_rows_in_group(rows, keys)
+        earlier_rows = rows[_PLACE].to_numpy() - 1
         added = [
             pa.array(statistic[carried:], from_pandas=True)
             for name in names
             for statistic in _statistics(rows[name].to_numpy(zero_copy_only=False), earlier_rows, spans)
         ]
-        yield pa.record_batch(batch.columns + added, batch.schema.names + rolling_names(names, spans))
-
-
-def _earlier_rows_in_group(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    codes = [pc.dictionary_encode(rows[key], null_encoding="encode").indices.to_numpy() for key in keys]
-    starts_group = np.diff(codes, prepend=-1).any(axis=0)
-    return np.arange(len(rows)) - _latest_index(starts_group)
+        given = batch.drop_columns(_PLACE)
+        yield pa.record_batch(given.columns + added, given.schema.names + rolling_names(names, spans))
 
 
 def _latest_index(marks: np.ndarray) -> np.ndarray:

@@ -14,9 +14,8 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
-def round_half_away(value: Column, places: int = 0) -> Column:
-    """Round with ties away from zero: 2.5 is 3. Used for reported figures."""
-    scale = 10.0**places
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    return F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest) / scale
+def round_half_away(value: str, places: int = 0) -> str:
+    """Give the SQL that rounds with ties away from zero: 2.5 is 3. Used for reported figures."""
+    scaled = f"({value}) * {10**places}D"
+    is_tie = f"abs({scaled} - rint({scaled})) = 0.5D"
+    return f"(if({is_tie}, {scaled} + signum({scaled}) / 2, rint({scaled})) / {10**places}D)"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.frames import join_groups
 from wearwatch.functions.rolling import add_rolling_statistics
 from wearwatch.functions.skew import HotKeys, find_hot_keys, top_per_group
+from wearwatch.runtime.scratch import retain
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 16
@@ -30,6 +31,7 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[Column, ...]
     hot: HotKeys
+    is_retained: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Series:
@@ -47,11 +49,25 @@ class Series:
         """Apply a row-by-row step between two ordered ones. It must pass on the columns it does not know."""
         return replace(self, frame=step(self.frame))
 
-    def look_back(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
-        """Add window columns, such as lags or trailing frames, that see at most ``reach`` earlier rows."""
-        return self._with_borrowed(
-            lambda: self._rows_before_slices(reach), lambda rows: rows.withColumns(columns(self._window))
-        )
+    def retained(self) -> Series:
+        """Keep the rows where an ordered step has put them. Later steps then shuffle only the hot series."""
+        return replace(self, frame=retain(self.frame), is_retained=True)
+
+    def look_back(
+        self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]], in_order: bool = False
+    ) -> Series:
+        """Add window columns, such as lags or trailing frames, that see at most ``reach`` earlier rows.
+
+        With ``in_order`` each series comes out in order, from the shuffle and the sort that the window needs anyway.
+        """
+
+        def step(rows: DataFrame) -> DataFrame:
+            if in_order:
+                deal = rows.repartitionByRange if self.hot else rows.repartition
+                rows = deal(*self._slice_keys).sortWithinPartitions(*self._slice_keys, *self.order)
+            return rows.withColumns(columns(self._window))
+
+        return self._with_borrowed(lambda: self._rows_before_slices(reach), step)
 
     def rolling(self, names: Sequence[str], spans: Sequence[int]) -> Series:
         """Add the mean and sample standard deviation of many columns over the last rows of each span."""
@@ -131,8 +147,12 @@ class Series:
         """Run an ordered step with each slice preceded by rows that stand for the slices before it."""
         if not self.hot:
             return self.transform(step)
-        padded = self.frame.unionByName(borrow().withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)
-        return replace(self, frame=step(padded).where("_borrowed IS NULL").drop("_borrowed"))
+        own = self._hot_rows if self.is_retained else self.frame
+        padded = own.unionByName(borrow().withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)
+        stepped = step(padded).where("_borrowed IS NULL").drop("_borrowed")
+        if self.is_retained:
+            stepped = step(self.frame.where(F.isnull(_SLICE))).unionByName(stepped)
+        return replace(self, frame=stepped)
 
     def _rows_before_slices(self, reach: int) -> DataFrame:
         """Copy into each slice the tails of the ``reach`` slices before it, which may be one row long."""

@@ -57,21 +57,34 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, [tuple(key) for *key, count in largest if count > bearable], piece_rows)
 
 
-def join_engines(readings: DataFrame, engines: DataFrame, how: str = "inner") -> DataFrame:
-    """Join readings to a table with one row per ``engine_id``: inner, left, left semi or left anti.
+class EngineLookup:
+    """A table with one row per ``engine_id``, computed and measured once for any number of joins.
 
-    The engines are broadcast if they are few. Otherwise the readings of hot engines are salted
-    over all shuffle partitions, and those engines' rows are repeated to meet them.
+    The engines are broadcast if they are few. Otherwise the rows of hot engines are salted over all shuffle
+    partitions, and those engines' rows are repeated to meet them. The first join decides which engines are hot.
     """
-    engines = materialize_if_large(engines)
-    if fits_broadcast(engines):
-        return readings.join(F.broadcast(engines), "engine_id", how)
-    hot = find_hot_keys(readings, ["engine_id"])
-    salts = F.when(hot.match, shuffle_partitions(readings.sparkSession)).otherwise(1)
-    identity = [name for name in ("cycle", "row_id") if name in readings.columns] or readings.columns
-    salted = readings.withColumn("_salt", F.pmod(F.hash(*identity), salts))
-    repeated = engines.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, ["engine_id", "_salt"], how).drop("_salt")
+
+    def __init__(self, engines: DataFrame):
+        self._engines = materialize_if_large(engines)
+        self._are_few = fits_broadcast(self._engines)
+        self._hot: HotKeys | None = None
+
+    def join(self, readings: DataFrame, how: str = "inner") -> DataFrame:
+        """Join readings to the engines: inner, left, left semi or left anti."""
+        if self._are_few:
+            return readings.join(F.broadcast(self._engines), "engine_id", how)
+        if self._hot is None:
+            self._hot = find_hot_keys(readings, ["engine_id"])
+        salts = F.when(self._hot.match, shuffle_partitions(readings.sparkSession)).otherwise(1)
+        identity = [name for name in ("cycle", "row_id") if name in readings.columns] or readings.columns
+        salted = readings.withColumn("_salt", F.pmod(F.hash(*identity), salts))
+        repeated = self._engines.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, ["engine_id", "_salt"], how).drop("_salt")
+
+
+def join_engines(readings: DataFrame, engines: DataFrame, how: str = "inner") -> DataFrame:
+    """Join readings to a table with one row per ``engine_id``, as ``EngineLookup`` does."""
+    return EngineLookup(engines).join(readings, how)
 
 
 def top_per_group(

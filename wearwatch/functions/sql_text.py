@@ -35,3 +35,13 @@ def clamp(value: str, low: float, high: float) -> str:
 def weighted_sum(terms: Iterable[tuple[str, float]]) -> str:
     """Add up values times their weights."""
     return " + ".join(f"{value} * {double(weight)}" for value, weight in terms)
+
+
+def string(text: str) -> str:
+    """Write a text literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def identifier(name: str) -> str:
+    """Quote a name."""
+    return "`" + name.replace("`", "``") + "`"

@@ -46,7 +46,7 @@ def rapid_rises(rises: DataFrame) -> DataFrame:
 def rapid_degradation_events(fact: DataFrame) -> DataFrame:
     """Give an event for every reading whose health index rose too fast."""
     rises = rapid_rises(add_health_rise(fact.select(*KEYS, "health_index").dropna()))
-    detail = F.format_string(_RISE_DETAIL, round_half_away(F.col("health_rise") * 100, 1))
+    detail = F.format_string(_RISE_DETAIL, F.expr(round_half_away("health_rise * 100", 1)))
     return rises.withColumn("detail", detail).drop("health_rise")
 
 
@@ -129,7 +129,7 @@ def _first_cycle(condition: Column) -> Column:
 
 def alert_episodes(fact: DataFrame) -> DataFrame:
     """Condense each engine's history into numbered runs of neighbouring readings with one alert level."""
-    level = bands.alert_level(F.col("health_index")).alias("alert_level")
+    level = F.expr(bands.alert_level("health_index")).alias("alert_level")
     starts_episode = F.expr("int(alert_level IS DISTINCT FROM previous_level)")
     numbered = (
         engine_series(fact.select(*KEYS, "health_index", level))

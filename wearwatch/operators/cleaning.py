@@ -113,7 +113,7 @@ def profile_columns(
         "extremes": "array(min(value), max(value))",
         "finite_extremes": f"array(min({finite}), max({finite}))",
     }
-    with scratch_scope(readings.sparkSession):
+    with scratch_scope():
         per_column = ranked_values(readings, columns).groupBy("sensor")
         found = per_column.agg(*(F.expr(f"{sql} AS {name}") for name, sql in statistics.items())).collect()
     profiles = {row.sensor: _profile(row) for row in found if row.present}

@@ -10,7 +10,7 @@ from wearwatch.runtime.sizing import materialize_if_large
 
 def urgency(summary: DataFrame) -> DataFrame:
     """Count the engines due in each maintenance window."""
-    due = summary.withColumns(bands.maintenance_priority(F.col("final_health")))
+    due = bands.with_priority(summary, "final_health")
     return due.groupBy("maintenance_window", "priority_rank").agg(F.count("*").alias("engine_count"))
 
 

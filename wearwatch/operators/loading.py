@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.series import Series, number_rows
-from wearwatch.functions.skew import top_per_group
+from wearwatch.functions.skew import join_engines, top_per_group
 from wearwatch.runtime.scratch import materialize
 from wearwatch.runtime.sizing import fits_broadcast, materialize_if_large
 from wearwatch.schema import FACT_READINGS, KEYS
@@ -17,12 +17,15 @@ NULL_KEY = "engine_id IS NULL OR cycle IS NULL"
 _STORED_BLOCK = "cycle DIV 65536"
 
 
-def clustered(readings: DataFrame) -> DataFrame:
+def clustered(readings: DataFrame, files: int | None = None) -> DataFrame:
     """Arrange unique readings for writing: an engine's together and in order, but a very long one's in blocks.
 
-    Later jobs can then skip row groups by engine, and reduce an engine's readings before they shuffle them.
+    Later jobs can then skip row groups by engine, reduce an engine's readings before they shuffle them, and
+    correct an engine by rewriting one file. Without a number of ``files``, Spark chooses it by size.
     """
-    return readings.repartition("engine_id", F.expr(_STORED_BLOCK)).sortWithinPartitions(*KEYS)
+    blocks = [F.col("engine_id"), F.expr(_STORED_BLOCK)]
+    dealt = readings.repartition(files, *blocks) if files else readings.repartition(*blocks)
+    return dealt.sortWithinPartitions(*KEYS)
 
 
 def highest_id(table: DataFrame, column: str) -> int:
@@ -68,13 +71,17 @@ def newest_versions(updates: DataFrame) -> DataFrame:
 def merge_changes(fact: DataFrame, updates: DataFrame) -> DataFrame:
     """Give the fact rows that merging ``updates`` writes, with ``merge_action`` ``updated`` or ``inserted``.
 
-    A stored key keeps its ``reading_id``, and new keys are numbered above the stored ones.
+    A stored key keeps its ``reading_id`` and tells its ``file_name``. New keys are numbered above the stored ones.
+    The readings of engines without an update are dropped as they are scanned.
     """
-    matched = materialize(newest_versions(updates).join(fact.select("reading_id", *KEYS), list(KEYS), "left"))
+    newest = materialize_if_large(newest_versions(updates))
+    engines = newest.select("engine_id").distinct()
+    stored = join_engines(fact.select("reading_id", *KEYS, "file_name"), engines, "left_semi")
+    matched = materialize(newest.join(stored, list(KEYS), "left"))
     updated = matched.where("reading_id IS NOT NULL").withColumn("merge_action", F.lit("updated"))
     new = matched.where("reading_id IS NULL").withColumn("merge_action", F.lit("inserted"))
     inserted = number_rows(new, KEYS, "reading_id", after=highest_id(fact, "reading_id"))
-    return updated.unionByName(inserted).select(*FACT_READINGS.names, "merge_action")
+    return updated.unionByName(inserted).select(*FACT_READINGS.names, "merge_action", "file_name")
 
 
 def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:

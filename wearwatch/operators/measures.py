@@ -16,9 +16,11 @@ from wearwatch.functions.frames import join_groups
 from wearwatch.functions.skew import join_engines
 from wearwatch.operators.star import EVERYTHING, Selection, StarModel
 from wearwatch.operators.views import RATE_SPAN
+from wearwatch.runtime.sizing import fits_broadcast, materialize_if_large
 
 # An engine's recent health is taken over its last cycle and this many before.
 RECENT_CYCLES = 20
+_CYCLE_BLOCK_BITS = 6
 
 IS_CRITICAL = "health_stage = 'Critical'"
 IS_ENDANGERED = "health_stage IN ('Critical', 'Severe')"
@@ -26,75 +28,104 @@ IS_AT_RISK = f"health_index > {bands.AT_RISK_HEALTH}D"
 
 
 class _Groups:
-    """The aggregates that measures are made of. Each has the grouping columns that affect it as its keys."""
+    """The aggregates that measures are made of. Each has the grouping columns that affect it as its keys.
+
+    One scan of the fact reduces it to a row per group, engine and stage, from which all but ``late_health`` follow.
+    That needs each group's last cycle first, and so takes a second scan.
+    """
 
     def __init__(self, model: StarModel, selection: Selection, by: Sequence[str]):
         self.model, self.selection, self.by = model, selection, list(by)
+        self._passes = selection.fact_condition
 
     @cached_property
-    def _chosen(self) -> StarModel:
-        """The chosen engines, whose readings carry the summary columns that are grouped by."""
-        chosen = self.model.sliced(Selection(summary=self.selection.summary))
-        borrowed = [name for name in self.by if name not in chosen.fact.columns]
+    def _readings(self) -> DataFrame:
+        """The chosen engines' readings that some measure can see, with the summary columns that are grouped by."""
+        fact = self.model.fact.where(self._passes("health_stage", "health_index", "cycle"))
+        borrowed = [name for name in self.by if name not in fact.columns]
         if not borrowed:
-            return chosen
-        fact = join_engines(chosen.fact, chosen.summary.select("engine_id", *borrowed), "left")
-        return StarModel(fact, chosen.summary, chosen.trends)
+            return self.model.of_chosen_engines(fact, self.selection)
+        engines = self.model.chosen_engines(self.selection).select("engine_id", *borrowed)
+        return join_engines(fact, engines, "inner" if self.selection.summary else "left")
+
+    @cached_property
+    def _per_engine(self) -> DataFrame:
+        selected = self._passes()
+        rul, health, cycle = (F.when(selected, F.col(name)) for name in ("rul_capped", "health_index", "cycle"))
+        tallies = self._readings.groupBy(*dict.fromkeys([*self.by, "engine_id", "health_stage"])).agg(
+            F.bool_or(selected).alias("_is_selected"),
+            F.bool_or(self._passes("health_stage")).alias("_is_in_stage"),
+            F.bool_or(self._passes("health_index") & F.expr(IS_AT_RISK)).alias("_is_at_risk"),
+            F.sum(rul).alias("_rul_sum"),
+            F.count(rul).alias("_rul_count"),
+            F.sum(health).alias("_health_sum"),
+            F.count(health).alias("_health_count"),
+            F.max(health).alias("_peak_health"),
+            F.max(cycle).alias("_last_cycle"),
+        )
+        return materialize_if_large(tallies)
 
-    def _readings(self, overriding: str = "") -> tuple[DataFrame, list[str]]:
-        readings = self._chosen.sliced(Selection(fact=self.selection.without(overriding).fact)).fact
-        return readings, [name for name in self.by if name != overriding]
+    def _keys(self, overriding: str) -> list[str]:
+        return [name for name in self.by if name != overriding]
 
     def selected(self) -> DataFrame:
         """Aggregate the readings that pass every filter. Its rows are the groups."""
-        readings, keys = self._readings()
-        return readings.groupBy(*keys).agg(
-            F.expr("avg(rul_capped) AS _mean_rul"),
-            F.expr("avg(health_index) AS _mean_health"),
-            F.expr("max(health_index) AS _peak_health"),
+        groups = self._per_engine.where("_is_selected").groupBy(*self.by)
+        return groups.agg(
+            F.expr("try_divide(sum(_rul_sum), sum(_rul_count)) AS _mean_rul"),
+            F.expr("try_divide(sum(_health_sum), sum(_health_count)) AS _mean_health"),
+            F.expr("max(_peak_health) AS _peak_health"),
             F.expr("max(health_stage) AS _greatest_stage"),
             F.expr("max(engine_id) AS _last_engine"),
-            F.expr("max(cycle) AS _last_cycle"),
+            F.expr("max(_last_cycle) AS _last_cycle"),
         )
 
     def in_any_stage(self) -> DataFrame:
         """Count the engines in the worst stages, whichever stages are selected."""
-        readings, keys = self._readings(overriding="health_stage")
-        engines = readings.where(IS_ENDANGERED).groupBy(*dict.fromkeys([*keys, "engine_id"]))
-        engines = engines.agg(F.expr(f"bool_or({IS_CRITICAL}) AS _is_critical"))
-        return engines.groupBy(*keys).agg(
-            F.expr("count_if(_is_critical) AS _critical"), F.expr("count(engine_id) AS _endangered")
+        groups = self._per_engine.where(f"_is_in_stage AND {IS_ENDANGERED}").groupBy(*self._keys("health_stage"))
+        return groups.agg(
+            F.expr(f"count_if({IS_CRITICAL}) AS _critical"), F.expr("count(DISTINCT engine_id) AS _endangered")
         )
 
     def at_any_health(self) -> DataFrame:
         """Count the engines at risk, whichever health is selected."""
-        readings, keys = self._readings(overriding="health_index")
-        return readings.where(IS_AT_RISK).groupBy(*keys).agg(F.expr("count(DISTINCT engine_id) AS _at_risk"))
-
-    def at_last_cycles(self) -> DataFrame:
-        """Give the mean health at the last selected cycle and ten before, selected or not."""
-        readings, keys = self._readings(overriding="cycle")
-        health = readings.groupBy(*keys, F.expr("cycle AS _cycle")).agg(F.expr("avg(health_index) AS _health"))
-        wanted = self.selected().selectExpr(*self.by, "_last_cycle", f"explode(array(0, {RATE_SPAN})) AS _back")
-        found = join_groups(wanted.withColumn("_cycle", F.expr("_last_cycle - _back")), health, [*keys, "_cycle"])
-        return found.groupBy(*self.by).agg(
-            F.expr("max(_health) FILTER (WHERE _back = 0) AS _current_health"),
-            F.expr("max(_health) FILTER (WHERE _back > 0) AS _previous_health"),
+        groups = self._per_engine.where("_is_at_risk").groupBy(*self._keys("health_index"))
+        return groups.agg(F.expr("count(DISTINCT engine_id) AS _at_risk"))
+
+    def late_health(self) -> DataFrame:
+        """Give the mean health at each group's last cycle and ten before, and its last engine's recent mean.
+
+        The first two override a filter on the cycle. Only readings near a last cycle are aggregated.
+        """
+        keys, last_block = self._keys("cycle"), F.shiftright("_last_cycle", _CYCLE_BLOCK_BITS)
+        blocks = F.sequence(F.shiftright(F.col("_last_cycle") - RECENT_CYCLES, _CYCLE_BLOCK_BITS), last_block)
+        wanted = self.selected().select(*keys, "_last_engine", "_last_cycle", F.explode(blocks).alias("_block"))
+        readings = self._readings.where(self._passes("cycle"))
+        if fits_broadcast(wanted):
+            wanted = F.broadcast(wanted)
+        elif keys and "cycle" not in (*self.by, *self.selection.fact):
+            # Spark applies this rank limit before the shuffle, so only each group's last cycles travel.
+            age = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc("cycle")))
+            readings = readings.withColumn("_age", age).where(f"_age <= {RECENT_CYCLES + 1}")
+        placed = readings.withColumn("_block", F.shiftright("cycle", _CYCLE_BLOCK_BITS))
+        late = join_groups(placed, wanted, [*keys, "_block"], "inner")
+        reach = 0 if "cycle" in self.by else RECENT_CYCLES
+        is_recent = self._passes() & F.expr(f"engine_id = _last_engine AND _back <= {reach}")
+        group = [F.col("_last_cycle").alias(name) if name == "cycle" else name for name in self.by]
+        return (
+            late.withColumn("_back", F.expr("_last_cycle - cycle"))
+            .where(f"_back BETWEEN 0 AND {RECENT_CYCLES}")
+            .groupBy(*group)
+            .agg(
+                F.expr("avg(health_index) FILTER (WHERE _back = 0) AS _current_health"),
+                F.expr(f"avg(health_index) FILTER (WHERE _back = {RATE_SPAN}) AS _previous_health"),
+                F.avg(F.when(is_recent, F.col("health_index"))).alias("_recent_health"),
+            )
         )
 
-    def recently(self) -> DataFrame:
-        """Give the mean health of the highest engine id over the group's last cycles."""
-        readings, keys = self._readings()
-        # Spark applies this rank limit before the shuffle, so only each group's last cycles travel.
-        latest_first = Window.partitionBy(*keys).orderBy(F.desc("engine_id"), F.desc("cycle"))
-        ranked = readings.withColumn("_rank", F.dense_rank().over(latest_first))
-        latest = self.attach(ranked.where(f"_rank <= {RECENT_CYCLES + 1}"), self.selected())
-        recent = latest.where(f"engine_id = _last_engine AND cycle >= _last_cycle - {RECENT_CYCLES}")
-        return recent.groupBy(*keys).agg(F.expr("avg(health_index) AS _recent_health"))
-
     def engines(self) -> DataFrame:
         """Aggregate the chosen summary rows, which no filter on the fact reaches."""
-        summary = self._chosen.summary
+        summary = self.model.chosen_engines(self.selection)
         return summary.groupBy(*(name for name in self.by if name in summary.columns)).agg(
             F.expr("count(engine_id) AS _engines"),
             F.expr("max(total_rul) AS _longest_life"),
@@ -143,10 +174,10 @@ MEASURES = {
     "fleet_health_score": _Measure(lambda: F.col("_mean_health")),
     "engines_at_risk": _Measure(lambda: F.expr("coalesce(_at_risk, 0)"), (_Groups.at_any_health,)),
     "fleet_risk_pct": _Measure(lambda: risk_share("_endangered", "_engines"), (_Groups.in_any_stage, _Groups.engines)),
-    "degradation_rate_10cy": _Measure(lambda: F.expr("_current_health - _previous_health"), (_Groups.at_last_cycles,)),
-    "cycles_to_critical": _Measure(_cycles_to_critical, (_Groups.recently,)),
+    "degradation_rate_10cy": _Measure(lambda: F.expr("_current_health - _previous_health"), (_Groups.late_health,)),
+    "cycles_to_critical": _Measure(_cycles_to_critical, (_Groups.late_health,)),
     "cycles_to_critical_text": _Measure(
-        lambda: F.coalesce(_cycles_to_critical().cast("string"), F.lit("N/A")), (_Groups.recently,)
+        lambda: F.coalesce(_cycles_to_critical().cast("string"), F.lit("N/A")), (_Groups.late_health,)
     ),
     "stage_color": _Measure(lambda: bands.stage_color(F.col("_greatest_stage"))),
     "rul_vs_fleet_avg": _Measure(lambda: F.expr("_longest_life - _fleet_life"), (_Groups.engines, _Groups.whole_fleet)),

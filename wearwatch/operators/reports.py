@@ -15,10 +15,10 @@ KEY_SENSORS = ("sensor_02", "sensor_04", "sensor_07", "sensor_11", "sensor_15")
 def stage_distribution(fact: DataFrame) -> DataFrame:
     """Give each stage's readings, their percentage of all, and their mean remaining life, least first."""
     stages = fact.groupBy("health_stage").agg(
-        F.count("*").alias("row_count"), round_half_away(F.avg("rul_capped"), 1).alias("avg_rul")
+        F.count("*").alias("row_count"), F.expr(round_half_away("avg(rul_capped)", 1)).alias("avg_rul")
     )
     total = fact.agg(F.count("*")).scalar()
-    share = round_half_away(100.0 * F.col("row_count") / F.col("total"), 1).alias("pct_of_total")
+    share = F.expr(round_half_away("100D * row_count / total", 1)).alias("pct_of_total")
     shares = stages.withColumn("total", total).select("health_stage", "row_count", share, "avg_rul")
     return shares.orderBy("avg_rul", "health_stage")
 
@@ -48,5 +48,5 @@ def sensor_stats(fact: DataFrame, sensors: Sequence[str] = KEY_SENSORS) -> DataF
     """Give each sensor's range, mean and sample standard deviation, from one scan."""
     statistics = {"min_val": "min({0})", "max_val": "max({0})", "avg_val": "avg({0})", "std_val": "std({0})"}
     return per_column(fact, sensors, "sensor", statistics).withColumns(
-        {"avg_val": round_half_away(F.col("avg_val"), 2), "std_val": round_half_away(F.col("std_val"), 3)}
+        {"avg_val": F.expr(round_half_away("avg_val", 2)), "std_val": F.expr(round_half_away("std_val", 3))}
     )

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.frames import local_frame
-from wearwatch.functions.skew import join_engines
+from wearwatch.functions.skew import EngineLookup, join_engines
 from wearwatch.schema import ENGINE_SUMMARY, TREND_MART
 
 Filters = Mapping[str, Column | Collection]
@@ -25,9 +25,9 @@ class Selection:
     summary: Filters = field(default_factory=dict)
     fact: Filters = field(default_factory=dict)
 
-    def without(self, fact_column: str) -> Selection:
-        """Lift the filter on one column of the fact."""
-        return replace(self, fact={name: rule for name, rule in self.fact.items() if name != fact_column})
+    def fact_condition(self, *lifted: str) -> Column:
+        """Tell whether a reading passes the filters on the fact, but for those on the ``lifted`` columns."""
+        return _condition({name: rule for name, rule in self.fact.items() if name not in lifted})
 
 
 EVERYTHING = Selection()
@@ -48,15 +48,22 @@ class StarModel:
             summary = local_frame(fact.sparkSession, [], ENGINE_SUMMARY)
         return cls(fact, summary, fact.select(*(name for name in TREND_MART.names if name in fact.columns)))
 
+    def chosen_engines(self, selection: Selection) -> DataFrame:
+        """Give the summary rows that pass a selection."""
+        return self.summary.where(_condition(selection.summary))
+
+    def of_chosen_engines(self, rows: DataFrame, selection: Selection) -> DataFrame:
+        """Limit any table with an ``engine_id``, such as the anomaly log, to the engines that a selection chooses."""
+        if not selection.summary:
+            return rows
+        return join_engines(rows, self.chosen_engines(selection).select("engine_id"), "left_semi").select(*rows.columns)
+
     def sliced(self, selection: Selection) -> StarModel:
         """Apply a selection. Once engines are chosen, readings without a summary row are out."""
-        summary, fact, trends = _filtered(self.summary, selection.summary), self.fact, self.trends
-        fact = _filtered(fact, selection.fact)
+        summary, fact, trends = self.chosen_engines(selection), self.fact.where(selection.fact_condition()), self.trends
         if selection.summary:
-            fact, trends = (
-                join_engines(readings, summary.select("engine_id"), "left_semi").select(*readings.columns)
-                for readings in (fact, trends)
-            )
+            engines = EngineLookup(summary.select("engine_id"))
+            fact, trends = (engines.join(rows, "left_semi").select(*rows.columns) for rows in (fact, trends))
         return StarModel(fact, summary, trends)
 
     def scoped_to(self, primary_regime: str) -> StarModel:
@@ -78,9 +85,10 @@ class StarModel:
         )
 
 
-def _filtered(rows: DataFrame, filters: Filters) -> DataFrame:
+def _condition(filters: Filters) -> Column:
+    passes = F.lit(True)
     for name, rule in filters.items():
         if isinstance(rule, str):
             raise TypeError(f"The filter on {name} must be a collection of values or a condition, not text")
-        rows = rows.where(rule if isinstance(rule, Column) else F.col(name).isin(list(rule)))
-    return rows
+        passes &= rule if isinstance(rule, Column) else F.col(name).isin(list(rule))
+    return passes

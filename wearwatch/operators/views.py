@@ -1,4 +1,9 @@
-"""The six analytical views of the store."""
+"""The six analytical views of the store: as functions of DataFrames, and as SQL for the catalog.
+
+A view in the catalog outlives the data that it was published on, so its SQL must not rest on any measurement. The
+two views with ordered work therefore cut it into blocks of fixed size, where their functions first look for hot
+keys and can take a plainer plan.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +13,6 @@ from pyspark.sql import functions as F
 from wearwatch.functions import bands
 from wearwatch.functions.rounding import round_half_away
 from wearwatch.functions.series import nulls_last, number_rows
-from wearwatch.operators.anomalies import anomaly_counts
 from wearwatch.operators.cleaning import engine_series
 from wearwatch.schema import KEYS
 
@@ -18,59 +22,146 @@ PROFILED_SENSORS = ("sensor_02", "sensor_03", "sensor_04", "sensor_07", "sensor_
 # How far back the degradation rate looks.
 RATE_SPAN = 10
 
+_BLOCK_CYCLES, _BLOCK_ENGINES, _HEALTH_CELLS = 1 << 14, 1 << 16, 1 << 12
+
+_FLEET_KPIS = f"""
+    SELECT count(engine_id) AS total_engines,
+           {round_half_away("avg(total_rul)", 1)} AS avg_engine_life_cycles,
+           {round_half_away("min(total_rul)", 1)} AS shortest_life,
+           {round_half_away("max(total_rul)", 1)} AS longest_life,
+           sum(int(failure_stage <=> 'Critical')) AS engines_critical,
+           sum(int(failure_stage <=> 'Severe')) AS engines_severe,
+           {round_half_away("avg(mean_health)", 3)} AS avg_fleet_health,
+           {round_half_away("avg(final_health)", 3)} AS avg_health_at_failure
+    FROM {{summary}}
+"""
+
+_HEALTH_TRAJECTORY = f"""
+    SELECT engine_id, cycle, cycle_pct, rul_capped, health_index, health_stage, op_regime,
+           {bands.alert_level("health_index")} AS alert_level
+    FROM {{fact}} ORDER BY engine_id, cycle
+"""
+
+_REGIME_ANALYSIS = f"""
+    SELECT op_regime,
+           count(DISTINCT engine_id) AS engine_count,
+           {round_half_away("avg(rul_capped)", 1)} AS avg_rul,
+           {round_half_away("avg(health_index)", 3)} AS avg_health,
+           {round_half_away("min(rul_capped)", 1)} AS min_rul,
+           {round_half_away("max(rul_capped)", 1)} AS max_rul,
+           count(*) AS total_readings,
+           count_if(health_stage = 'Critical') AS critical_readings
+    FROM {{fact}} GROUP BY op_regime ORDER BY avg_rul, op_regime
+"""
+
+_PRIORITY = bands.maintenance_priority("final_health")
+_PRIORITIES = f"""
+    SELECT engine_id, total_rul AS life_cycles, final_health, failure_stage, primary_regime,
+           coalesce(events, 0) AS anomaly_count, {_PRIORITY["priority_rank"]} AS priority_rank,
+           {_PRIORITY["maintenance_window"]} AS maintenance_window
+    FROM {{summary}} LEFT JOIN (SELECT engine_id, count(*) AS events FROM {{log}} GROUP BY engine_id) USING (engine_id)
+"""
+
+# An engine's position adds up the engines in earlier cells of health, of which there are a fixed number, those in
+# earlier pieces of its cell, and those before it in its piece: a block of ids with one value of health.
+_MAINTENANCE_QUEUE = f"""
+    WITH pieces AS (
+        SELECT final_health AS health, engine_id DIV {_BLOCK_ENGINES} AS block, count(*) AS engines,
+               named_struct(
+                   'rank', -{_PRIORITY["priority_rank"]},
+                   'unknown', final_health IS NULL,
+                   'step', floor(-least(greatest(final_health, -1), 2) * {_HEALTH_CELLS})
+               ) AS cell
+        FROM {{summary}} GROUP BY final_health, block
+    ),
+    cells AS (
+        SELECT cell, sum(sum(engines)) OVER (ORDER BY cell) - sum(engines) AS ahead FROM pieces GROUP BY cell
+    ),
+    starts AS (
+        SELECT health, block,
+               ahead + sum(engines) OVER (PARTITION BY cell ORDER BY health DESC, block) - engines AS ahead
+        FROM pieces JOIN cells USING (cell)
+    )
+    SELECT listed.*, ahead + row_number() OVER (PARTITION BY ahead ORDER BY engine_id) AS list_position
+    FROM ({_PRIORITIES}) AS listed
+    JOIN starts ON final_health <=> health AND engine_id DIV {_BLOCK_ENGINES} = block
+    ORDER BY list_position
+"""
+
+_RATE = f"{round_half_away('health_index - health_10_cycles_ago', 4)} AS degradation_rate_10cy"
+
+# Each block of cycles borrows the last readings of as many blocks before it, since a block may hold just one.
+_DEGRADATION_RATE = f"""
+    WITH kept AS (
+        SELECT engine_id, cycle DIV {_BLOCK_CYCLES} AS block, cycle, health_index, rul_capped
+        FROM {{fact}} WHERE cycle > {RATE_SPAN}
+    ),
+    tails AS (
+        SELECT engine_id, block, collect_list(struct(cycle, health_index)) AS tail
+        FROM (SELECT *, row_number() OVER (PARTITION BY engine_id, block ORDER BY cycle DESC) AS age FROM kept)
+        WHERE age <= {RATE_SPAN} GROUP BY engine_id, block
+    ),
+    lent AS (
+        SELECT engine_id, block, flatten(collect_list(tail) OVER earlier) AS readings FROM tails
+        WINDOW earlier AS (PARTITION BY engine_id ORDER BY block ROWS BETWEEN {RATE_SPAN} PRECEDING AND 1 PRECEDING)
+    ),
+    compared AS (
+        SELECT *, lag(health_index, {RATE_SPAN}) OVER in_block AS health_10_cycles_ago
+        FROM (
+            SELECT *, true AS own FROM kept
+            UNION ALL SELECT engine_id, block, inline(readings), NULL, false FROM lent
+        )
+        WINDOW in_block AS (PARTITION BY engine_id, block ORDER BY cycle)
+    )
+    SELECT engine_id, cycle, health_index, health_10_cycles_ago, {_RATE}, rul_capped
+    FROM compared WHERE own ORDER BY engine_id, cycle
+"""
+
+
+def view_queries(fact: str, summary: str, log: str) -> dict[str, str]:
+    """Give the SQL of each view over the tables with these names."""
+    templates = {
+        "fleet_kpis": _FLEET_KPIS,
+        "health_trajectory": _HEALTH_TRAJECTORY,
+        "sensor_degradation": _sensor_degradation(PROFILED_SENSORS),
+        "regime_analysis": _REGIME_ANALYSIS,
+        "maintenance_queue": _MAINTENANCE_QUEUE,
+        "degradation_rate": _DEGRADATION_RATE,
+    }
+    return {name: template.format(fact=fact, summary=summary, log=log) for name, template in templates.items()}
+
 
 def fleet_kpis(summary: DataFrame) -> DataFrame:
     """Give the fleet's headline figures in one row. Every engine weighs the same, however long it lived."""
-    return summary.agg(
-        F.count("engine_id").alias("total_engines"),
-        round_half_away(F.avg("total_rul"), 1).alias("avg_engine_life_cycles"),
-        round_half_away(F.min("total_rul"), 1).alias("shortest_life"),
-        round_half_away(F.max("total_rul"), 1).alias("longest_life"),
-        F.expr("sum(int(failure_stage <=> 'Critical')) AS engines_critical"),
-        F.expr("sum(int(failure_stage <=> 'Severe')) AS engines_severe"),
-        round_half_away(F.avg("mean_health"), 3).alias("avg_fleet_health"),
-        round_half_away(F.avg("final_health"), 3).alias("avg_health_at_failure"),
-    )
+    return summary.sparkSession.sql(_FLEET_KPIS, summary=summary)
 
 
 def health_trajectory(fact: DataFrame) -> DataFrame:
     """Give every engine's health in cycle order, with an alert level per reading."""
-    readings = fact.select(*KEYS, "cycle_pct", "rul_capped", "health_index", "health_stage", "op_regime")
-    return readings.orderBy(*KEYS).withColumn("alert_level", bands.alert_level(F.col("health_index")))
+    return fact.sparkSession.sql(_HEALTH_TRAJECTORY, fact=fact)
 
 
 def sensor_degradation(fact: DataFrame, sensors: Sequence[str] = PROFILED_SENSORS) -> DataFrame:
     """Give the mean of some sensors and of the health index at each step of normalised life."""
-    means = [round_half_away(F.avg(name), 3).alias(f"avg_{name}") for name in (*sensors, "health_index")]
-    profile = fact.groupBy(bands.life_bucket()).agg(*means, F.count_distinct("engine_id").alias("engine_count"))
-    return profile.orderBy("life_pct_bucket")
+    return fact.sparkSession.sql(_sensor_degradation(sensors), fact=fact)
+
+
+def _sensor_degradation(sensors: Sequence[str]) -> str:
+    means = ", ".join(f"{round_half_away(f'avg({name})', 3)} AS avg_{name}" for name in (*sensors, "health_index"))
+    return f"""
+        SELECT {bands.LIFE_BUCKET} AS life_pct_bucket, {means}, count(DISTINCT engine_id) AS engine_count
+        FROM {{fact}} GROUP BY life_pct_bucket ORDER BY life_pct_bucket
+    """
 
 
 def regime_analysis(fact: DataFrame) -> DataFrame:
     """Compare the operating regimes, least mean remaining life first. An engine counts in each it flew in."""
-    regimes = fact.groupBy("op_regime").agg(
-        F.count_distinct("engine_id").alias("engine_count"),
-        round_half_away(F.avg("rul_capped"), 1).alias("avg_rul"),
-        round_half_away(F.avg("health_index"), 3).alias("avg_health"),
-        round_half_away(F.min("rul_capped"), 1).alias("min_rul"),
-        round_half_away(F.max("rul_capped"), 1).alias("max_rul"),
-        F.count("*").alias("total_readings"),
-        F.expr("count_if(health_stage = 'Critical') AS critical_readings"),
-    )
-    return regimes.orderBy("avg_rul", "op_regime")
+    return fact.sparkSession.sql(_REGIME_ANALYSIS, fact=fact)
 
 
 def maintenance_priorities(summary: DataFrame, log: DataFrame) -> DataFrame:
     """Give every engine a priority and a maintenance window by its final health, beside its anomaly count."""
-    counted = summary.join(anomaly_counts(log), "engine_id", "left").selectExpr(
-        "engine_id",
-        "total_rul AS life_cycles",
-        "final_health",
-        "failure_stage",
-        "primary_regime",
-        "coalesce(anomaly_count, 0) AS anomaly_count",
-    )
-    return counted.withColumns(bands.maintenance_priority(F.col("final_health")))
+    return summary.sparkSession.sql(_PRIORITIES, summary=summary, log=log)
 
 
 def maintenance_queue(summary: DataFrame, log: DataFrame, urgent_first: bool = False) -> DataFrame:
@@ -87,13 +178,13 @@ def maintenance_queue(summary: DataFrame, log: DataFrame, urgent_first: bool = F
 def degradation_rate(fact: DataFrame, look_into_run_in: bool = False) -> DataFrame:
     """Give each reading after the first ten cycles its change in health over the ten readings before it.
 
-    The readings of those first cycles are not looked back on either, unless ``look_into_run_in``.
+    The readings of those first cycles are not looked back on either, unless ``look_into_run_in``. Each engine's
+    rows come in cycle order.
     """
     after_run_in = F.col("cycle") > RATE_SPAN
     readings = fact.select(*KEYS, "health_index", "rul_capped")
     compared = engine_series(readings if look_into_run_in else readings.where(after_run_in)).look_back(
-        RATE_SPAN, lambda w: {"health_10_cycles_ago": F.lag("health_index", RATE_SPAN).over(w)}
+        RATE_SPAN, lambda w: {"health_10_cycles_ago": F.lag("health_index", RATE_SPAN).over(w)}, in_order=True
     )
-    rate = round_half_away(F.expr("health_index - health_10_cycles_ago"), 4).alias("degradation_rate_10cy")
     rates = compared.rows.where(after_run_in)
-    return rates.select(*KEYS, "health_index", "health_10_cycles_ago", rate, "rul_capped").orderBy(*KEYS)
+    return rates.selectExpr(*KEYS, "health_index", "health_10_cycles_ago", _RATE, "rul_capped")

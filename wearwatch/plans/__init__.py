@@ -1,5 +1,6 @@
 """Whole jobs: operators wired to the tables that they write.
 
-A job that takes a ``run_id`` can be started again under the same id after a stop. It then skips the writes
-that had finished and makes each of the others once. Without an id every call is a new run.
+A job that has stopped is resumed by the same call: it finds its open run on record in its folder, skips the writes
+that had finished and makes each of the others once. A ``run_id`` names a run explicitly, so that even a call which
+repeats a finished run changes nothing.
 """

@@ -1,17 +1,24 @@
 """The dashboard's jobs: import its model from the marts, and rebuild the datasets behind its pages."""
 
+from collections.abc import Callable, Iterable
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwatch.functions.frames import local_frame
+from wearwatch.functions.skew import EngineLookup
 from wearwatch.operators import profiling, views
 from wearwatch.operators.checks import require_unique_keys
 from wearwatch.operators.dashboard import deep_dive, maintenance, overview, sensors
-from wearwatch.operators.star import StarModel
+from wearwatch.operators.star import EVERYTHING, Selection, StarModel
 from wearwatch.runtime.concurrency import run_together
+from wearwatch.runtime.scratch import materialize, scratch_scope
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.marts import MART_SCHEMAS, Marts
-from wearwatch.sources.table import Folder
+
+_MANAGER_REPORT = "scope string, page string, dataset string, row_count long, engine_count long, value_sum double"
 
 
 def import_model(marts: Marts) -> StarModel:
@@ -29,16 +36,94 @@ def publish_relations(model: StarModel) -> DataFrame:
     return related_fact
 
 
-def refresh_pages(model: StarModel, log: DataFrame, output: Folder, run_id: str | None = None) -> DataFrame:
+def refresh_pages(
+    model: StarModel, log: DataFrame, output: Folder, run_id: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Replace every dataset at ``<page>/<dataset>``, and give the number of rows read back from each.
 
     A dataset is replaced whole or not at all, so a stop leaves each of them complete.
     """
-    fact, summary, trends = model.fact, model.summary, model.trends
+    with output.run_of("refresh", run_id, model.fact, model.summary, log, selection) as run, scratch_scope():
+        if selection.summary:
+            model, log = model.sliced(Selection(summary=selection.summary)), model.of_chosen_engines(log, selection)
+        published = output.publish_all(_datasets(model, log, selection), run)
+    counts = run_together(output.spark, [rows.count for rows in published.values()])
+    rows = [(*path.split("/"), count) for path, count in zip(published, counts, strict=True)]
+    return local_frame(output.spark, rows, "page string, dataset string, row_count long")
+
+
+def publish_for_managers(
+    model: StarModel,
+    log: DataFrame,
+    output: Folder,
+    scopes: Iterable[str] = (),
+    selection: Selection = EVERYTHING,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Replace every dataset at ``<scope>/<page>/<dataset>``. A scope is the engines with one primary regime.
+
+    Gives each dataset's rows, distinct engines and sum of absolute doubles, as read back. Without scopes the
+    whole fleet's datasets go to ``<page>/<dataset>``, and their scope is null.
+    """
+    scopes = list(dict.fromkeys(scopes))
+    if scopes:
+        places = _publish_scopes(model, log, output, scopes, selection, run_id)
+    else:
+        listed = refresh_pages(model, log, output, run_id, selection).collect()
+        places = {f"{row.page}/{row.dataset}": None for row in listed}
+
+    def describe(path: str) -> tuple:
+        rows = output.dataset(path).read()
+        engines = "count(DISTINCT engine_id)" if "engine_id" in rows.columns else "NULL"
+        sums = [f"coalesce(sum(abs({name})), 0)" for name, kind in rows.dtypes if kind == "double"]
+        figures = rows.selectExpr("count(*)", engines, " + ".join(["0D", *sums])).first()
+        return places[path], *path.split("/")[-2:], *figures
+
+    described = run_together(output.spark, [partial(describe, path) for path in places])
+    return local_frame(output.spark, described, _MANAGER_REPORT)
+
+
+def _publish_scopes(
+    model: StarModel, log: DataFrame, output: Folder, scopes: list[str], selection: Selection, run_id: str | None
+) -> dict[str, str]:
+    """Deal the tables out by scope in one pass, so that each scope reads only its share. Give each path's scope."""
+    if not all(scopes):
+        raise ValueError("A scope must name a primary regime")
+    with output.run_of("publish", run_id, model.fact, model.summary, log, scopes, selection) as run, scratch_scope():
+        summary = model.chosen_engines(selection).where(F.col("primary_regime").isin(scopes))
+        engines = summary.select("engine_id", F.array_position(F.lit(scopes), F.col("primary_regime")).alias("scope"))
+        lookup = EngineLookup(engines)
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return materialize(lookup.join(rows), partition_by="scope")
+
+        fact, log = run_together(output.spark, [partial(dealt, model.fact), partial(dealt, log)])
+        definitions, places = {}, {}
+        for number, scope in enumerate(scopes, 1):
+            own_fact, own_log = (rows.where(F.col("scope") == number).drop("scope") for rows in (fact, log))
+            own = StarModel.of(own_fact, summary.where(F.col("primary_regime") == scope))
+            for name, build in _datasets(own, own_log, selection).items():
+                path = f"{quote(scope, safe='').replace('.', '%2E')}/{name}"
+                definitions[path], places[path] = build, scope
+        output.publish_all(definitions, run)
+    return places
+
+
+def _datasets(model: StarModel, log: DataFrame, selection: Selection) -> dict[str, Callable[[], DataFrame]]:
+    """Define each ``<page>/<dataset>`` of the chosen engines under the selection's filters on the fact.
+
+    Those never reach the trends. A dataset that lists every state of a slicer is not filtered by that slicer.
+    """
+
+    def readings(*lifted: str) -> DataFrame:
+        return model.fact.where(selection.fact_condition(*lifted))
+
+    fact, summary, trends = readings(), model.summary, model.trends
+    unsliced = readings("health_stage", "op_regime")
     pages = {
         "fleet_overview": {
-            "fleet_overview_cards": partial(overview.cards, fact, summary),
-            "fleet_risk_measures": partial(overview.risk_measures, fact, summary),
+            "fleet_overview_cards": partial(overview.cards, unsliced, summary),
+            "fleet_risk_measures": partial(overview.risk_measures, unsliced, summary),
             "stage_and_regime_counts": partial(profiling.stage_and_regime_counts, fact),
             "fleet_health_over_life": partial(overview.health_over_life, fact),
             "engine_vs_fleet": partial(overview.engines_against_fleet, summary, fact),
@@ -47,7 +132,7 @@ def refresh_pages(model: StarModel, log: DataFrame, output: Folder, run_id: str
             "engine_health_trend": partial(deep_dive.health_trend, fact),
             "engine_sensor_panel": partial(deep_dive.sensor_panel, trends),
             "engine_detail_cards": partial(deep_dive.detail_cards, fact),
-            "degradation_rate_10cy": partial(deep_dive.degradation_by_stage_filter, fact),
+            "degradation_rate_10cy": partial(deep_dive.degradation_by_stage_filter, readings("health_stage")),
             "anomaly_timeline": partial(deep_dive.anomaly_timeline, log),
             "sensor_rul_correlation": partial(profiling.sensor_rul_correlation, fact),
         },
@@ -64,8 +149,4 @@ def refresh_pages(model: StarModel, log: DataFrame, output: Folder, run_id: str
             "engines_nearing_failure": partial(maintenance.engines_nearing_failure, fact, summary),
         },
     }
-    definitions = {f"{page}/{name}": build for page in pages for name, build in pages[page].items()}
-    published = output.publish_all(definitions, run_id)
-    counts = run_together(output.spark, [rows.count for rows in published.values()])
-    rows = [(*path.split("/"), count) for path, count in zip(published, counts, strict=True)]
-    return local_frame(output.spark, rows, "page string, dataset string, row_count long")
+    return {f"{page}/{name}": build for page in pages for name, build in pages[page].items()}

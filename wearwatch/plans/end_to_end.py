@@ -13,59 +13,59 @@ from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.scratch import scratch_scope
 from wearwatch.schema import FACT_UPDATES, STAGED_READINGS
 from wearwatch.settings import DEFAULTS, FeatureSettings
+from wearwatch.sources.dataset import PARQUET, FileFormat
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.marts import Marts
 from wearwatch.sources.raw_files import read_raw_files
 from wearwatch.sources.store import Store
-from wearwatch.sources.table import Folder, new_write_id
 
 
 def run_all_stages(
-    raw: str | DataFrame, output: Folder, run_id: str | None = None, settings: FeatureSettings = DEFAULTS
+    raw: str | DataFrame,
+    output: Folder,
+    run_id: str | None = None,
+    settings: FeatureSettings = DEFAULTS,
+    master_format: FileFormat = PARQUET,
 ) -> DataFrame:
     """Stage, clean, load and audit the training engines, log their anomalies and give their priorities.
 
-    ``raw`` is a folder of raw files, or their lines. Stages hand over through written tables below
-    ``output``, so a run that is started again under its ``run_id`` goes on after the last finished one.
+    ``raw`` is a folder of raw files, or their lines. Stages hand over through what they write below ``output``,
+    so a stopped run that is started again goes on after the last finished one.
     """
-    run_id = run_id or new_write_id()
     marts, store = Marts(output / "marts"), Store(output / "store")
-    readings = _stage(raw, output / "staging", run_id)
-    master = _prepare(readings, output, marts, run_id, settings)
-    _load(store, master, marts, run_id)
-    serving = [
-        partial(sql_layer.audit, store, run_id),
-        partial(store_updates.log_anomalies, store, store.fact.read(), run_id),
-        partial(sql_layer.publish_views, store),
-    ]
-    run_together(output.spark, serving)
+    with output.run_of("all_stages", run_id, raw, settings, master_format) as run:
+        readings = _stage(raw, output / "staging", run)
+        master = output.dataset(MASTER_TABLE)
+        if not (master.holds(run) and marts.hold(run)):
+            with scratch_scope():
+                fleet = PreparedFleet.of(readings, settings)
+                export_master = partial(fleet.export_master, output, run, master_format)
+                run_together(output.spark, [export_master, partial(fleet.export_marts, marts, run)])
+        _load(store, master.read(), marts, run)
+        serving = [
+            partial(sql_layer.audit, store, run),
+            partial(store_updates.log_anomalies, store, store.fact.read(), run),
+            partial(sql_layer.publish_views, store),
+        ]
+        run_together(output.spark, serving)
     return maintenance_priorities(store.summary.read(), store.log.read())
 
 
 def _stage(raw: str | DataFrame, staging: Folder, run_id: str) -> DataFrame:
-    readings = staging.table("train_readings", STAGED_READINGS)
+    readings = staging.dataset("train_readings", STAGED_READINGS)
     if not readings.holds(run_id):
-        with scratch_scope(staging.spark):
+        with scratch_scope():
             lines = read_raw_files(staging.spark, raw) if isinstance(raw, str) else raw
             valid = validate_staged(stage_lines(lines, staging, run_id), staging, run_id)
             readings.replace(valid.where("split = 'train'").withColumnRenamed("line_id", "row_id"), run_id)
     return readings.read()
 
 
-def _prepare(readings: DataFrame, output: Folder, marts: Marts, run_id: str, settings: FeatureSettings) -> DataFrame:
-    master = output.table(MASTER_TABLE)
-    if not (master.holds(run_id) and marts.hold(run_id)):
-        with scratch_scope(output.spark):
-            fleet = PreparedFleet.of(readings, settings)
-            exports = [partial(fleet.export_master, output, run_id), partial(fleet.export_marts, marts, run_id)]
-            run_together(output.spark, exports)
-    return master.read()
-
-
 def _load(store: Store, master: DataFrame, marts: Marts, run_id: str) -> None:
     if not store.fact.holds(run_id):
         # The master knows the order of the lines, which decides among repeats of an engine and cycle.
         export = conform(master.withColumnRenamed("row_id", "update_id"), FACT_UPDATES)
-        with scratch_scope(store.spark):
+        with scratch_scope():
             store_updates.load_export(store, export, run_id)
     if not store.summary.holds(run_id):
         store_updates.load_summary(store, marts.read("engine_summary"), run_id)

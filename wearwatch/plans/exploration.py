@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wearwatch.operators import profiling
-from wearwatch.sources.table import Folder
+from wearwatch.sources.folder import Folder
 
 
 def explore(fact: DataFrame, summary: DataFrame, output: Folder, run_id: str | None = None) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from wearwatch.functions.frames import local_frame
 from wearwatch.operators import checks, reports, views
 from wearwatch.plans.store_updates import log_anomalies
 from wearwatch.runtime.concurrency import run_together
-from wearwatch.sources.store import Store
+from wearwatch.sources.store import Store, define_view
 
 CHECKS = {
     "check_duplicates": checks.key_violations,
@@ -34,20 +34,18 @@ def run_sql_layer(store: Store, run_id: str | None = None) -> DataFrame:
 
     The views and reports see the grown log. Findings neither stop the run nor change a table.
     """
-    findings, _ = run_together(
-        store.spark, [partial(audit, store, run_id), partial(log_anomalies, store, store.fact.read(), run_id)]
-    )
-    published, reported = run_together(
-        store.spark, [partial(publish_views, store), partial(write_reports, store, run_id)]
-    )
-    results = {
-        "table": {name: table.read() for name, table in store.tables.items()},
-        "check": findings,
-        "view": published,
-        "report": reported,
-    }
-    listed = [(kind, name, rows) for kind, frames in results.items() for name, rows in frames.items()]
-    counts = run_together(store.spark, [rows.count for _, _, rows in listed])
+    fact = store.fact.read()
+    with store.folder.run_of("sql_layer", run_id, fact, store.summary.read()) as run:
+        findings, _ = run_together(store.spark, [partial(audit, store, run), partial(log_anomalies, store, fact, run)])
+        _, reported = run_together(store.spark, [partial(publish_views, store), partial(write_reports, store, run)])
+        results = {
+            "table": {name: table.read() for name, table in store.tables.items()},
+            "check": findings,
+            "view": {name: store.spark.table(store.qualified(name)) for name in VIEW_ALIASES},
+            "report": reported,
+        }
+        listed = [(kind, name, rows) for kind, frames in results.items() for name, rows in frames.items()]
+        counts = run_together(store.spark, [rows.count for _, _, rows in listed])
     rows = [(kind, name, count) for (kind, name, _), count in zip(listed, counts, strict=True)]
     return local_frame(store.spark, rows, "kind string, name string, row_count long")
 
@@ -59,24 +57,20 @@ def audit(store: Store, run_id: str | None = None) -> dict[str, DataFrame]:
     return (store.folder / "checks").publish_all(definitions, run_id)
 
 
-def publish_views(store: Store) -> dict[str, DataFrame]:
-    """Let this session's SQL query the three tables and the six views by name. They follow later writes."""
-    for name, table in store.tables.items():
-        table.live().createOrReplaceTempView(name)
-    fact, summary, log = store.fact.live(), store.summary.live(), store.log.live()
-    definitions = {
-        "fleet_kpis": partial(views.fleet_kpis, summary),
-        "health_trajectory": partial(views.health_trajectory, fact),
-        "sensor_degradation": partial(views.sensor_degradation, fact),
-        "regime_analysis": partial(views.regime_analysis, fact),
-        "maintenance_queue": partial(views.maintenance_queue, summary, log),
-        "degradation_rate": partial(views.degradation_rate, fact),
-    }
-    published = dict(zip(definitions, run_together(store.spark, definitions.values()), strict=True))
-    for name, view in published.items():
-        view.createOrReplaceTempView(name)
-        view.createOrReplaceTempView(VIEW_ALIASES[name])
-    return published
+def publish_views(store: Store) -> None:
+    """Define the six views in the store's database, where they follow later writes and outlive this session.
+
+    This session also gets them, and the three tables, under their bare names.
+    """
+    spark, queries = store.spark, views.view_queries(store.fact.name, store.summary.name, store.log.name)
+    queries |= {VIEW_ALIASES[name]: query for name, query in queries.items()}
+
+    def publish(name: str) -> None:
+        if name in queries:
+            define_view(spark, store.qualified(name), queries[name])
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {store.qualified(name)}")
+
+    run_together(spark, [partial(publish, name) for name in (*store.tables, *queries)])
 
 
 def write_reports(store: Store, run_id: str | None = None) -> dict[str, DataFrame]:

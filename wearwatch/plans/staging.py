@@ -5,12 +5,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.functions.frames import local_frame
 from wearwatch.operators.cleaning import HAS_VALID_KEYS, key_fault
 from wearwatch.operators.parsing import BLANK, OVERLONG, WELL_FORMED, coerce_types, key_sql, split_fields
 from wearwatch.runtime.concurrency import run_together
+from wearwatch.runtime.files import exists
+from wearwatch.runtime.scratch import scratch_folder, scratch_scope
 from wearwatch.schema import KEYS, RAW_FIELDS, SPLITS, STAGED_TEXT
+from wearwatch.sources.dataset import CSV, VERSIONS, Dataset, checked_write_id
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.raw_files import read_raw_files
-from wearwatch.sources.table import CSV, Folder
 
 
 def stage_files(raw_folder: str, output: Folder, run_id: str | None = None) -> DataFrame:
@@ -19,27 +23,63 @@ def stage_files(raw_folder: str, output: Folder, run_id: str | None = None) -> D
 
 
 def stage_lines(lines: DataFrame, output: Folder, run_id: str | None = None) -> DataFrame:
-    """Replace the CSV tables ``train`` and ``test`` with the lines' fields, and return both as read back.
+    """Replace the CSV folders ``train`` and ``test`` with the lines' fields, and return both as read back.
 
     Blank lines are skipped. Those with too many fields go to ``overlong_lines``, and ``staging_report`` gives
     each split's staged, rejected and skipped lines, its columns and its distinct engines.
     """
-    parsed = split_fields(lines)
-    staged = {split: output.table(split, STAGED_TEXT, CSV) for split in SPLITS}
-    report = parsed.groupBy("split").agg(
-        F.expr(f"count_if({WELL_FORMED}) AS staged_rows"),
+    run_id, datasets = checked_write_id(run_id), {split: output.dataset(split, STAGED_TEXT, CSV) for split in SPLITS}
+    overlong, report = output.dataset("overlong_lines"), output.dataset("staging_report")
+
+    def staged() -> DataFrame:
+        return reduce(DataFrame.union, [dataset.read() for dataset in datasets.values()])
+
+    if not (overlong.holds(run_id) and report.holds(run_id)):
+        with scratch_scope():
+            set_aside = _deal_out(lines, datasets, scratch_folder(output.spark, (output / VERSIONS).path), run_id)
+            contents = {overlong: set_aside.where(OVERLONG), report: _report(staged(), set_aside)}
+            run_together(output.spark, [partial(dataset.replace, rows, run_id) for dataset, rows in contents.items()])
+    return staged()
+
+
+def _report(staged: DataFrame, set_aside: DataFrame) -> DataFrame:
+    engines = staged.selectExpr("split", f"{key_sql('engine_id')} AS engine_id")
+    lines = engines.unionByName(set_aside.select("split", "field_count"), allowMissingColumns=True)
+    return lines.groupBy("split").agg(
+        F.expr("count_if(field_count IS NULL) AS staged_rows"),
         F.expr(f"count_if({OVERLONG}) AS rejected_lines"),
         F.expr(f"count_if({BLANK}) AS skipped_lines"),
         F.expr(f"{len(RAW_FIELDS)} AS column_count"),
-        F.expr(f"count(DISTINCT if({WELL_FORMED}, {key_sql('engine_id')}, NULL)) AS engine_count"),
+        F.expr("count(DISTINCT engine_id) AS engine_count"),
+    )
+
+
+def _deal_out(lines: DataFrame, datasets: dict[str, Dataset], draft: str, run_id: str) -> DataFrame:
+    """Parse and write every line once, into a folder per split that then becomes its dataset.
+
+    The lines that are not staged go to a further folder, whole and as JSON in the first field. They are returned.
+    """
+    spark, parsed = lines.sparkSession, split_fields(lines)
+    whole_line = F.struct(*lines.columns, "field_count")
+    is_staged = F.expr(WELL_FORMED) & F.col("split").isin(*datasets)
+    routed = parsed.withColumns(
+        {
+            "engine_id": F.when(is_staged, F.col("engine_id")).otherwise(F.to_json(whole_line)),
+            "folder": F.when(is_staged, F.col("split")).otherwise("set_aside"),
+        }
     )
-    contents = {
-        **{table: parsed.where(f"split = '{split}' AND {WELL_FORMED}") for split, table in staged.items()},
-        output.table("overlong_lines"): parsed.where(OVERLONG).select(*lines.columns, "field_count"),
-        output.table("staging_report"): report,
-    }
-    run_together(output.spark, [partial(table.replace, rows, run_id) for table, rows in contents.items()])
-    return reduce(DataFrame.union, [table.read() for table in staged.values()])
+    routed.select(*STAGED_TEXT.names, "folder").write.save(draft, CSV.name, partitionBy="folder", **CSV.options)
+
+    nothing = local_frame(spark, [], STAGED_TEXT)
+    for split, dataset in datasets.items():
+        if exists(spark, f"{draft}/folder={split}"):
+            dataset.adopt(f"{draft}/folder={split}", run_id)
+        else:
+            dataset.replace(nothing, run_id)
+    rest = f"{draft}/folder=set_aside"
+    set_aside = spark.read.csv(rest, STAGED_TEXT, **CSV.options) if exists(spark, rest) else nothing
+    line = F.from_json("engine_id", parsed.select(whole_line).schema[0].dataType)
+    return set_aside.select(line.alias("line")).select("line.*")
 
 
 def validate_staged(staged: DataFrame, output: Folder, run_id: str | None = None) -> DataFrame:
@@ -50,5 +90,5 @@ def validate_staged(staged: DataFrame, output: Folder, run_id: str | None = None
     faulty = staged.withColumn("reason", key_fault(*map(key_sql, KEYS))).where("reason IS NOT NULL")
     dropped = output.publish("invalid_rows", faulty, run_id)
     report = dropped.groupBy("split", "reason").agg(F.count("*").alias("dropped_rows"))
-    output.table("validation_report").replace(report, run_id)
+    output.dataset("validation_report").replace(report, run_id)
     return coerce_types(staged).where(HAS_VALID_KEYS)

@@ -1,9 +1,10 @@
-"""The jobs that change the store. Each changes its table in one all-or-nothing write, which comes last."""
+"""The jobs that change the store. Each changes a table in one all-or-nothing write, which comes last."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwatch.operators import loading
 from wearwatch.operators.anomalies import new_log_rows
@@ -11,25 +12,34 @@ from wearwatch.operators.checks import require_unique_keys
 from wearwatch.operators.summary import refresh_summary
 from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.scratch import scratch_scope
-from wearwatch.runtime.sizing import materialize_if_large
+from wearwatch.runtime.sizing import materialize_if_large, scan_tasks
 from wearwatch.sources.store import Store
-from wearwatch.sources.table import new_write_id
 
 
 def first_load(store: Store, contents: Mapping[str, DataFrame]) -> None:
     """Start the named tables off with rows that already have ids and keys. Written tables are left alone."""
-    unwritten = [name for name in contents if not store.tables[name].parts()]
-    run_together(store.spark, [partial(store.tables[name].replace, contents[name]) for name in unwritten])
+
+    def load(name: str) -> None:
+        table, rows = store.tables[name], contents[name]
+        if not table.parts():
+            table.replace(loading.clustered(rows, scan_tasks(rows)) if table is store.fact else rows)
+
+    run_together(store.spark, [partial(load, name) for name in contents])
 
 
 def load_export(store: Store, export: DataFrame, run_id: str | None = None) -> DataFrame:
     """Insert an export's new readings, quarantine the rest, and return every row with its outcome.
 
-    Stored rows never change, so loading the same export again inserts nothing.
+    The outcomes are worked out once and written as ``load_outcomes``. Stored rows never change, so loading the
+    same export again inserts nothing.
     """
-    outcomes = loading.insert_outcomes(store.fact.read(), export)
-    store.quarantine.append(outcomes.where("outcome != 'inserted'"), run_id)
-    store.fact.append(loading.clustered(outcomes.where("outcome = 'inserted'")), run_id)
+    decided = store.folder.table("load_outcomes")
+    with store.folder.run_of("load", run_id, export) as run, scratch_scope():
+        if not decided.holds(run):
+            decided.replace(loading.insert_outcomes(store.fact.read(), export).sortWithinPartitions("outcome"), run)
+        outcomes = decided.written_by(run)
+        store.quarantine.append(outcomes.where("outcome != 'inserted'"), run)
+        store.fact.append(loading.clustered(outcomes.where("outcome = 'inserted'")), run)
     return outcomes
 
 
@@ -42,20 +52,24 @@ def load_summary(store: Store, summary: DataFrame, run_id: str | None = None) ->
 def merge_updates(store: Store, updates: DataFrame, run_id: str | None = None) -> DataFrame:
     """Give each updated engine and cycle its newest version, and return the table with ``merge_action``.
 
-    Updates with a null key are quarantined.
+    Only the files that hold a corrected reading are rewritten. Updates with a null key are quarantined.
     """
-    fact, write_id = store.fact.read(), _merge_id(run_id)
-    changes = loading.merge_changes(fact, updates)
-    store.quarantine.append(updates.where(loading.NULL_KEY).selectExpr("*", "'null_key' AS outcome"), write_id)
-    store.fact.replace(loading.apply_changes(fact, changes), write_id)
-    actions = changes.select("reading_id", "merge_action")
-    return store.fact.read().join(actions, "reading_id", "left").fillna({"merge_action": "kept"})
+
+    def merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return loading.apply_changes(stored.withColumn("merge_action", F.lit("kept")), changes)
+
+    with store.folder.run_of("merge", run_id, updates) as run, scratch_scope():
+        rejected = updates.where(loading.NULL_KEY).selectExpr("*", "'null_key' AS outcome")
+        store.quarantine.append(rejected, _merge_id(run))
+        store.fact.patch(partial(loading.merge_changes, updates=updates), merged, _merge_id(run))
+    return store.fact.read_noted("merge_action", _merge_id(run)).fillna({"merge_action": "kept"})
 
 
 def refresh_engines(store: Store, fact: DataFrame, updates: DataFrame, run_id: str | None = None) -> DataFrame:
     """Rebuild the summary rows of the engines that ``updates`` touch; return the table with ``refreshed``.
 
-    The result is the same whether or not the updates have been merged into ``fact`` yet.
+    The result is the same whether or not the updates have been merged into ``fact`` yet, and however often this
+    is done.
     """
     changes = materialize_if_large(loading.newest_versions(updates))
     store.summary.replace(refresh_summary(store.summary.read(), fact, changes), _merge_id(run_id))
@@ -65,11 +79,19 @@ def refresh_engines(store: Store, fact: DataFrame, updates: DataFrame, run_id: s
 
 def log_anomalies(store: Store, fact: DataFrame, run_id: str | None = None, skip_logged: bool = False) -> DataFrame:
     """Append the events that both rules find in ``fact`` to the log, and return them as read back."""
-    run_id = run_id or new_write_id()
-    if not store.log.holds(run_id):
-        with scratch_scope(store.spark):
-            store.log.append(new_log_rows(fact, store.log.read(), skip_logged), run_id)
-    return store.log.written_by(run_id)
+    with store.folder.run_of("log", run_id, fact, skip_logged) as run, scratch_scope():
+        if not store.log.holds(run):
+            store.log.append(new_log_rows(fact, store.log.read(), skip_logged), run)
+    return store.log.written_by(run)
+
+
+def apply_export(store: Store, updates: DataFrame, run_id: str | None = None) -> None:
+    """Merge an export, refresh the engines that it touches, and log the anomalies of the whole merged table."""
+    with store.folder.run_of("apply", run_id, updates) as run, scratch_scope():
+        merge_updates(store, updates, run)
+        fact = store.fact.read()
+        steps = [partial(refresh_engines, store, fact, updates, run), partial(log_anomalies, store, fact, run)]
+        run_together(store.spark, steps)
 
 
 def _merge_id(run_id: str | None) -> str | None:

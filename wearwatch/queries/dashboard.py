@@ -1,24 +1,27 @@
 """The dashboard's model, measures and page datasets."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators import estimates
 from wearwatch.operators.dashboard import deep_dive, maintenance, overview, sensors
+from wearwatch.operators.features import REGIMES
 from wearwatch.operators.measures import measure_table
-from wearwatch.operators.star import Selection, StarModel
-from wearwatch.plans.dashboard import import_model, publish_relations, refresh_pages
+from wearwatch.operators.star import EVERYTHING, Selection, StarModel
+from wearwatch.plans.dashboard import import_model, publish_for_managers, publish_relations, refresh_pages
 from wearwatch.runtime.concurrency import run_together
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.inputs import read_spread, read_table
 from wearwatch.sources.marts import Marts
-from wearwatch.sources.table import Folder
 
 # Engines that ended critical or moderate, and of their readings the late ones flown in the middle regimes.
 LATE_LIFE = Selection(
     summary={"failure_stage": ["Critical", "Moderate"]},
     fact={"health_stage": ["Critical", "Severe"], "op_regime": ["mid_lo", "mid_hi"]},
 )
+WORN = Selection(fact={"health_stage": ["Critical", "Severe", "Moderate"]})
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +44,28 @@ def import_dashboard_model(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def refresh_dashboard_pages(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """Rebuild every dataset behind the four pages, and count the rows of each."""
     log = read_table(spark, data_dir, "anomaly_log")
-    return refresh_pages(_model(spark, data_dir), log, Folder.of(spark, output), run_id)
+    return refresh_pages(_model(spark, data_dir), log, Folder.of(spark, output), run_id, selection)
+
+
+def publish_manager_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    scopes: Sequence[str] = REGIMES,
+    selection: Selection = WORN,
+) -> DataFrame:
+    """Publish the four pages for each fleet manager's engines under a selection, and describe every dataset."""
+    log = read_table(spark, data_dir, "anomaly_log")
+    return publish_for_managers(_model(spark, data_dir), log, Folder.of(spark, output), scopes, selection, run_id)
 
 
 def slice_selection(spark: SparkSession, data_dir: str, selection: Selection = LATE_LIFE) -> DataFrame:
@@ -57,7 +77,7 @@ def regime_scope(spark: SparkSession, data_dir: str, output: str | None = None,
     """Give the readings of the engines with one primary regime, and write their summary and trends."""
     scoped, folder = _model(spark, data_dir).scoped_to(regime), Folder.of(spark, output)
     delivered = {"engine_summary": scoped.summary, "sensor_trends": scoped.trends}
-    run_together(spark, [partial(folder.table(name).replace, rows) for name, rows in delivered.items()])
+    run_together(spark, [partial(folder.dataset(name).replace, rows) for name, rows in delivered.items()])
     return scoped.fact
 
 

@@ -6,8 +6,10 @@ from wearwatch.operators import parsing
 from wearwatch.plans import staging
 from wearwatch.plans.end_to_end import run_all_stages
 from wearwatch.schema import STAGED_TEXT
+from wearwatch.settings import DEFAULTS, FeatureSettings
+from wearwatch.sources.dataset import PARQUET, FileFormat
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.inputs import read_spread, read_table
-from wearwatch.sources.table import Folder
 
 
 def stage_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +30,13 @@ def read_rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_files_to_maintenance_queue(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    settings: FeatureSettings = DEFAULTS,
+    master_format: FileFormat = PARQUET,
 ) -> DataFrame:
     """Run every stage on the raw training lines, and give each engine's maintenance priority."""
-    return run_all_stages(read_spread(spark, data_dir, "raw_lines"), Folder.of(spark, output), run_id)
+    lines = read_spread(spark, data_dir, "raw_lines")
+    return run_all_stages(lines, Folder.of(spark, output), run_id, settings, master_format)

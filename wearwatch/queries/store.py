@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.plans import sql_layer, store_updates
 from wearwatch.schema import KEYS
-from wearwatch.sources.inputs import read_spread, read_table
+from wearwatch.sources.folder import Folder
+from wearwatch.sources.inputs import read_export, read_table
 from wearwatch.sources.store import Store
-from wearwatch.sources.table import Folder
 
 
 def _store_with(spark: SparkSession, data_dir: str, output: str | None, *names: str) -> Store:
     store = Store(Folder.of(spark, output))
-    store_updates.first_load(store, {name: read_spread(spark, data_dir, name) for name in names})
+    store_updates.first_load(store, {name: read_table(spark, data_dir, name) for name in names})
     return store
 
 
@@ -55,3 +55,17 @@ def run_sql_layer(
     """Load and audit the store, log anomalies, publish views, write reports and count each result's rows."""
     store = _store_with(spark, data_dir, output, "fact_readings", "engine_summary", "anomaly_log")
     return sql_layer.run_sql_layer(store, run_id)
+
+
+def apply_export_to_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None, export: str | None = None
+) -> DataFrame:
+    """Merge an export, refresh its engines, log anomalies, and give the queue as another session then reads it.
+
+    ``output`` is the store, and ``export`` the Parquet export if it is not the data folder's.
+    """
+    store = _store_with(spark, data_dir, output, "fact_readings", "engine_summary", "anomaly_log")
+    sql_layer.publish_views(store)
+    updates = read_export(spark, export) if export else read_table(spark, data_dir, "fact_updates")
+    store_updates.apply_export(store, updates, run_id)
+    return spark.newSession().table(store.qualified("maintenance_queue"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators.features import finite_ranges
 from wearwatch.schema import INFORMATIVE_SENSORS
+from wearwatch.sources.folder import Folder
 from wearwatch.sources.inputs import read_spread, read_table, stream_table
-from wearwatch.sources.table import Folder
 from wearwatch.streaming import alerts, engines, ingest
 
 

@@ -1,4 +1,4 @@
-"""Look up paths on whichever file system Spark is configured for."""
+"""Paths and small marker files on whichever file system Spark is configured for."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,3 +14,48 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match ``pattern``, sorted; none if nothing is there."""
     file_system, hadoop_path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def name_of(path: str) -> str:
+    """Return the last component of a path."""
+    return path.rpartition("/")[2]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes of all files below ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. The target must not exist, so nothing is ever overwritten."""
+    file_system, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

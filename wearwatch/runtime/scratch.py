@@ -6,7 +6,7 @@ A written table cuts lineage, outlives any executor and tells Spark its true siz
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from wearwatch.runtime.files import locate
 # Small row groups let the readers of a table share it evenly, however unevenly it was written.
 _ROW_GROUP_BYTES = 16 << 20
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,32 +36,43 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/wearwatch-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as read back.
+def scratch_folder(spark: SparkSession, within: str | None = None) -> str:
+    """Return an unused path, by default in the shared folder, for something that this run is about to write.
 
-    The table lasts until the enclosing ``scratch_scope`` ends or, without one, until the application does.
+    It is removed when the enclosing ``scratch_scope`` ends or, without one, when the application does.
     """
-    spark = rows.sparkSession
-    path = new_path(spark, "scratch")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    made = _made_in_scope.get()
-    if made is None:
-        file_system, hadoop_path = locate(spark, path)
-        file_system.deleteOnExit(hadoop_path)
+    path = f"{within}/scratch-{uuid.uuid4().hex}" if within else new_path(spark, "scratch")
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    if clean_up := _clean_up.get():
+        clean_up.callback(file_system.delete, hadoop_path, True)
     else:
-        made.append(path)
+        file_system.deleteOnExit(hadoop_path)
+    return f"{path}/rows"
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a ``scratch_folder`` and return them as read back."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def retain(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` on the executors, partitioned and ordered as they are, until the ``scratch_scope`` ends.
+
+    Their lineage stays, so what a lost executor held is computed again. Without a scope they are written instead.
+    """
+    if clean_up := _clean_up.get():
+        clean_up.callback(rows.unpersist)
+        return rows.persist()
+    return materialize(rows)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes in the block once it ends. No result may depend on them."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are made in the block once it ends. No result may depend on them."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            file_system, hadoop_path = locate(spark, path)
-            file_system.delete(hadoop_path, True)

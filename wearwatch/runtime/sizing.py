@@ -46,6 +46,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """Return a number of tasks that keeps every core busy and gives each no more than a split of the input."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(input_bytes(rows) // _MAX_SPLIT_BYTES, shuffle_partitions(rows.sparkSession)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell whether one task could handle all the input of ``rows``."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.runtime.files import glob
 from wearwatch.runtime.sizing import spread
 from wearwatch.schema import INPUT_TABLES
-from wearwatch.sources.table import Folder
+from wearwatch.sources.folder import Folder
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet export of new and corrected readings. Columns that it lacks are null."""
+    return spark.read.schema(INPUT_TABLES["fact_updates"]).parquet(path)
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for work that is costly per row, using all cores even if it is a single file."""
     return spread(read_table(spark, data_dir, name), INPUT_TABLES[name].names[0])

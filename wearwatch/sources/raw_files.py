@@ -11,7 +11,7 @@ from wearwatch.functions.series import Series
 from wearwatch.runtime.files import glob
 from wearwatch.runtime.scratch import materialize
 from wearwatch.schema import RAW_FIELDS, SPLITS, STAGED_TEXT
-from wearwatch.sources.table import CSV
+from wearwatch.sources.dataset import CSV
 
 _FILE_NAME = r"^([^_]+)_(.*)\.txt$"
 

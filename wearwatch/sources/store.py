@@ -1,55 +1,52 @@
 """The store: the fact table, the engine dimension and the anomaly log, declared in Spark's catalog."""
 
 import hashlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wearwatch.runtime.files import locate
+from wearwatch.functions import sql_text
+from wearwatch.runtime.files import locate, name_of
 from wearwatch.schema import ANOMALY_LOG, ENGINE_SUMMARY, FACT_READINGS, REJECTED_UPDATES
-from wearwatch.sources.table import Folder, Table
+from wearwatch.sources.folder import Folder
+from wearwatch.sources.table import Table
 
 _SCHEMAS = {"fact_readings": FACT_READINGS, "engine_summary": ENGINE_SUMMARY, "anomaly_log": ANOMALY_LOG}
 
 
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a lasting view or change it in one step. ``CREATE OR REPLACE`` would drop it first."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+
 class CatalogTable(Table):
-    """A table that SQL can query by name. Each of its parts is a partition of an external catalog table.
+    """A table that every session can query by name, through a view of its current files.
 
-    The folder is the truth: the catalog is brought in step with it on opening and after every write.
+    The folder is the truth. One statement brings the view in step with it, on opening and after every write, so
+    a reader sees the old rows or the new ones.
     """
 
     def __init__(self, folder: Folder, database: str, name: str, schema: StructType):
         super().__init__(folder.spark, (folder / name).path, schema)
-        self.name = f"`{database}`.{name}"
+        self.name = f"{sql_text.identifier(database)}.{name}"
         file_system, path = locate(self.spark, self.path)
         file_system.mkdirs(path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}, part STRING) "
-            f"USING parquet PARTITIONED BY (part) LOCATION {_quoted(self.path)}"
+        self._declare()
+
+    def _write(self, rows: DataFrame, mode: str, write_id: str | None = None, rewritten: Sequence[str] = ()) -> None:
+        super()._write(rows, mode, write_id, rewritten)
+        self._declare()
+
+    def _declare(self) -> None:
+        parts = self.parts()
+        columns = ", ".join(
+            f"CAST({field.name if parts else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
         )
-        self._register_parts()
-
-    def live(self) -> DataFrame:
-        """Give the table as a frame that follows later writes, to build views on."""
-        return self.spark.table(self.name).drop("part")
-
-    def _write(self, rows: DataFrame, mode: str, write_id: str) -> None:
-        super()._write(rows, mode, write_id)
-        self._register_parts()
-
-    def _register_parts(self) -> None:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        registered = {row.partition.removeprefix("part=") for row in listed}
-        current = {_digest(part.path): part.path for part in self.parts()}
-        stale = [f"PARTITION (part = '{part}')" for part in registered - current.keys()]
-        new = [
-            f"PARTITION (part = '{part}') LOCATION {_quoted(current[part])}"
-            for part in current.keys() - registered
-        ]
-        if stale:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(stale)}")
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(new)}")
+        folders = sql_text.identifier(f"{self.path}/{{{','.join(name_of(part.path) for part in parts)}}}")
+        source = f"FROM parquet.{folders} WHERE {self._is_current_file(parts)}" if parts else "WHERE false"
+        define_view(self.spark, self.name, f"SELECT {columns} {source}")
 
 
 class Store:
@@ -61,21 +58,18 @@ class Store:
 
     def __init__(self, folder: Folder, database: str | None = None):
         self.spark = folder.spark
-        # The catalog would resolve a relative location against the warehouse, not the working folder.
+        # Other sessions would resolve a relative location against their own working folder.
         file_system, path = locate(self.spark, folder.path)
         self.folder = Folder(self.spark, file_system.makeQualified(path).toString())
-        self.database = database or f"fleet_{_digest(self.folder.path)}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder.path)}")
+        self.database = database or f"fleet_{hashlib.sha256(self.folder.path.encode()).hexdigest()[:16]}"
+        location = sql_text.string(self.folder.path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_text.identifier(self.database)} LOCATION {location}")
         self.tables = {
             name: CatalogTable(self.folder, self.database, name, schema) for name, schema in _SCHEMAS.items()
         }
         self.fact, self.summary, self.log = self.tables.values()
         self.quarantine = self.folder.table("quarantine", REJECTED_UPDATES)
 
-
-def _digest(path: str) -> str:
-    return hashlib.sha256(path.encode()).hexdigest()[:16]
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def qualified(self, name: str) -> str:
+        """Give the name under which any session finds one of the store's tables or views."""
+        return f"{sql_text.identifier(self.database)}.{name}"

@@ -1,48 +1,31 @@
-"""Written tables whose changes are all-or-nothing and safe to repeat.
+"""Parquet tables whose changes are all-or-nothing and safe to repeat: the store's, and the state of streams.
 
-Every write goes to a new subfolder, a *part*, which counts only once Spark has marked it with ``_SUCCESS``.
-A table is its newest replacing part plus the parts appended since. Nothing is renamed or deleted, so this
-holds on object stores too, and a running reader never loses its files. A table has one writer at a time.
+Every write goes to a new subfolder, a *part*, which counts only once Spark has marked it with ``_SUCCESS``. A part
+adds rows, replaces the whole table, replaces some of its files, or folds the latest parts into one. Folding keeps
+the parts few. A part that no longer counts stays in place for running readers until another such change follows.
+A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from wearwatch.functions import sql_text
 from wearwatch.functions.frames import conform, join_groups, local_frame
-from wearwatch.runtime.concurrency import run_together
-from wearwatch.runtime.files import glob
-from wearwatch.runtime.scratch import new_path, scratch_scope
-from wearwatch.runtime.sizing import input_bytes, materialize_if_large
-
-_WRITE_ID = r"[\w.-]+"
-_PART_NAME = re.compile(rf"(?P<number>\d+)-(?P<mode>append|replace)-(?P<write_id>{_WRITE_ID})-[0-9a-f]+")
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options that make it round-trip."""
-
-    name: str
-    options: Mapping[str, object] = field(default_factory=dict)
-
+from wearwatch.runtime import files
+from wearwatch.runtime.sizing import is_small, materialize_if_large
+from wearwatch.sources.dataset import VERSIONS, WRITE_ID, checked_write_id
 
-PARQUET = FileFormat("parquet")
-# Standard CSV with a header. Values keep their white space.
-CSV = FileFormat(
-    "csv",
-    {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-)
-# The same where quoted text may hold line breaks. Such files are read in parallel but cannot be split.
-MULTILINE_CSV = FileFormat("csv", {**CSV.options, "multiLine": True})
+_PART_NAME = re.compile(rf"(?P<number>\d+)-(?P<mode>append|replace|patch|fold\d+)-(?P<write_id>{WRITE_ID})-[0-9a-f]+")
+_REWRITTEN_FILES = "_rewritten_files"
+# Beyond so many replaced files the whole table is rewritten, and beyond so many keys a lookup scans all of it.
+_MAX_REWRITTEN_FILES = 4096
+_MAX_LISTED_KEYS = 10_000
 
 
 class Part(NamedTuple):
@@ -53,97 +36,177 @@ class Part(NamedTuple):
     write_id: str
     path: str
 
-
-def new_write_id() -> str:
-    """Give an id for a write or a run that is not meant to be resumed."""
-    return uuid.uuid4().hex[:12]
+    @property
+    def first_number(self) -> int:
+        """The number of the earliest part whose place this one takes, or its own."""
+        if self.mode in ("append", "patch"):
+            return self.number
+        return 0 if self.mode == "replace" else int(self.mode.removeprefix("fold"))
 
 
 class Table:
-    """A folder of parts. With a ``schema``, writes are matched to it by name and the table starts empty."""
+    """A folder of at most ``max_parts`` parts. With a ``schema``, writes are matched to it and it starts empty."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None = None,
-        file_format: FileFormat = PARQUET,
-    ):
+    row_group_bytes = 128 << 20
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, max_parts: int = 32):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.file_format = file_format
-        self._written_schema: StructType | None = None
+        self.max_parts = max_parts
+        self._written_here: set[str] = set()
 
     def read(self) -> DataFrame:
         """Give the table as it is now. Later writes do not change the returned frame."""
-        return self._read(self.parts())
+        return self._combined(self.parts())
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add rows, unless a write with this id has finished before."""
-        self._write(rows, "append", write_id or new_write_id())
+        if not self.holds(write_id):
+            self._fold_if_full()
+            self._write(self._arranged(rows), "append", write_id)
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Replace the table's rows, unless a write with this id has finished before."""
-        self._write(rows, "replace", write_id or new_write_id())
+        if not self.holds(write_id):
+            self._write(self._arranged(rows), "replace", write_id)
 
-    def holds(self, write_id: str) -> bool:
-        """Tell whether a write with this id has finished."""
-        return any(part.write_id == write_id for part in self._history())
+    def holds(self, write_id: str | None) -> bool:
+        """Tell whether a recent write with this id has finished."""
+        return bool(write_id) and any(part.write_id == write_id for part in self._history())
 
     def written_by(self, write_id: str) -> DataFrame:
         """Give the rows of the write with this id."""
         return self._read([part for part in self._history() if part.write_id == write_id])
 
     def parts(self) -> list[Part]:
-        """List the parts that make up the table, oldest first. Other tools can read their folders."""
-        history = self._history()
-        starts = [index for index, part in enumerate(history) if part.mode == "replace"]
-        return history[max(starts, default=0) :]
+        """List the parts that make up the table, oldest first."""
+        return _current(self._history())
 
     def superseded(self) -> list[Part]:
-        """List the replaced parts, which a retention job may remove once nothing reads them."""
-        current = self.parts()
-        return [part for part in self._history() if part < current[0]]
+        """List the parts that no longer count but are still in place."""
+        history = self._history()
+        return sorted(set(history) - set(_current(history)))
+
+    def patch(
+        self,
+        find_changes: Callable[[DataFrame], DataFrame],
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+        write_id: str,
+    ) -> None:
+        """Rewrite only the files that some changes touch, unless a write with this id has finished before.
+
+        ``find_changes`` gets the table with each row's ``file_name`` and gives changes that name their file, if
+        any. ``apply`` gets the rows of those files and the changes, and gives the rows that take their place. It
+        may add a text column for ``read_noted``.
+        """
+        if self.holds(write_id):
+            return
+        self._fold_if_full()
+        parts = self.parts()
+        stored, file_name = self._read(parts), F.col("_metadata.file_name") if parts else F.lit("")
+        changes = find_changes(stored.withColumn("file_name", file_name))
+        room = _MAX_REWRITTEN_FILES - len(self._rewritten_files(parts))
+        touched = [name for (name,) in changes.select("file_name").dropna().distinct().take(room + 1)]
+        if len(touched) > room:
+            self._write(apply(stored, changes), "replace", write_id)
+        else:
+            self._write(apply(stored.where(file_name.isin(touched)), changes), "patch", write_id, touched)
+
+    def read_noted(self, column: str, write_id: str) -> DataFrame:
+        """Give the table with the column that one patch added. It is null in the rows that others wrote."""
+        parts = self.parts()
+        own = [f"/{files.name_of(part.path)}/" for part in parts if part.write_id == write_id]
+        rows = self._read(parts, StructType([*self.schema, StructField(column, StringType())]))
+        is_own = F.col("_metadata.file_path").contains(own[0]) if own else F.lit(False)
+        return rows.withColumn(column, F.when(is_own, F.col(column)))
 
     def _history(self) -> list[Part]:
-        folders = [marker.rpartition("/")[0] for marker in glob(self.spark, f"{self.path}/*/_SUCCESS")]
+        folders = [marker.rpartition("/")[0] for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS")]
         return sorted(
             Part(int(name["number"]), name["mode"], name["write_id"], folder)
             for folder in folders
-            if (name := _PART_NAME.fullmatch(folder.rpartition("/")[2]))
+            if (name := _PART_NAME.fullmatch(files.name_of(folder)))
         )
 
-    def _read(self, parts: list[Part]) -> DataFrame:
-        schema = self.schema or self._written_schema
+    def _rewritten_files(self, parts: list[Part]) -> list[str]:
+        lists = [f"{part.path}/{_REWRITTEN_FILES}" for part in parts if part.mode == "patch"]
+        return [name for path in lists for name in files.read_text(self.spark, path).split()]
+
+    def _is_current_file(self, parts: list[Part]) -> str:
+        """Give the condition that skips the files which patches have replaced. Spark never opens those."""
+        rewritten = ", ".join(map(sql_text.string, self._rewritten_files(parts)))
+        return f"_metadata.file_name NOT IN ({rewritten})" if rewritten else "true"
+
+    def _read(self, parts: list[Part], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
         if parts:
-            paths = [part.path for part in parts]
-            return self.spark.read.load(paths, self.file_format.name, schema, **self.file_format.options)
+            rows = self.spark.read.load([part.path for part in parts], "parquet", schema)
+            return rows.where(self._is_current_file(parts))
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return local_frame(self.spark, [], schema)
 
-    def _write(self, rows: DataFrame, mode: str, write_id: str) -> None:
-        if not re.fullmatch(_WRITE_ID, write_id):
-            raise ValueError(f"A write id may hold letters, digits, '_', '.' and '-', unlike {write_id!r}")
-        history = self._history()
-        if any(part.write_id == write_id for part in history):
+    def _combined(self, parts: list[Part]) -> DataFrame:
+        return self._read(parts)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema) if self.schema else rows
+
+    def _folded(self, parts: list[Part]) -> DataFrame:
+        return self._arranged(self._combined(parts))
+
+    def _fold_if_full(self) -> None:
+        """Fold the parts from the first one that is no larger than all after it, so that rows are seldom rewritten.
+
+        This comes before a write, never after, so the id of the latest write is always still known.
+        """
+        parts = self.parts()
+        if len(parts) < self.max_parts:
             return
+        sizes = [files.size_of(self.spark, part.path) for part in parts]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(parts) - 2)
+        if any(part.mode == "patch" for part in parts[first:]):
+            first = 0
+        self._write(self._folded(parts[first:]), f"fold{parts[first].first_number}")
+
+    def _write(self, rows: DataFrame, mode: str, write_id: str | None = None, rewritten: Sequence[str] = ()) -> None:
+        history = self._history()
         number = history[-1].number + 1 if history else 1
-        target = f"{self.path}/{number:08d}-{mode}-{write_id}-{uuid.uuid4().hex[:8]}"
-        rows = conform(rows, self.schema) if self.schema else rows
-        rows.write.save(target, self.file_format.name, **self.file_format.options)
-        if not glob(self.spark, f"{target}/_SUCCESS"):
+        name = f"{number:08d}-{mode}-{checked_write_id(write_id)}-{uuid.uuid4().hex[:8]}"
+        if mode == "patch":
+            files.write_text(self.spark, f"{self.path}/{name}/{_REWRITTEN_FILES}", "\n".join(rewritten))
+        rows.write.option("parquet.block.size", self.row_group_bytes).save(f"{self.path}/{name}", "parquet", "append")
+        if not files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
             raise RuntimeError("Tables need mapreduce.fileoutputcommitter.marksuccessfuljobs to be true")
-        self._written_schema = rows.schema
+        self._written_here.add(name)
+        if mode not in ("append", "patch"):
+            self._retire(sorted(set(history) - set(_current(history))))
+
+    def _retire(self, parts: list[Part]) -> None:
+        """Remove the parts that this very object wrote. Those of earlier runs are kept, out of the listing."""
+        for part in parts:
+            name = files.name_of(part.path)
+            if name in self._written_here:
+                self._written_here.remove(name)
+                file_system, path = files.locate(self.spark, part.path)
+                file_system.delete(path, True)
+            else:
+                files.move(self.spark, part.path, f"{self.path}/{VERSIONS}/{name}")
+
+
+def _current(history: list[Part]) -> list[Part]:
+    parts: list[Part] = []
+    for part in history:
+        parts = [*(earlier for earlier in parts if earlier.number < part.first_number), part]
+    return parts
 
 
 class MergedTable(Table):
     """A keyed table that takes frequent changes without being rewritten for each.
 
-    ``merge`` reduces any rows to one version per key, whatever their order. Changes are appended and merged
-    on reading. Every ``fold_every`` parts they are folded into the first, provided that they have grown to a
-    tenth of its size, so the cost of rewriting stays in proportion to the changes.
+    ``merge`` reduces any rows to one version per key, whatever their order and grouping. Changes that are merged
+    among themselves are appended, and merged with the others on reading and on folding.
     """
 
     def __init__(
@@ -152,76 +215,45 @@ class MergedTable(Table):
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 32,
+        max_parts: int = 32,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_parts)
         self.merge = merge
-        self.fold_every = fold_every
 
-    def read(self) -> DataFrame:
-        parts = self.parts()
+    def _combined(self, parts: list[Part]) -> DataFrame:
         return self.merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
-    def upsert(self, changes: DataFrame, write_id: str) -> None:
-        """Apply changes that are merged among themselves, unless a write with this id has finished before."""
-        # The latest write is never folded away, so its id stays known even if replaced parts are removed.
-        if self._is_worth_folding(self.parts()) and not self.holds(write_id):
-            self.replace(self.read())
-        self.append(changes, write_id)
 
-    def touched_by(self, write_id: str, keys: Sequence[str]) -> DataFrame:
-        """Give the merged rows of the groups that a write changed. ``merge`` must not mix such groups."""
-        parts = self.parts()
-        if [part.write_id for part in parts] == [write_id]:
-            return self._read(parts)
-        changed = materialize_if_large(self.written_by(write_id).select(*keys).distinct())
-        return self.merge(join_groups(self._read(parts), changed, keys, "left_semi"))
+class StateTable(MergedTable):
+    """A merged table of which each batch needs a few groups.
 
-    def _is_worth_folding(self, parts: list[Part]) -> bool:
-        if not parts or len(parts) % self.fold_every:
-            return False
-        return 10 * input_bytes(self._read(parts[1:])) >= input_bytes(self._read(parts[:1]))
+    It is stored in the order of its columns and in small row groups, so a lookup reads only the pages that hold
+    its values of the first column.
+    """
 
+    row_group_bytes = 8 << 20
 
-@dataclass(frozen=True)
-class Folder:
-    """The place where a job keeps its tables."""
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give the merged rows of the groups in ``rows``. ``keys`` start with the first column.
 
-    spark: SparkSession
-    path: str
+        ``merge`` must not mix such groups.
+        """
+        stored, wanted = self._read(self.parts()), materialize_if_large(rows.select(*keys).distinct())
+        if not is_small(stored):
+            leading = wanted.select(F.col(keys[0]).cast("string")).distinct().take(_MAX_LISTED_KEYS + 1)
+            if 0 < len(leading) <= _MAX_LISTED_KEYS and (None,) not in leading:
+                key_type = self.schema[keys[0]].dataType.simpleString()
+                values = ", ".join(f"CAST({sql_text.string(value)} AS {key_type})" for (value,) in leading)
+                stored = stored.where(f"{keys[0]} IN ({values})")
+        return self.merge(join_groups(stored, wanted, keys, "left_semi"))
+
+    def touched_by(self, write_id: str, keys: Sequence[str]) -> DataFrame:
+        """Give the merged rows of the groups that a write changed."""
+        written = self.written_by(write_id)
+        return written if [part.write_id for part in self.parts()] == [write_id] else self.matching(written, keys)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).sortWithinPartitions(self.schema.names[0])
 
-    @classmethod
-    def of(cls, spark: SparkSession, path: str | None = None) -> Folder:
-        """Give the folder at ``path`` or, without one, an unused folder within the cluster's shared one."""
-        return cls(spark, str(path or new_path(spark, "output")))
-
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
-
-    def table(self, name: str, schema: StructType | None = None, file_format: FileFormat = PARQUET) -> Table:
-        """Open the named table, which need not exist yet."""
-        return Table(self.spark, (self / name).path, schema, file_format)
-
-    def merged_table(self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        """Open the named keyed table, which need not exist yet."""
-        return MergedTable(self.spark, (self / name).path, schema, merge)
-
-    def publish(self, name: str, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        """Replace the named Parquet table and return it as read back."""
-        table = self.table(name)
-        table.replace(rows, write_id)
-        return table.read()
-
-    def publish_all(
-        self, definitions: Mapping[str, Callable[[], DataFrame]], write_id: str | None = None
-    ) -> dict[str, DataFrame]:
-        """Build and publish several tables side by side, except those finished under ``write_id``."""
-
-        def build(name: str) -> DataFrame:
-            if write_id and self.table(name).holds(write_id):
-                return self.table(name).read()
-            with scratch_scope(self.spark):
-                return self.publish(name, definitions[name](), write_id)
-
-        published = run_together(self.spark, [partial(build, name) for name in definitions])
-        return dict(zip(definitions, published, strict=True))
+    def _folded(self, parts: list[Part]) -> DataFrame:
+        return conform(self._combined(parts), self.schema).orderBy(*self.schema.names)

@@ -11,7 +11,7 @@ from wearwatch.operators import anomalies
 from wearwatch.runtime.scratch import materialize
 from wearwatch.runtime.sizing import materialize_if_large
 from wearwatch.schema import KEYS
-from wearwatch.sources.table import Folder
+from wearwatch.sources.folder import Folder
 from wearwatch.streaming.job import CurrentRows, StreamJob
 
 _SECONDS_PER_DAY = 86_400
@@ -20,8 +20,9 @@ _SECONDS_PER_DAY = 86_400
 class RapidDegradationAlerts(StreamJob):
     """Log an alert as soon as both of two readings five cycles apart have arrived, in either order.
 
-    Every reading is one half of two comparisons. A comparison is forgotten once both halves have met, so the
-    state is about ten halves per engine and gap, where a join without a watermark would keep every reading.
+    Every reading is one half of two comparisons. Two halves cancel once they have met, so the state is about ten
+    halves per engine and gap, where a join without a watermark would keep every reading. A batch looks up only the
+    partners of its own unmatched halves, and appends those halves.
     """
 
     _ALERT = "engine_id long, cycle long, anomaly_type string, severity string, health_rise double"
@@ -30,27 +31,34 @@ class RapidDegradationAlerts(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.alerts = folder.table("alerts", StructType.fromDDL(self._ALERT))
-        self.waiting = folder.table("waiting", StructType.fromDDL(self._HALF))
+        self.waiting = folder.state_table("waiting", StructType.fromDDL(self._HALF), self._unmatched)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         halves = f"stack(2, cycle, health_index, NULL, cycle + {anomalies.RISE_CYCLES}, NULL, health_index)"
         return stream.selectExpr("engine_id", f"{halves} AS (cycle, health_now, health_before)")
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
-        halves = batch.unionByName(self.waiting.read())
-        comparisons = halves.groupBy(*KEYS).agg(
-            F.expr("count(*) = 1 AS is_waiting"),
+        notable = materialize(self._compared(batch).where(f"is_waiting OR health_rise > {anomalies.WARNING_RISE}D"))
+        unmatched = notable.where("is_waiting").select(*self.waiting.schema.names)
+        completed = self._compared(unmatched.union(self.waiting.matching(unmatched, KEYS)))
+        # The state moves on last, so that a replayed batch meets the same waiting halves.
+        self.alerts.append(anomalies.rapid_rises(notable.union(completed)), batch_id)
+        self.waiting.append(unmatched, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    @staticmethod
+    def _compared(halves: DataFrame) -> DataFrame:
+        return halves.groupBy(*KEYS).agg(
             F.expr("max(health_now) AS health_now"),
             F.expr("max(health_before) AS health_before"),
             F.expr("max(health_now) - max(health_before) AS health_rise"),
+            F.expr("count(*) = 1 AS is_waiting"),
         )
-        notable = materialize(comparisons.where(f"is_waiting OR health_rise > {anomalies.WARNING_RISE}D"))
-        # The state moves on last, so that a replayed batch meets the same waiting halves.
-        self.alerts.append(anomalies.rapid_rises(notable), batch_id)
-        self.waiting.replace(notable.where("is_waiting"), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def _unmatched(self, halves: DataFrame) -> DataFrame:
+        return self._compared(halves).where("is_waiting").select(*halves.columns)
 
 
 class CriticalEntries(StreamJob):
@@ -69,7 +77,7 @@ class CriticalEntries(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
         entries = self.entries.merge(batch).join(self.cover, "engine_id", "left")
-        self.entries.upsert(entries.where(anomalies.IS_UNCOVERED), batch_id)
+        self.entries.append(entries.where(anomalies.IS_UNCOVERED), batch_id)
 
     def result(self) -> DataFrame:
         return self.entries.read()
@@ -84,7 +92,7 @@ class DailyAnomalyCounts(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         tally = StructType.fromDDL(f"{self._GROUP_COLUMNS}, engine_id long, occurrences long")
-        self.per_engine = folder.merged_table("per_engine", tally, self._add_up)
+        self.per_engine = folder.state_table("per_engine", tally, self._add_up)
         columns = f"{self._GROUP_COLUMNS}, occurrences long, engines_affected long"
         self.counts = CurrentRows(folder, "counts", columns, self._GROUP)
 
@@ -96,7 +104,7 @@ class DailyAnomalyCounts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
-        self.per_engine.upsert(self._add_up(batch), batch_id)
+        self.per_engine.append(self._add_up(batch), batch_id)
         changed = self.per_engine.touched_by(batch_id, self._GROUP).groupBy(*self._GROUP)
         totals = [F.sum("occurrences").alias("occurrences"), F.count("engine_id").alias("engines_affected")]
         self.counts.upsert(changed.agg(*totals), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearwatch.functions.bands import maintenance_priority
+from wearwatch.functions.bands import with_priority
 from wearwatch.functions.series import Series
 from wearwatch.functions.skew import top_per_group
 from wearwatch.operators.anomalies import anomaly_counts
@@ -16,7 +16,7 @@ from wearwatch.runtime.scratch import materialize
 from wearwatch.runtime.sizing import materialize_if_large
 from wearwatch.schema import FACT_READINGS, INFORMATIVE_SENSORS, KEYS
 from wearwatch.settings import DEFAULTS
-from wearwatch.sources.table import Folder
+from wearwatch.sources.folder import Folder
 from wearwatch.streaming.job import CurrentRows, StreamJob
 
 
@@ -28,7 +28,7 @@ class RollingFeatures(StreamJob):
         self.spans = spans
         self.latest = partial(top_per_group, keys=["engine_id"], order=[F.desc("cycle")], count=max(spans))
         reading = StructType([FACT_READINGS[name] for name in (*KEYS, *INFORMATIVE_SENSORS)])
-        self.tails = folder.merged_table("last_readings", reading, self.latest)
+        self.tails = folder.state_table("last_readings", reading, self.latest)
         statistics = ", ".join(f"roll{span}_mean double, roll{span}_std double" for span in spans)
         columns = f"engine_id long, sensor string, last_cycle long, {statistics}"
         self.features = CurrentRows(folder, "features", columns, ["engine_id", "sensor"])
@@ -37,7 +37,7 @@ class RollingFeatures(StreamJob):
         return stream.select(*self.tails.schema.names)
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
-        self.tails.upsert(self.latest(batch), batch_id)
+        self.tails.append(self.latest(batch), batch_id)
         tails = self.latest(self.tails.touched_by(batch_id, ["engine_id"]), rank_as="age")
         values = tails.unpivot([*KEYS, "age"], list(INFORMATIVE_SENSORS), "sensor", "value")
         statistics = ["max(cycle) AS last_cycle"]
@@ -76,7 +76,7 @@ class LiveQueue(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
         # Spark's state moves on only when the batch is computed, which a replay's skipped write would not do.
         changed = materialize(batch).join(self.logged, "engine_id", "left").fillna({"anomaly_count": 0})
-        self.queue.upsert(changed.withColumns(maintenance_priority(F.col("latest_health"))), batch_id)
+        self.queue.upsert(with_priority(changed, "latest_health"), batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -97,14 +97,14 @@ class CycleGapWatch(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         step = StructType.fromDDL("engine_id long, cycle long, step long")
-        self.steps = folder.merged_table("coverage_steps", step, self._net)
+        self.steps = folder.state_table("coverage_steps", step, self._net)
         self.engines = CurrentRows(folder, "engines", self._COLUMNS, ["engine_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr("engine_id", "stack(2, cycle, 1, cycle + 1, -1) AS (cycle, step)")
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
-        self.steps.upsert(self._net(batch), batch_id)
+        self.steps.append(self._net(batch), batch_id)
         edges = (
             Series.of(self.steps.touched_by(batch_id, ["engine_id"]), ["engine_id"], ["cycle"])
             .sums(running={"coverage": F.col("step")})

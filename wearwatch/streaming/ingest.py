@@ -12,9 +12,10 @@ from wearwatch.operators import loading, parsing
 from wearwatch.operators.cleaning import clamp_to, key_fault, valid_readings
 from wearwatch.operators.features import Ranges, add_health_index
 from wearwatch.runtime.concurrency import run_together
+from wearwatch.runtime.scratch import retain
 from wearwatch.runtime.sizing import spread
 from wearwatch.schema import FACT_UPDATES, FACT_VALUES, KEYS, RAW_LINES, SPLITS, STAGED_READINGS
-from wearwatch.sources.table import Folder
+from wearwatch.sources.folder import Folder
 from wearwatch.streaming.job import StreamJob
 
 
@@ -33,14 +34,15 @@ class RawLineIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
         shape = F.expr(f"CASE WHEN {parsing.BLANK} THEN 'blank' WHEN {parsing.OVERLONG} THEN 'overlong' END")
         typed = parsing.coerce_types(parsing.split_fields(spread(batch, "line_id")))
-        lines = typed.withColumn("verdict", F.coalesce(shape, key_fault(), F.lit("valid")))
+        judged = typed.withColumn("verdict", F.coalesce(shape, key_fault(), F.lit("valid")))
+        lines = retain(judged.withColumn("line_text", F.expr("if(verdict = 'valid', NULL, line_text)")))
         valid = lines.where("verdict = 'valid'").withColumnRenamed("line_id", "row_id")
         rejected = lines.where("verdict NOT IN ('valid', 'blank')")
         counted = {"engine_id": F.expr("if(verdict = 'valid', engine_id, NULL)"), "lines": F.lit(1)}
         writes = [
             *(partial(self.staged[split].append, valid.where(F.col("split") == split)) for split in SPLITS),
             partial(self.quarantine.append, rejected.selectExpr(*RAW_LINES.names, "verdict AS reason")),
-            partial(self.tallies.upsert, self._add_up(lines.withColumns(counted))),
+            partial(self.tallies.append, self._add_up(lines.withColumns(counted))),
         ]
         run_together(batch.sparkSession, [partial(write, batch_id) for write in writes])
 
@@ -82,8 +84,8 @@ class LiveScores(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
         self.quarantine.append(batch.withColumn("reason", key_fault()).where("reason IS NOT NULL"), batch_id)
         scored = add_health_index(clamp_to(valid_readings(batch), self.ranges), self.ranges)
-        firsts = self.scores.merge(scored).withColumn("alert_level", alert_level(F.col("health_index")))
-        self.scores.upsert(firsts, batch_id)
+        firsts = self.scores.merge(scored).withColumn("alert_level", F.expr(alert_level("health_index")))
+        self.scores.append(firsts, batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -105,7 +107,7 @@ class FactUpserts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: str) -> None:
         self.quarantine.append(batch.where(loading.NULL_KEY), batch_id)
-        self.fact.upsert(loading.newest_versions(batch), batch_id)
+        self.fact.append(loading.newest_versions(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.fact.read().select(*KEYS, "update_id", *FACT_VALUES)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wearwatch.functions.skew import top_per_group
 from wearwatch.runtime.scratch import scratch_scope
-from wearwatch.sources.table import Folder
+from wearwatch.sources.folder import Folder
 
 
 class StreamJob(ABC):
@@ -43,7 +43,7 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope(batch.sparkSession):
+            with scratch_scope():
                 self.write_batch(batch, f"batch-{number:012d}")
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
@@ -66,7 +66,7 @@ class CurrentRows:
 
     def upsert(self, rows: DataFrame, batch_id: str) -> None:
         """Replace or add the rows of the keys that a batch changed."""
-        self.table.upsert(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self.table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         """Give the current row of every key."""
