@@ -2,7 +2,8 @@
 
 Within every window of words, the k-gram with the least hash is kept as a fingerprint. Equal windows keep the
 same k-gram, so every shared window is certain to share a fingerprint. The fingerprints of both sides are joined,
-and each hit is extended over the words around it. Those are compared as written, so no result rests on a hash.
+and each hit is extended to the windows around it. Those are matched word for word, so no result rests on a hash,
+and a phrase that is common on both sides does not pair every such document with every such item.
 
 Documents are read once and their texts are never shuffled. A bitmap of fixed size keeps nearly all fingerprints
 that the benchmark lacks from leaving their task.
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm.arrays import bounds_of, list_array, places_in, text_slices
-from wearwatch.llm.rows import document_key, packed, without_keys
+from wearwatch.llm.rows import document_key, join_lookup, packed, without_keys
 from wearwatch.llm.words import ALPHANUMERIC_LOWER, Words, gram_hashes
 from wearwatch.runtime.scratch import materialize
 from wearwatch.runtime.shipping import ship_with_tasks
@@ -25,7 +26,7 @@ from wearwatch.runtime.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _BITMAP_BITS = 1 << 27
-_ANCHORS = "array<struct<window:int,fingerprint:long,at:long,before:array<binary>,onward:array<binary>>>"
+_ANCHORS = "array<struct<fingerprint:long,window:int,first:long,context:array<binary>>>"
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -64,36 +65,39 @@ def _scan(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     if not 1 <= gram <= window:
         raise ValueError("Winnowing needs 1 <= gram <= window")
     items = _with_anchors(benchmark.select("item_id", "text").distinct(), range(1, window + 1), gram)
-    item_anchors = materialize(items.select("item_id", F.inline("anchors")).drop("at").distinct())
+    item_anchors = materialize(items.select("item_id", F.inline("anchors")))
+    fingerprints = materialize(item_anchors.select("fingerprint").distinct())
+    owners = F.sort_array(F.collect_set(F.struct("item_id"))).alias("items")
+    item_windows = materialize(_extended(item_anchors).groupBy("words").agg(owners))
     windows = [length for (length,) in item_anchors.select("window").distinct().collect()]
+
     texts = documents.select(document_key("text").alias("key"), "doc_id", "text")
-    scanned = _with_anchors(texts, windows or [window], gram, _bitmap(item_anchors))
+    scanned = _with_anchors(texts, windows or [window], gram, _bitmap(fingerprints))
     scanned = materialize(scanned.withColumn("anchored", F.size("anchors") > 0))
-
-    # Items with the same words around a fingerprint, such as a common instruction, are extended only once.
-    context = F.struct("before", "onward").alias("item")
-    contexts = item_anchors.groupBy("window", "fingerprint", context).agg(
-        F.collect_set(F.struct("item_id")).alias("items")
-    )
-    extended = (
-        scanned.select("key", F.inline("anchors"))
-        .join(contexts, ["window", "fingerprint"])
-        .withColumn("start", F.col("at") - _common_length(F.col("before"), F.col("item.before")))
-        .withColumn("end", F.col("at") + _common_length(F.col("onward"), F.col("item.onward")))
-        .where("end - start >= window")
+    hits = join_lookup(scanned.select("key", F.inline("anchors")), fingerprints, "fingerprint", "left_semi")
+    shared = join_lookup(_extended(hits).select("key", "span", "words"), item_windows, "words")
+    found = shared.groupBy("key").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))["item_id"])).alias("item_ids"),
+        _merged(F.sort_array(F.collect_set("span"))).alias("spans"),
     )
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))["item_id"]))
-    spans = _merged(F.sort_array(F.collect_set(F.struct("start", "end"))))
-    return scanned.drop("anchors"), extended.groupBy("key").agg(item_ids.alias("item_ids"), spans.alias("spans"))
+    return scanned.drop("anchors"), materialize(found)
+
+
+def _extended(anchors: DataFrame) -> DataFrame:
+    """Add a row for every window that holds an anchor's k-gram, with its ``span`` and its ``words``."""
+    shifted = anchors.withColumn("shift", F.explode(F.expr("sequence(0, size(context) - window)")))
+    span = F.expr("named_struct('start', first + shift, 'end', first + shift + window)")
+    words = F.expr("array_join(CAST(slice(context, shift + 1, window) AS ARRAY<STRING>), ' ')")
+    return shifted.withColumns({"span": span, "words": words})
 
 
-def _bitmap(anchors: DataFrame) -> Broadcast:
+def _bitmap(fingerprints: DataFrame) -> Broadcast:
     """Broadcast a bit per value of the fingerprints' low bits. Its size does not depend on the benchmark."""
-    slots = anchors.select(F.col("fingerprint").bitwiseAND(_BITMAP_BITS - 1).cast("int").alias("slot"))
+    slots = fingerprints.select(F.col("fingerprint").bitwiseAND(_BITMAP_BITS - 1).cast("int").alias("slot"))
     cells = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).toArrow()
     bitmap = np.zeros(_BITMAP_BITS // 64, np.int64)
     bitmap[cells[0].to_numpy()] = cells[1].to_numpy()
-    return anchors.sparkSession.sparkContext.broadcast(bitmap)
+    return fingerprints.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _with_anchors(rows: DataFrame, windows: Sequence[int], gram: int, bitmap: Broadcast | None = None) -> DataFrame:
@@ -149,24 +153,18 @@ def select_fingerprints(
 def _anchors(
     words: Words, text: np.ndarray, at: np.ndarray, fingerprints: np.ndarray, window: int, gram: int
 ) -> pa.Array:
-    """Attach every word that can share a window with the k-gram: ``before`` it, nearest first, and from it on."""
-    behind = np.minimum(at - words.bounds[text], window - gram)
-    ahead = np.minimum(words.bounds[text + 1] - at, window)
+    """Attach to each fingerprint its ``context``: the words from ``first`` on that can share a window with it."""
+    first = np.maximum(at + gram - window, words.bounds[text])
+    sizes = np.minimum(at + window, words.bounds[text + 1]) - first
     fields = {
-        "window": pa.array(np.full(len(at), window, np.int32)),
         "fingerprint": pa.array(fingerprints),
-        "at": pa.array(at - words.bounds[text]),
-        "before": list_array(words.spelled(np.repeat(at - 1, behind) - places_in(behind)), bounds_of(behind)),
-        "onward": list_array(words.spelled(np.repeat(at, ahead) + places_in(ahead)), bounds_of(ahead)),
+        "window": pa.array(np.full(len(at), window, np.int32)),
+        "first": pa.array(first - words.bounds[text]),
+        "context": list_array(words.spelled(np.repeat(first, sizes) + places_in(sizes)), bounds_of(sizes)),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _common_length(left: Column, right: Column) -> Column:
-    """Count the leading words in which two lists agree."""
-    return F.array_position(F.array_append(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False), False) - 1
-
-
 def _merged(spans: Column) -> Column:
     """Join the sorted spans that overlap or touch."""
 
