@@ -13,7 +13,7 @@ from wearwatch.llm.mixing import cyclic_weights, mix_documents
 from wearwatch.llm.near_duplicates import drop_near_duplicates
 from wearwatch.llm.quality_classifier import SubwordClassifier
 from wearwatch.llm.secrets import redact_secrets
-from wearwatch.runtime.scratch import materialize
+from wearwatch.runtime.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back. A stage's working tables end with it.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_folder(spark)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
