@@ -44,6 +44,7 @@ def test_no_link_is_lost_when_a_crowd_around_the_threshold_is_cut_into_blocks(la
     offshoots = [edited(template, 5, chance) for _ in range(12)]
     texts = [template] * 40 + [edited(template, chance.randrange(1, 7), chance) for _ in range(150)]
     texts += [edited(offshoot, 1, chance) for offshoot in offshoots for _ in range(3)]
+    texts += [edited(offshoots[0], 1, chance) for _ in range(40)]
     texts += [numbered(start, start + 104) for start in range(0, 200, 8)]
     # 17 of 20 shingles are right on the threshold, and 16 of 19 just below it.
     texts += [numbered(1000, 1024), numbered(1000, 1021), numbered(2000, 2023), numbered(2000, 2020)]
@@ -54,15 +55,17 @@ def test_no_link_is_lost_when_a_crowd_around_the_threshold_is_cut_into_blocks(la
     assert_groups(found, dict(enumerate(texts)), 85)
 
 
-def test_near_copies_and_texts_that_only_share_a_passage_never_meet_across_blocks(spark, monkeypatch):
+def test_near_copies_and_pairs_of_texts_that_share_a_passage_need_no_tiles(spark, monkeypatch):
     session, tiles, tiled = spark.newSession(), confirmation._tiles, []
     session.conf.set(confirmation.BLOCK_DOCUMENTS.key, 16)
     monkeypatch.setattr(confirmation, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[-1])
     chance, template, passage = random.Random(1), prose(0, 300), prose(1, 150)
-    texts = [edited(template, 1, chance) for _ in range(200)] + [f"{passage} {prose(at, 25)}" for at in range(2, 202)]
+    texts = [edited(template, 1, chance) for _ in range(200)]
+    texts += [f"{passage} {prose(seed, 25)} {ending}" for seed in range(2, 202) for ending in ("this", "that")]
 
     found = find_near_duplicates(documents(session, enumerate(texts)))
 
+    assert_groups(found, dict(enumerate(texts)), 80)
     assert found.where("kept").count() == 1 + 200 and tiled[0].isEmpty()
 
 

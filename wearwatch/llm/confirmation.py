@@ -1,15 +1,17 @@
-"""Find the exact links within clusters of candidate near duplicates, without listing their pairs.
+"""Find the exact links within clusters of candidate near duplicates, without listing all their pairs.
 
 A task compares a *block* of bounded size on the full shingle sets and gives one link per member, to the first
 member of its component there. Most clusters are one block. A larger one is dealt into many, which all get a copy
-of its most central member, the *pivot*. Then:
+of its most central member, the *pivot*. Members connected to the pivot are the *core*, and need no comparing with
+each other. Every further link is of one of two kinds:
 
-- members connected to the pivot are the *core*, and need no comparing with each other;
-- a member is set aside if too many of its shingles occur nowhere else in the cluster for any link to be possible;
-- only the *doubtful* members that remain meet each other and the core, block by block.
+- The two share a *rare* shingle, which only a few members hold. Counting those gives a bound on their
+  intersection, and a pair that passes it becomes a block.
+- They share common shingles only, so each must consist mostly of such. Only the *doubtful* members, which do and
+  yet are outside the core, meet each other and the core block by block.
 
-So a cluster of near copies, or of texts that merely share a passage, costs work in proportion to its size, and no
-link is lost. The doubtful members cost their number times the size of their cluster.
+So near copies of one text, or texts and their copies that merely share a passage, cost work in proportion to their
+number, and no link is lost. The doubtful members cost their number times the size of their cluster.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.llm.arrays import bounds_of, groups_in, list_array
+from wearwatch.llm.arrays import bounds_of, groups_in, list_array, run_sums
 from wearwatch.llm.minhash import MinHashSettings, shingle_sets
 from wearwatch.llm.rows import join_lookup
 from wearwatch.runtime.scratch import materialize
@@ -33,17 +35,18 @@ ship_with_tasks(__name__)
 BLOCK_DOCUMENTS = Limit("spark.wearwatch.llm.blockDocuments", 256)
 # A long text counts as one member for each so many shingles.
 _SHINGLES_PER_DOCUMENT = 2048
+_MAX_RARE_HOLDERS = 16
 _SHINGLES_PER_PRODUCT = 4096
 _ROWS_PER_BATCH = 2048
-_COMPARED = "cluster long, key string, doc_id long, split boolean, first_id long, in_core boolean, shingles array<long>"
+_COMPARED = "key string, doc_id long, first_id long, in_core boolean, rare array<long>, common array<long>"
 
 
 class _Comparison(NamedTuple):
-    """Per member the first of its component; per distinct shingle its only holder, or -1 if it has several."""
+    """Per member of a block: the first of its component, and its shingles that few there hold. Then all others."""
 
     firsts: np.ndarray
-    shingles: np.ndarray
-    holders: np.ndarray
+    rare: pa.Array
+    common: np.ndarray
 
 
 def confirm_links(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -58,15 +61,21 @@ def confirm_links(candidates: DataFrame, settings: MinHashSettings) -> DataFrame
         F.max(F.struct("centrality", "key"))["key"].alias("pivot"),
         F.min("n_shingles").alias("smallest"),
     )
-    members = join_lookup(candidates, materialize(clusters), "cluster").withColumn("is_pivot", F.expr("key = pivot"))
+    members = join_lookup(candidates, materialize(clusters), "cluster")
+    members = members.withColumn("is_pivot", F.expr("blocks > 1 AND key = pivot"))
     blocks = F.expr("if(is_pivot, sequence(0, blocks - 1), array(pmod(xxhash64(key), blocks)))")
     compared = materialize(_compare_blocks(members.withColumn("block", F.explode(blocks)), settings))
     links = compared.select("doc_id", "first_id")
-    if compared.where("split AND NOT in_core").isEmpty():
+    if compared.where("NOT in_core").isEmpty():
         return links
-    tiles = _tiles(_still_linkable(members, compared.where("split"), settings), capacity)
-    across = candidates.join(tiles, ["cluster", "key"]).withColumn("block", F.explode("tiles"))
-    across = across.withColumns({"is_pivot": F.lit(False), "blocks": F.lit(1)})
+
+    split = compared.where("in_core IS NOT NULL")
+    holders = _rare_holders(split)
+    rare = holders.withColumn("key", F.explode("keys")).groupBy("key").agg(F.sum("shingles").alias("rare"))
+    standing = split.select("key", "in_core").distinct().join(rare, "key", "left").fillna(0)
+    rated = materialize(members.select("cluster", "key", "n_shingles", "smallest").join(standing, "key"))
+    further = _pair_blocks(holders, rated, settings).union(_tiles(rated, capacity, settings))
+    across = candidates.join(further, "key").withColumn("is_pivot", F.lit(False))
     return links.union(_compare_blocks(across, settings).select("doc_id", "first_id"))
 
 
@@ -76,53 +85,66 @@ def _blocks_for(counted: Column, capacity: int) -> Column:
     return F.ceil(F.sum(load) / capacity)
 
 
-def _still_linkable(members: DataFrame, compared: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Give the core and the doubtful members of the clusters that were split.
-
-    With ``private`` shingles that no other member has, an intersection is at most the other ones, and a union
-    is at least the member's own set, and at least the private ones plus the cluster's smallest set.
+def _rare_holders(compared: DataFrame) -> DataFrame:
+    """Give each set of ``keys`` that are the only holders of some shingles, and the number of those ``shingles``."""
+    held = compared.select("key", F.explode("rare").alias("shingle"))
+    tallies = held.selectExpr("shingle", "1 AS holders").union(
+        compared.select(F.explode("common"), F.lit(_MAX_RARE_HOLDERS + 1))
+    )
+    common = tallies.groupBy("shingle").agg(F.sum("holders").alias("holders")).where(f"holders > {_MAX_RARE_HOLDERS}")
+    rare = join_lookup(held, materialize(common.select("shingle")), "shingle", "left_anti")
+    lists = rare.groupBy("shingle").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    return materialize(lists.groupBy("keys").agg(F.count("*").alias("shingles")))
+
+
+def _pair_blocks(holders: DataFrame, members: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Give ``key`` and ``block`` for the pairs whose shared rare shingles and common ones could make a link."""
+    firsts = holders.select("*", F.posexplode("keys").alias("place", "key"))
+    pairs = firsts.select("key", F.explode(F.expr("slice(keys, place + 2, size(keys))")).alias("other"), "shingles")
+    shared = pairs.groupBy("key", "other").agg(F.sum("shingles").alias("shared"))
+    described = members.select("key", F.struct("in_core", "n_shingles", F.expr("n_shingles - rare AS common")))
+    both = shared.join(described.toDF("key", "a"), "key").join(described.toDF("other", "b"), "other")
+    most = "(shared + least(a.common, b.common))"
+    possible = both.where(f"100 * {most} >= {settings.percent} * (a.n_shingles + b.n_shingles - {most})")
+    unsettled = possible.where("NOT (a.in_core AND b.in_core)")
+    return unsettled.selectExpr("explode(array(key, other))", "xxhash64(key, other)").toDF("key", "block")
+
+
+def _tiles(members: DataFrame, capacity: int, settings: MinHashSettings) -> DataFrame:
+    """Give ``key`` and ``block`` for the tiles, in which some doubtful members meet some others or some of the core.
+
+    Without a shared rare shingle, an intersection is at most the member's common ones, and a union is at least
+    its own set, and at least its rare ones plus the cluster's smallest set.
     """
-    held = compared.select("cluster", "key", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("cluster", "shingle").agg(F.count("*").alias("holders"), F.min("key").alias("key"))
-    private = holders.where("holders = 1").groupBy("key").agg(F.count("*").alias("private"))
-    sizes = members.select("cluster", "key", "n_shingles", "smallest")
-    rated = sizes.join(compared.select("key", "in_core").distinct(), "key").join(private, "key", "left").fillna(0)
-    may_link = f"100 * (n_shingles - private) >= {settings.percent} * greatest(n_shingles, private + smallest)"
-    return materialize(rated.where(f"in_core OR {may_link}").select("cluster", "key", "n_shingles", "in_core"))
-
-
-def _tiles(members: DataFrame, capacity: int) -> DataFrame:
-    """List each member's ``tiles``, in which a block of doubtful members meets itself or one later block."""
-    in_core = F.col("in_core")
-    sizes = members.groupBy("cluster").agg(
+    may_link = f"100 * (n_shingles - rare) >= {settings.percent} * greatest(n_shingles, rare + smallest)"
+    linkable, in_core = members.where(may_link), F.col("in_core")
+    sizes = linkable.groupBy("cluster").agg(
         _blocks_for(~in_core, capacity).alias("doubtful"), _blocks_for(in_core, capacity).alias("core")
     )
-    placed = join_lookup(members, materialize(sizes.where("doubtful > 0")), "cluster").withColumn(
-        "own", F.expr("if(in_core, doubtful + pmod(xxhash64(key), core), pmod(xxhash64(key), doubtful))")
+    placed = join_lookup(linkable, materialize(sizes.where("doubtful > 0")), "cluster").selectExpr(
+        "*",
+        "if(in_core, doubtful + pmod(xxhash64(key), core), pmod(xxhash64(key), doubtful)) AS own",
+        "explode(sequence(0, doubtful + if(in_core, 0, core) - 1)) AS other",
     )
-    partners = "sequence(0, doubtful + if(in_core, 0, core) - 1)"
-    tiles = f"transform({partners}, other -> least(own, other) * (doubtful + core) + greatest(own, other))"
-    return placed.selectExpr("cluster", "key", f"{tiles} AS tiles")
+    return placed.selectExpr("key", "least(own, other) * (doubtful + core) + greatest(own, other) AS block")
 
 
 def _compare_blocks(members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Give each member of each block the ``first_id`` of its component there, and tell if that is the pivot's.
+    """Give each member of each block the ``first_id`` of its component there.
 
-    For a cluster of several ``blocks``, also list the block's distinct ``shingles``: each under its only holder,
-    or else under the pivot.
+    In a block with a pivot, also tell if the member is ``in_core``, and list its shingles that are ``rare`` in the
+    block. The pivot lists the ``common`` ones of all.
     """
 
     def described(block: pa.Table) -> pa.Table:
-        found = _compare(block["text"], settings)
-        pivot, split = np.argmax(block["is_pivot"].to_numpy()), block["split"][0].as_py()
-        holders = np.where(found.holders < 0, pivot, found.holders) if split else found.holders[:0]
-        listed = found.shingles[np.argsort(holders, kind="stable")].view(np.int64)
-        added = {
-            "first_id": block["doc_id"].take(found.firsts),
-            "in_core": found.firsts == found.firsts[pivot],
-            "shingles": list_array(listed, bounds_of(np.bincount(holders, minlength=len(block)))),
-        }
-        return pa.table({name: block[name] for name in ("cluster", "key", "doc_id", "split")} | added)
+        found, is_pivot = _compare(block, settings), block["is_pivot"].to_numpy()
+        nothing = pa.nulls(len(block), pa.list_(pa.int64()))
+        added = {"in_core": pa.nulls(len(block), pa.bool_()), "rare": nothing, "common": nothing}
+        if is_pivot.any():
+            added["in_core"], added["rare"] = found.firsts == found.firsts[is_pivot][0], found.rare
+            added["common"] = list_array(found.common, bounds_of(is_pivot * len(found.common)))
+        first_ids = block["doc_id"].take(found.firsts)
+        return pa.table({"key": block["key"], "doc_id": block["doc_id"], "first_id": first_ids, **added})
 
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, rows = [], 0
@@ -135,40 +157,43 @@ def _compare_blocks(members: DataFrame, settings: MinHashSettings) -> DataFrame:
         if done:
             yield from pa.concat_tables(done).combine_chunks().to_batches()
 
-    dealt = members.selectExpr("cluster", "block", "key", "doc_id", "text", "is_pivot", "blocks > 1 AS split")
+    dealt = members.select("cluster", "block", "key", "doc_id", "text", "is_pivot")
     dealt = dealt.repartition(shuffle_partitions(members.sparkSession), "cluster", "block")
-    return dealt.sortWithinPartitions("cluster", "block", "key").mapInArrow(compare_all, _COMPARED)
+    return dealt.sortWithinPartitions("cluster", "block", "doc_id").mapInArrow(compare_all, _COMPARED)
 
 
-def _compare(texts: pa.ChunkedArray, settings: MinHashSettings) -> _Comparison:
+def _compare(block: pa.Table, settings: MinHashSettings) -> _Comparison:
     """Get all intersections of a block as the product of its incidence matrix of shared shingles with itself."""
-    shingles, bounds = shingle_sets(texts, settings.shingle_words)
-    sizes = np.diff(bounds)
+    shingles, bounds = shingle_sets(block["text"], settings.shingle_words)
+    # Marking the shingles with their cluster keeps apart the counts of different clusters.
+    shingles, sizes = shingles.view(np.int64) ^ block["cluster"][0].as_py(), np.diff(bounds)
     order = np.argsort(shingles)
-    shingles, member = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    counts = np.diff(starts, append=len(shingles))
+    ordered, member = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    counts = np.diff(starts, append=len(ordered))
 
     sharers, shared = member[np.repeat(counts > 1, counts)], counts[counts > 1]
     shared_bounds = bounds_of(shared)
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
+    both = np.zeros((len(sizes), len(sizes)), np.int64)
     for first in range(0, len(shared), _SHINGLES_PER_PRODUCT):
         last = min(first + _SHINGLES_PER_PRODUCT, len(shared))
         incidence = np.zeros((len(sizes), last - first), np.float32)
         columns = np.repeat(np.arange(last - first), shared[first:last])
         incidence[sharers[shared_bounds[first] : shared_bounds[last]], columns] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
+        both += (incidence @ incidence.T).astype(np.int64)
+    linked = 100 * both >= settings.percent * (sizes[:, None] + sizes - both)
 
-    linked = 100 * common >= settings.percent * (sizes[:, None] + sizes - common)
-    return _Comparison(_first_connected(linked), shingles[starts], np.where(counts == 1, member[starts], -1))
+    is_rare = np.empty(len(shingles), bool)
+    is_rare[order] = np.repeat(counts <= _MAX_RARE_HOLDERS, counts)
+    rare = list_array(shingles[is_rare], bounds_of(run_sums(is_rare, bounds, np.int64)))
+    return _Comparison(_first_connected(linked), rare, ordered[starts[counts > _MAX_RARE_HOLDERS]])
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:
     """Give the least index that each row of a symmetric matrix of links can reach."""
     firsts = np.arange(len(linked))
     while True:
-        least = np.where(linked, firsts, firsts[:, None]).min(axis=1, initial=len(linked))
-        least = np.minimum(least, firsts)
+        least = np.where(linked, firsts, firsts[:, None]).min(axis=1)
         if np.array_equal(least, firsts):
             return firsts
         firsts = least[least]
