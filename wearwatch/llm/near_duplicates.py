@@ -31,9 +31,10 @@ def find_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
     signed = materialize(sign(texts, settings))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    sets = linkable.groupBy("set_digest").agg(F.min(F.struct("doc_id", "key", "n_shingles", "signature")).alias("first"))
-    representatives = materialize(sets.select("set_digest", "first.*"))
-    firsts = representatives.select("set_digest", F.col("doc_id").alias("first_id"))
+    first = F.min(F.struct("doc_id", "key", "n_shingles", "signature")).alias("first")
+    sets = linkable.groupBy("set_digest").agg(first, F.count("*").alias("copies"))
+    representatives = materialize(sets.select("set_digest", "copies", "first.*"))
+    firsts = representatives.where("copies > 1").select("set_digest", F.col("doc_id").alias("first_id"))
     copies = join_lookup(linkable.select("set_digest", "doc_id"), firsts, "set_digest").select("doc_id", "first_id")
 
     members = _clustered(representatives, settings)
