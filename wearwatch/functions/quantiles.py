@@ -5,6 +5,7 @@ first, which shrinks quantised sensor data to almost nothing before the shuffle,
 count then tells which ranks each distinct value covers.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,22 +40,26 @@ def ranked_values(rows: DataFrame, sensors: Sequence[str], by: Sequence[str] = (
     return series.sums(running={"ranks_upto": F.col("copies")}, whole=totals).rows.drop("count")
 
 
-def value_at(rank: str) -> str:
-    """Aggregate ranked values to the one at a zero-based rank; null if there is no such rank."""
-    return f"max(if({rank} BETWEEN ranks_upto - copies AND ranks_upto - 1, value, NULL))"
+def quantile(share: float) -> Column:
+    """Aggregate ranked values to the exact quantile of the non-null ones, as ``interpolate`` defines it."""
+    position = f"(value_count - 1) * {share}D"
+    lower, upper = (
+        f"max(if({rounded}({position}) BETWEEN ranks_upto - copies AND ranks_upto - 1, value, NULL))"
+        for rounded in ("floor", "ceil")
+    )
+    weight = f"max({position} - floor({position}))"
+    return F.expr(f"if({lower} = {upper}, {lower}, (1 - {weight}) * {lower} + {weight} * {upper})")
 
 
-def quantile_sql(share: float, size: str = "value_count", pick: Callable[[str], str] = value_at) -> str:
-    """Aggregate ranked values to a quantile, linearly interpolated at position ``(size - 1) * share``.
-
-    ``size`` and ``pick`` can describe another sorted list than the values as they are.
-    """
-    position = f"({size} - 1) * {share}D"
-    lower, upper = pick(f"floor({position})"), pick(f"ceil({position})")
-    weight = f"max({position} - floor({position}))"
-    return f"if({lower} = {upper}, {lower}, (1 - {weight}) * {lower} + {weight} * {upper})"
+def values_around(positions: Sequence[str]) -> str:
+    """Aggregate ranked values to those on either side of some positions, each with its ``first`` and ``last`` rank."""
+    is_near = f"exists(array({', '.join(positions)}), at -> at > ranks_upto - copies - 1 AND at < ranks_upto)"
+    run = "named_struct('value', value, 'first', ranks_upto - copies, 'last', ranks_upto - 1)"
+    return f"collect_list(if({is_near}, {run}, NULL))"
 
 
-def quantile(share: float) -> Column:
-    """Aggregate ranked values to the exact quantile of the non-null ones."""
-    return F.expr(quantile_sql(share))
+def interpolate(share: float, size: int, value_at: Callable[[int], float]) -> float:
+    """Give the quantile of ``size`` sorted values, linearly interpolated at position ``(size - 1) * share``."""
+    position = (size - 1) * share
+    lower, upper, weight = value_at(math.floor(position)), value_at(math.ceil(position)), position % 1
+    return lower if lower == upper else (1 - weight) * lower + weight * upper

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions import sql_text
 from wearwatch.functions.frames import local_frame
-from wearwatch.functions.quantiles import quantile_sql, ranked_values, value_at
+from wearwatch.functions.quantiles import interpolate, ranked_values, values_around
 from wearwatch.functions.series import Series
 from wearwatch.runtime.scratch import materialize, scratch_scope
 from wearwatch.schema import SENSORS, SETTINGS
@@ -95,17 +95,10 @@ def profile_columns(
     limited to the values at ranks r - m and r.
     """
     added = "if(value_count > 0, missing_count, 0)" if median_filled else "0"
-    median = quantile_sql(0.5)
-
-    def after_filling(rank: str) -> str:
-        return f"least(greatest({median}, {value_at(f'{rank} - {added}')}), {value_at(rank)})"
-
-    size, pick = f"(value_count + {added})", after_filling if median_filled else value_at
+    quartiles = [f"(value_count + {added} - 1) * {share}D - {back}" for share in (0.25, 0.75) for back in (0, added)]
     finite = sql_text.finite_or_null("value")
     statistics = {
-        "median": median,
-        "q1": quantile_sql(0.25, size, pick),
-        "q3": quantile_sql(0.75, size, pick),
+        "around": values_around(["(value_count - 1) * 0.5D", *quartiles]),
         "present": "max(value_count)",
         "added": f"max({added})",
         "mean": "max(try_divide(value_sum, value_count))",
@@ -121,19 +114,25 @@ def profile_columns(
 
 
 def _profile(row: Row) -> ColumnProfile:
+    def at(rank: int) -> list[float]:
+        return [run.value for run in row.around if run.first <= rank <= run.last]
+
+    def after_filling(rank: int) -> float:
+        return min([*at(rank), max([median, *at(rank - row.added)])])
+
+    count, median = row.present + row.added, interpolate(0.5, row.present, lambda rank: at(rank)[0])
+    q1, q3 = (interpolate(share, count, after_filling) for share in (0.25, 0.75))
     extremes = Bounds(*row.extremes)
     finite_extremes = None if None in row.finite_extremes else Bounds(*row.finite_extremes)
-    count = row.present + row.added
     if count < 2 or extremes != finite_extremes:
         mean = std = None
     elif extremes.low == extremes.high:
         mean, std = extremes.low, 0.0
     else:
-        pull = row.median - row.mean
+        pull = median - row.mean
         mean = row.mean + pull * row.added / count
         std = math.sqrt((row.scatter + pull * pull * row.present * row.added / count) / (count - 1))
-    median = None if math.isnan(row.median) else row.median
-    return ColumnProfile(median, row.q1, row.q3, mean, std, extremes, finite_extremes)
+    return ColumnProfile(None if math.isnan(median) else median, q1, q3, mean, std, extremes, finite_extremes)
 
 
 def fill_with(readings: DataFrame, values: Mapping[str, float | None]) -> DataFrame:

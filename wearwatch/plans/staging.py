@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wearwatch.functions.frames import local_frame
 from wearwatch.operators.cleaning import HAS_VALID_KEYS, key_fault
 from wearwatch.operators.parsing import BLANK, OVERLONG, WELL_FORMED, coerce_types, key_sql, split_fields
-from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.files import exists
 from wearwatch.runtime.scratch import scratch_folder, scratch_scope
 from wearwatch.schema import KEYS, RAW_FIELDS, SPLITS, STAGED_TEXT
@@ -16,6 +15,8 @@ from wearwatch.sources.dataset import CSV, VERSIONS, Dataset, checked_write_id
 from wearwatch.sources.folder import Folder
 from wearwatch.sources.raw_files import read_raw_files
 
+_ACCOUNTS = ("overlong_lines", "staging_report")
+
 
 def stage_files(raw_folder: str, output: Folder, run_id: str | None = None) -> DataFrame:
     """Stage a folder of raw train and test files."""
@@ -29,21 +30,19 @@ def stage_lines(lines: DataFrame, output: Folder, run_id: str | None = None) ->
     each split's staged, rejected and skipped lines, its columns and its distinct engines.
     """
     run_id, datasets = checked_write_id(run_id), {split: output.dataset(split, STAGED_TEXT, CSV) for split in SPLITS}
-    overlong, report = output.dataset("overlong_lines"), output.dataset("staging_report")
-
-    def staged() -> DataFrame:
-        return reduce(DataFrame.union, [dataset.read() for dataset in datasets.values()])
-
-    if not (overlong.holds(run_id) and report.holds(run_id)):
+    if not all(output.dataset(name).holds(run_id) for name in _ACCOUNTS):
         with scratch_scope():
             set_aside = _deal_out(lines, datasets, scratch_folder(output.spark, (output / VERSIONS).path), run_id)
-            contents = {overlong: set_aside.where(OVERLONG), report: _report(staged(), set_aside)}
-            run_together(output.spark, [partial(dataset.replace, rows, run_id) for dataset, rows in contents.items()])
-    return staged()
+            accounts = [partial(set_aside.where, OVERLONG), partial(_report, datasets, set_aside)]
+            output.publish_all(dict(zip(_ACCOUNTS, accounts, strict=True)), run_id)
+    return reduce(DataFrame.union, [dataset.read() for dataset in datasets.values()])
 
 
-def _report(staged: DataFrame, set_aside: DataFrame) -> DataFrame:
-    engines = staged.selectExpr("split", f"{key_sql('engine_id')} AS engine_id")
+def _report(datasets: dict[str, Dataset], set_aside: DataFrame) -> DataFrame:
+    """Count what has been written. The split and a numeric engine lead a row unquoted, so the rest is not parsed."""
+    rows = set_aside.sparkSession.read.text([dataset.path for dataset in datasets.values()], pathGlobFilter="part-*")
+    leading = rows.where("NOT startswith(value, 'line_id')").selectExpr("split(value, ',', 4) AS fields")
+    engines = leading.selectExpr("fields[1] AS split", f"{key_sql('fields[2]')} AS engine_id")
     lines = engines.unionByName(set_aside.select("split", "field_count"), allowMissingColumns=True)
     return lines.groupBy("split").agg(
         F.expr("count_if(field_count IS NULL) AS staged_rows"),
