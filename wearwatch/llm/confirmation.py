@@ -31,8 +31,9 @@ from wearwatch.runtime.sizing import Limit, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# The members of an average block. Like every such limit it changes the layout of the work, never a result.
+# An average block has a task's share of the members, within these limits. They never change a result.
 BLOCK_DOCUMENTS = Limit("spark.wearwatch.llm.blockDocuments", 256)
+_MIN_DOCUMENTS = 64
 # A long text counts as one member for each so many shingles.
 _SHINGLES_PER_DOCUMENT = 2048
 _MAX_RARE_HOLDERS = 16
@@ -54,8 +55,8 @@ def confirm_links(candidates: DataFrame, settings: MinHashSettings) -> DataFrame
 
     ``candidates`` has a unique ``key``, ``doc_id``, ``text``, ``n_shingles``, ``cluster`` and ``centrality``.
     """
-    candidates = materialize(candidates)
-    capacity = BLOCK_DOCUMENTS.of(candidates.sparkSession)
+    spark, candidates = candidates.sparkSession, materialize(candidates)
+    capacity = min(BLOCK_DOCUMENTS.of(spark), max(candidates.count() // shuffle_partitions(spark), _MIN_DOCUMENTS))
     clusters = candidates.groupBy("cluster").agg(
         _blocks_for(F.lit(True), capacity).alias("blocks"),
         F.max(F.struct("centrality", "key"))["key"].alias("pivot"),
