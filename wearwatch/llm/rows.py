@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.skew import find_hot_keys, top_per_group
 from wearwatch.runtime.scratch import materialize
-from wearwatch.runtime.sizing import fits_broadcast, shuffle_partitions
+from wearwatch.runtime.sizing import fits_broadcast, input_bytes, shuffle_partitions
+
+_BROADCAST_FILE_BYTES = 128 << 20
 
 
 def document_key(*content: str) -> Column:
@@ -23,10 +25,10 @@ def packed(rows: DataFrame, key: Column) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join to a narrow, written table with one row per ``key``: inner, left, left semi or left anti.
 
-    The table is broadcast if a count shows that it is small. Otherwise the rows of hot keys are salted by the
+    The table is broadcast if it is small in both bytes and rows. Otherwise the rows of hot keys are salted by the
     task that reads them, which also spreads rows that are equal in every column.
     """
-    if fits_broadcast(lookup):
+    if input_bytes(lookup) <= _BROADCAST_FILE_BYTES and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     hot = find_hot_keys(rows, [key])
     if not hot:
