@@ -57,7 +57,7 @@ def test_nine_shared_words_are_clean_and_spans_count_from_the_start_of_their_tex
 
 def test_odd_documents_and_odd_items(spark, odd_documents):
     items = [(1, None), (2, "?!"), (3, "one"), (3, "one"), (None, prose(2, 20)), (4, prose(4, 12)), (4, "SAME line")]
-    items += [(5, " ".join(prose(3, 60_000).split()[-15:])), (6, prose(1, 10))]
+    items += [(5, " ".join(prose(3, 60_000).split()[-15:])), (6, prose(1, 10)), (7, "the the")]
     expected = list(zip([row[0] for row in ODD_DOCUMENTS], brute_force.contamination(ODD_TEXTS, items)))
 
     found = find_contamination(odd_documents, benchmark(spark, items)).collect()

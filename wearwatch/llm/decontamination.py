@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm.arrays import bounds_of, list_array, places_in, text_slices
-from wearwatch.llm.rows import document_key, join_lookup, packed, without_keys
+from wearwatch.llm.rows import document_key, join_lookup, let, packed, without_keys
 from wearwatch.llm.words import ALPHANUMERIC_LOWER, Words, gram_hashes
 from wearwatch.runtime.scratch import materialize
 from wearwatch.runtime.shipping import ship_with_tasks
@@ -78,7 +78,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     shared = join_lookup(_extended(hits).select("key", "span", "words"), item_windows, "words")
     found = shared.groupBy("key").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))["item_id"])).alias("item_ids"),
-        _merged(F.sort_array(F.collect_set("span"))).alias("spans"),
+        _merged(F.collect_set("span")).alias("spans"),
     )
     return scanned.drop("anchors"), materialize(found)
 
@@ -166,12 +166,12 @@ def _anchors(
 
 
 def _merged(spans: Column) -> Column:
-    """Join the sorted spans that overlap or touch."""
+    """Join the spans that overlap or touch, by finding the runs among the words that they cover."""
 
-    def absorb(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        widened = last.withField("end", F.greatest(last["end"], span["end"]))
-        joined = F.array_append(F.slice(done, 1, F.size(done) - 1), widened)
-        return F.when(last["end"] >= span["start"], joined).otherwise(F.array_append(done, span))
+    def runs(covered: Column) -> Column:
+        firsts = F.filter(covered, lambda word, at: ~F.get(covered, at - 1).eqNullSafe(word - 1))
+        lasts = F.filter(covered, lambda word, at: ~F.get(covered, at + 1).eqNullSafe(word + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start:long,end:long>>"), absorb)
+    words = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
+    return let(F.sort_array(F.array_distinct(words)), runs)
