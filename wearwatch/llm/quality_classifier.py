@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.frames import local_frame
-from wearwatch.llm.arrays import bounds_of, per_text, places_in, run_sums, text_slices
+from wearwatch.llm.arrays import bounds_of, per_text, places_in, run_sums, slices_of
 from wearwatch.llm.rows import document_key
 from wearwatch.llm.words import SPACED, Words, code_points, utf8_of
 from wearwatch.runtime.scratch import materialize
@@ -25,6 +26,7 @@ from wearwatch.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_TRAINING_SLICE_BYTES = 1 << 18
 _SPACE = ord(" ")
 _ODD = np.uint32(0x9E3779B1)
 
@@ -68,22 +70,18 @@ class SubwordClassifier:
         model depends on the rows and the seed, not on their layout. Without examples it scores everything 0.5.
         """
         examples = _sample(documents, labels, settings)
-        bags = [bag for batch in text_slices(examples.to_batches()) for bag in _bags(batch["text"], settings)]
-        targets = examples["label"].to_pylist()
-
         random = np.random.default_rng(settings.seed)
         embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
         weights = random.normal(0, settings.dimensions**-0.5, (2, settings.dimensions)).astype(np.float32)
         bias = np.zeros(2, np.float32)
-        epochs = max(settings.epochs, math.ceil(settings.min_updates / max(len(bags), 1)))
-        turns = [example for _ in range(epochs) for example in random.permutation(len(bags))]
-        for turn, example in enumerate(turns):
-            buckets, shares = bags[example]
+        epochs = max(settings.epochs, math.ceil(settings.min_updates / max(len(examples), 1)))
+        turns = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+        for turn, (buckets, shares, label) in enumerate(_bags(examples, turns, settings)):
             rows = embeddings.take(buckets, axis=0)
             mean = shares @ rows
             logits = weights @ mean + bias
             error = np.exp(logits - np.logaddexp.reduce(logits))
-            error[targets[example]] -= 1
+            error[label] -= 1
             error *= settings.learning_rate * (1 - turn / len(turns))
             if len(buckets):
                 # Scaled so that the mean moves equally far, however many rows a text has.
@@ -139,7 +137,9 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: ClassifierSetting
     return fitting.toArrow().sort_by([("turn", "ascending"), ("key", "ascending")])
 
 
-def _features(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(
+    texts: pa.Array | pa.ChunkedArray, settings: ClassifierSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Give the buckets of the words, then those of the n-grams of each length, with each text's bounds among them.
 
     An n-gram lies within one word and may include the space on either side of it. A mean of such features cannot
@@ -165,10 +165,18 @@ def _features(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[n
             yield hashes.take(starts) >> (32 - settings.bucket_bits), np.searchsorted(starts, bounds)
 
 
-def _bags(texts: pa.Array, settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Give each text's distinct buckets with their shares of its features."""
-    features = list(_features(texts, settings))
-    for text in range(len(texts)):
-        own = np.concatenate([buckets[bounds[text] : bounds[text + 1]] for buckets, bounds in features])
-        buckets, counts = np.unique(own, return_counts=True)
-        yield buckets, (counts / max(len(own), 1)).astype(np.float32)
+def _bags(
+    examples: pa.Table, turns: np.ndarray, settings: ClassifierSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Give for each turn its example's distinct buckets, their shares of its features, and its label.
+
+    The features are several times the size of the texts, so they are made when they are needed and not kept.
+    """
+    sizes = pc.binary_length(examples["text"]).fill_null(0).to_numpy() + 1
+    for some in slices_of(sizes[turns], _TRAINING_SLICE_BYTES):
+        chosen = examples.take(turns[some])
+        features = list(_features(chosen["text"], settings))
+        for text, label in enumerate(chosen["label"].to_pylist()):
+            own = np.concatenate([buckets[bounds[text] : bounds[text + 1]] for buckets, bounds in features])
+            buckets, counts = np.unique(own, return_counts=True)
+            yield buckets, (counts / max(len(own), 1)).astype(np.float32), label
