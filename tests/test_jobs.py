@@ -341,6 +341,23 @@ def test_the_command_line_runs_the_stores_regular_jobs_under_one_run_id(store, u
     assert "check_cycle_gaps" in capsys.readouterr().out
 
 
+def test_the_command_line_sets_the_masters_format_the_fences_and_the_cap(spark, odd_dir, folder):
+    options = ["--master-format", "csv", "--fence-factor", "0", "--rul-cap", "140"]
+
+    cli.main(["query", "clean_and_export_master", odd_dir, "--output", folder.path, *options])
+
+    master = spark.read.csv(f"{folder.path}/master", header=True).toPandas()
+    sensor = master.sensor_02.astype(float)
+    assert master.rul_capped.astype(int).max() == 140 and (sensor == sensor.max()).mean() >= 0.25
+
+
+def test_the_command_line_applies_an_export(store, odd_dir, folder, capsys):
+    cli.main(["apply", folder.path, f"{odd_dir}/fact_updates.parquet"])
+
+    assert store.fact.read().count() == run_duckdb(SQL["upsert_fact_readings"], odd_dir).num_rows
+    assert "list_position" in capsys.readouterr().out
+
+
 def test_the_command_line_stages_validates_and_ties_labels(folder, tmp_path, capsys):
     for name, text in {"train_a": "1 1 0.5\n1 0 0.5\n", "test_a": "4711 1\n", "RUL_a": "93\n"}.items():
         (tmp_path / f"{name}.txt").write_text(text)

@@ -1,11 +1,15 @@
 """The models, against brute-force versions in NumPy and against held-out labels."""
 
+import re
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import load, table
+from tests.support import load, plan_of, table
+from wearwatch.functions import neighbours
 from wearwatch.functions.frames import local_frame
 from wearwatch.functions.neighbours import close_pairs, nearest
 from wearwatch.models import components, linear, novelty, predictors, tuning, wear_curves
@@ -245,8 +249,10 @@ def test_nearest_is_exact_in_a_dense_cloud_with_few_pairs_per_probe(large_spark)
         for name, values in (("probe", points), ("id", cloud))
     )
 
-    pairs = close_pairs(probes, candidates, 5).toPandas()
+    with mock.patch.object(neighbours, "materialize", wraps=neighbours.materialize) as written:
+        pairs = close_pairs(probes, candidates, 5).toPandas()
 
+    assert not re.search("Cartesian|NestedLoop", "".join(plan_of(call.args[0]) for call in written.call_args_list))
     assert pairs.groupby("probe").size().max() < 1000
     for probe, point in enumerate(points):
         closest = np.sort(np.linalg.norm(cloud - point, axis=1))[:5]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.skew import top_per_group
 from wearwatch.runtime.scratch import materialize
-from wearwatch.runtime.sizing import fits_broadcast
+from wearwatch.runtime.sizing import fits_broadcast, shuffle_partitions
 
 AXES = ("x", "y", "z")
 
@@ -42,19 +42,27 @@ def close_pairs(probes: DataFrame, candidates: DataFrame, count: int) -> DataFra
     points = top_per_group(candidates, AXES, match_ids, count).withColumnsRenamed({axis: f"_{axis}" for axis in AXES})
     points = materialize(points)
     size, extent = points.agg(F.count("*"), _extent()).first()
-    extent, side = extent if size > _CROWDED * count else None, math.inf
-    frontier = probes.withColumns({"_cell": _cell(side), "_bound": F.lit(math.inf)})
+    # Cells as wide as the whole cloud cover it with at most two per axis.
+    side = _covering_side(extent or 1.0)
+    roots = [cell for (cell,) in points.select(_cell(side)).distinct().collect()]
+    probe = [*(name for name in probes.columns if name not in AXES), *AXES]
+    frontier = probes.withColumns({"_cell": F.explode(F.lit(roots).cast("array<long>")), "_bound": F.lit(math.inf)})
+    extent = extent if size > _CROWDED * count else None
     while extent is not None:
-        finer = min(side, 2.0 ** math.ceil(math.log2(extent))) / _SPLITS_PER_AXIS
-        frontier, side = materialize(_descend(frontier, _cells(points, side, finer), probes.columns, count)), finer
+        finer = min(side, _covering_side(extent)) / _SPLITS_PER_AXIS
+        frontier, side = materialize(_descend(frontier, _cells(points, side, finer), probe, count)), finer
         extent = frontier.where(F.col("_size") > _CROWDED * count).agg(F.max("_extent")).first()[0]
     pairs = _join(frontier, points.withColumn("_cell", _cell(side)))
     return pairs.withColumn("distance", _length("{0} - _{0}")).where("distance <= _bound")
 
 
+def _covering_side(extent: float) -> float:
+    return 2.0 ** math.ceil(math.log2(extent))
+
+
 def _cell(side: float) -> Column:
     """Name a point's cell. Sides are powers of two, so the division is exact and cells nest."""
-    scaled = [F.col(f"_{axis}") / side if math.isfinite(side) else F.lit(0.0) for axis in AXES]
+    scaled = [F.col(f"_{axis}") / side for axis in AXES]
     return F.xxhash64(*(F.rint(value) - (F.rint(value) > value).cast("int") + 0.0 for value in scaled))
 
 
@@ -71,7 +79,9 @@ def _descend(frontier: DataFrame, cells: DataFrame, probe: list[str], count: int
         "_near": _length("greatest(_min_{0} - {0}, {0} - _max_{0}, 0)"),
         "_far": _length("greatest({0} - _min_{0}, _max_{0} - {0})"),
     }
-    children = _join(frontier.select(*probe, "_cell"), cells).withColumns(reach)
+    # Dealing out the probes before they fan out spares the windows a shuffle of all their cells.
+    parents = frontier.select(*probe, "_cell").repartition(shuffle_partitions(frontier.sparkSession), probe[0])
+    children = _join(parents, cells).withColumns(reach)
     own = Window.partitionBy(*probe).orderBy("_far")
     enough = children.withColumn("_enough", F.sum("_size").over(own) >= count)
     everywhere = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -56,7 +56,7 @@ def publish_for_managers(
     model: StarModel,
     log: DataFrame,
     output: Folder,
-    scopes: Iterable[str] = (),
+    scopes: Iterable[str] | None = None,
     selection: Selection = EVERYTHING,
     run_id: str | None = None,
 ) -> DataFrame:
@@ -65,7 +65,7 @@ def publish_for_managers(
     Gives each dataset's rows, distinct engines and sum of absolute doubles, as read back. Without scopes the
     whole fleet's datasets go to ``<page>/<dataset>``, and their scope is null.
     """
-    scopes = list(dict.fromkeys(scopes))
+    scopes = list(dict.fromkeys(scopes or ()))
     if scopes:
         places = _publish_scopes(model, log, output, scopes, selection, run_id)
     else:

@@ -60,7 +60,7 @@ def publish_manager_dashboards(
     data_dir: str,
     output: str | None = None,
     run_id: str | None = None,
-    scopes: Sequence[str] = REGIMES,
+    scopes: Sequence[str] | None = REGIMES,
     selection: Selection = WORN,
 ) -> DataFrame:
     """Publish the four pages for each fleet manager's engines under a selection, and describe every dataset."""
