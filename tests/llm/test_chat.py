@@ -97,3 +97,17 @@ def test_any_text_survives_and_a_long_conversation_is_cut_into_bounded_segments(
 
 def test_an_empty_log_gives_no_conversations(spark):
     assert digest_conversations(format_conversations(log_of(spark, []))).collect() == []
+
+
+def test_a_message_that_is_regenerated_very_often_keeps_its_role_and_last_attempt(spark):
+    log = spark.range(30_000).selectExpr(
+        "1L AS conv_id",
+        "0L AS turn",
+        "0L AS message_id",
+        "id AS seq",
+        "CASE WHEN id = 0 THEN 'open' WHEN id % 3 = 0 THEN 'regenerate' ELSE 'delta' END AS kind",
+        "if(id = 0, 'assistant', NULL) AS role",
+        "concat(id, ';') AS text",
+    )
+
+    assert conversations(format_conversations(log.union(log))) == {1: [("assistant", "29997;29998;29999;")]}

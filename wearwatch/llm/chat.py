@@ -68,9 +68,7 @@ def format_conversations(events: DataFrame, settings: ChatSettings = ChatSetting
         "message_id",
         F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "role", "text").alias("event"),
     )
-    by_message = log.repartition("conv_id", "block").groupBy("conv_id", "block", "turn", "message_id")
-    histories = by_message.agg(F.sort_array(F.collect_set("event")).alias("history"))
-    return _render(_fold(histories), settings)
+    return _render(_fold(log.repartition("conv_id", "block")), settings)
 
 
 def read_turns(segments: DataFrame) -> DataFrame:
@@ -126,14 +124,20 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     return ordered.drop("segment").mapInArrow(digest_all, schema)
 
 
-def _fold(histories: DataFrame) -> DataFrame:
-    """Reduce each sorted history to its last role and the text from its last restart on."""
-    history = F.col("history")
-    restart = F.array_max(F.transform(history, lambda event, place: F.when(event["appends"], 0).otherwise(place)))
-    standing = histories.withColumn("standing", F.slice(history, restart + 1, F.size(history)))
-    role = F.coalesce(F.try_element_at(F.array_compact(history["role"]), F.lit(-1)), F.lit(""))
-    final = standing.withColumns({"role": role, "text": F.array_join("standing.text", "")})
-    return final.where("standing[0].kind != 'delete'").drop("history", "standing")
+def _fold(log: DataFrame) -> DataFrame:
+    """Reduce each message's events to its last role and the text from its last restart on.
+
+    Superseded events only pass through a sort, which can spill, so no more than the final text is gathered.
+    """
+    message, event = ("conv_id", "block", "turn", "message_id"), F.col("event")
+    later = Window.partitionBy(*message).orderBy(event.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    marked = log.withColumn("stands", F.count_if(~event["appends"]).over(later) == 0)
+    folded = marked.groupBy(*message).agg(
+        F.sort_array(F.collect_set(F.when(F.col("stands"), event))).alias("standing"),
+        F.max(F.when(event["role"].isNotNull(), event.dropFields("text")))["role"].alias("role"),
+    )
+    final = folded.where("standing[0].kind != 'delete'")
+    return final.selectExpr(*message, "coalesce(role, '') AS role", "array_join(standing.text, '') AS text")
 
 
 def _render(messages: DataFrame, settings: ChatSettings) -> DataFrame:
