@@ -86,3 +86,18 @@ def test_a_budget_beyond_the_limit_takes_everything_twice(spark):
 
 def test_an_empty_table_gives_an_empty_mix(no_documents):
     assert mix_documents(no_documents, cyclic_weights(no_documents, (5, 2, 1))).collect() == []
+
+
+def test_a_large_group_of_equal_rows_is_written_by_many_tasks(large_spark):
+    large_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = documents(large_spark, [(None, "all the same")] * 600 + [(doc_id, "one of many") for doc_id in range(1200)])
+    twice = MixSettings(budget=2)
+
+    with mock.patch.object(mixing, "_EQUAL_ROWS_PER_BLOCK", 16):
+        mixed = mix_documents(rows, weights_of(large_spark, a=1.0), twice)
+    written = tuples(mixed.select("doc_id", "copy", F.spark_partition_id()))
+
+    assert Counter(row[:2] for row in written) == {
+        (doc_id, copy): 600 if doc_id is None else 1 for doc_id in (None, *range(1200)) for copy in (1, 2)
+    }
+    assert max(Counter(task for doc_id, _, task in written if doc_id is None).values()) < 400

@@ -59,17 +59,27 @@ def plan_mix(documents: DataFrame, weights: DataFrame, settings: MixSettings = M
     has size 0 and no copies. Rows with a null or repeated id, and equal rows, each count and are decided on
     their own. Other columns are ignored, and an empty table gives an empty plan.
     """
-    return _keyed_plan(documents, weights, settings).drop("key")
+    return _keyed_plan(documents, weights, settings).drop("key", "block")
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """Give each row as often as ``plan_mix`` decides, numbered from 1 in ``copy``, which replaces any such column."""
-    plan = materialize(_keyed_plan(documents, weights, settings).select("key", "copies"))
+    plan = materialize(_keyed_plan(documents, weights, settings).select("key", "block", "copies"))
     rows = one_row_per_key(packed(documents.drop("copy"), document_key("source", "text")), plan)
-    taken = rows.join(plan.where("copies > 0"), "key")
+    taken = _once_per_block(rows, plan).join(plan.where("copies > 0"), ["key", "block"])
     return taken.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
+def _once_per_block(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Repeat a row for each ``block`` of its equals, so that a large group of them is written by many tasks."""
+    further = plan.where("block > 0")
+    if further.isEmpty():
+        return rows.withColumn("block", F.lit(0))
+    last_blocks = materialize(further.groupBy("key").agg(F.max("block").alias("last_block")))
+    blocks = F.expr("explode(sequence(0, coalesce(last_block, 0))) AS block")
+    return join_lookup(rows, last_blocks, "key", "left").select("key", "row", blocks)
+
+
 def _keyed_plan(documents: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     sizes = _numbered_sizes(documents)
     rated = join_lookup(sizes, _targets(sizes, weights, settings), "source_key")
@@ -82,7 +92,8 @@ def _keyed_plan(documents: DataFrame, weights: DataFrame, settings: MixSettings)
     copies = F.expr("CAST(if(size > 0, floor(rate) + coalesce(extra, 0), 0) AS INT)")
     decided = rated.join(winners, "unit", "left").withColumn("copies", copies)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return decided.select("doc_id", "size", "source_size", "target", taken, "copies", "source", "key")
+    block = F.expr(f"(number - 1) div {_EQUAL_ROWS_PER_BLOCK}").alias("block")
+    return decided.select("doc_id", "size", "source_size", "target", taken, "copies", "source", "key", block)
 
 
 def _numbered_sizes(documents: DataFrame) -> DataFrame:
