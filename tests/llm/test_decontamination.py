@@ -80,3 +80,13 @@ def test_winnowing_keeps_a_fingerprint_in_every_window_but_few_in_all():
     places, _ = select_fingerprints(hashes, np.zeros(5000, int), window=10, gram=5)
 
     assert np.diff(places).max() <= 6 and len(places) / 5000 == pytest.approx(2 / 7, abs=0.02)
+
+
+def test_a_passage_that_many_items_and_documents_share_drops_exactly_its_holders(large_spark):
+    shared = prose(0, 14)
+    items = benchmark(large_spark, [(item_id, f"{shared} {prose(item_id, 12)}") for item_id in range(1000, 1300)])
+    texts = [(doc_id, f"{prose(doc_id, 20)} {'' if doc_id % 3 else shared}") for doc_id in range(1, 301)]
+
+    kept = drop_contaminated(documents(large_spark, texts), items)
+
+    assert sorted(tuples(kept, "doc_id", "text")) == [(doc_id, text) for doc_id, text in texts if doc_id % 3]

@@ -40,8 +40,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     id are checked like any other. Items that share an ``item_id`` count as one, as do those without one. Other
     columns are ignored, and an empty benchmark contaminates nothing.
     """
-    scanned, hits = _scan(documents, benchmark, window, gram)
-    anchored = scanned.where("anchored").join(hits, "key", "left")
+    scanned, candidates, item_windows = _scan(documents, benchmark, window, gram)
+    anchored = scanned.where("anchored").join(_items_and_spans(candidates, item_windows), "key", "left")
     found = anchored.unionByName(scanned.where("NOT anchored"), allowMissingColumns=True)
     spans = F.coalesce("spans", F.array())
     return found.select(
@@ -55,32 +55,41 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """Keep, with all their columns, the rows in which ``find_contamination`` finds nothing."""
-    _, hits = _scan(documents, benchmark, window, gram)
+    """Keep, with all their columns, the rows in which ``find_contamination`` finds nothing.
+
+    No items are listed, so a passage costs the same however many of them hold it.
+    """
+    _, candidates, item_windows = _scan(documents, benchmark, window, gram)
+    hits = join_lookup(candidates, materialize(item_windows.select("words").distinct()), "words", "left_semi")
     return without_keys(packed(documents, document_key("text")), hits).select("row.*")
 
 
-def _scan(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """Give a narrow row per document, and the items and spans of each contaminated ``key``."""
+def _scan(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Give a narrow row per document, the documents' windows around shared fingerprints, and the items' windows."""
     if not 1 <= gram <= window:
         raise ValueError("Winnowing needs 1 <= gram <= window")
     items = _with_anchors(benchmark.select("item_id", "text").distinct(), range(1, window + 1), gram)
     item_anchors = materialize(items.select("item_id", F.inline("anchors")))
     fingerprints = materialize(item_anchors.select("fingerprint").distinct())
-    owners = F.sort_array(F.collect_set(F.struct("item_id"))).alias("items")
-    item_windows = materialize(_extended(item_anchors).groupBy("words").agg(owners))
     windows = [length for (length,) in item_anchors.select("window").distinct().collect()]
 
     texts = documents.select(document_key("text").alias("key"), "doc_id", "text")
     scanned = _with_anchors(texts, windows or [window], gram, _bitmap(fingerprints))
     scanned = materialize(scanned.withColumn("anchored", F.size("anchors") > 0))
     hits = join_lookup(scanned.select("key", F.inline("anchors")), fingerprints, "fingerprint", "left_semi")
-    shared = join_lookup(_extended(hits).select("key", "span", "words"), item_windows, "words")
+    candidates = _extended(hits).select("key", "span", "words")
+    return scanned.drop("anchors"), candidates, _extended(item_anchors).select("item_id", "words")
+
+
+def _items_and_spans(candidates: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Match the windows word for word, and give the ``item_ids`` and ``spans`` of each contaminated ``key``."""
+    owners = F.sort_array(F.collect_set(F.struct("item_id"))).alias("items")
+    shared = join_lookup(candidates, materialize(item_windows.groupBy("words").agg(owners)), "words")
     found = shared.groupBy("key").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))["item_id"])).alias("item_ids"),
         _merged(F.collect_set("span")).alias("spans"),
     )
-    return scanned.drop("anchors"), materialize(found)
+    return materialize(found)
 
 
 def _extended(anchors: DataFrame) -> DataFrame:
