@@ -3,8 +3,10 @@
 import json
 import os
 import random
+import re
 from itertools import pairwise, product
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_DOCUMENTS
 from tests.support import tuples
-from wearwatch.llm import queries
+from wearwatch.llm import queries, token_counts
 from wearwatch.llm.token_counts import CompiledTokenizer, count_tokens
 from wearwatch.llm.transducers import Merger, Merges
 
@@ -86,3 +88,12 @@ def test_the_merger_equals_plain_merging_even_when_its_table_starts_afresh(seed)
 def test_another_kind_of_tokenizer_is_refused(no_documents, path):
     with pytest.raises(ValueError, match="can be compiled"):
         count_tokens(no_documents, path.with_name("byte_bpe_50k.json"))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *" \t\x0b\x0c\r"])).map("".join), min_size=1, max_size=4))
+def test_cutting_texts_into_parts_changes_no_count(compiled, library_count, texts):
+    tiny_part = re.compile(re.sub(r"\{1,\d+\}", "{1,2}", token_counts._PART.pattern))
+
+    with mock.patch.multiple(token_counts, _PART=tiny_part, _SLICE_BYTES=8):
+        assert compiled.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))

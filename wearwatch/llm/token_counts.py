@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wearwatch.llm.arrays import bounds_of, map_slices, run_sums
+from wearwatch.llm.arrays import bounds_of, map_slices, run_sums, slices_of
 from wearwatch.llm.transducers import (
     LETTER,
     MARK,
@@ -35,6 +35,8 @@ from wearwatch.runtime.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SLICE_BYTES = 2 << 20
+# A long text is counted in parts that end before white space, which no piece and no normal form reaches across.
+_PART = re.compile(r"(?s).{1,65536}[^ \t-\r]*")
 _UNCLASSIFIED = 255
 # Texts without any of these characters are in normal form, and their lower case is the same in every version.
 _BEYOND_LATIN = re.compile("[^\x00-ɏ]")
@@ -56,7 +58,14 @@ class CompiledTokenizer:
     def count(self, texts: pa.Array) -> pa.Array:
         """Give the number of tokens of each text. A special token's string counts as one and separates pieces."""
         plain, n_special = zip(*(self._special.subn(" ", text) for text in strings_of(texts)), strict=True)
-        normal = [f"{self._normalised(text)} " for text in plain]
+        cut = [_PART.findall(text) or [""] for text in plain]
+        parts = [part for own in cut for part in own]
+        sizes = np.array([len(part) + 1 for part in parts])
+        counts = np.concatenate([self._count_plain(parts[some]) for some in slices_of(sizes, _SLICE_BYTES)])
+        return pa.array(run_sums(counts, bounds_of([len(own) for own in cut]), np.int64) + n_special)
+
+    def _count_plain(self, texts: list[str]) -> np.ndarray:
+        normal = [f"{self._normalised(text)} " for text in texts]
         characters = code_points("".join(normal))
         kinds = self._classified(characters)
         kept = np.flatnonzero(kinds != SPACE)
@@ -67,7 +76,7 @@ class CompiledTokenizer:
         distinct = (piece.decode("utf-32-le").encode() for piece in pieces.dictionary.to_pylist())
         counts = np.array(self._merger.count(distinct), np.int64).take(pieces.indices.to_numpy())
         bounds = np.searchsorted(kept.take(starts), bounds_of([len(text) for text in normal]))
-        return pa.array(run_sums(counts, bounds, np.int64) + n_special)
+        return run_sums(counts, bounds, np.int64)
 
     def _normalised(self, text: str) -> str:
         if text.isascii() or not _BEYOND_LATIN.search(text):
