@@ -1,8 +1,10 @@
 """The classifier is right on held-out labels, and scores whole texts and nothing else."""
 
 import zlib
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
@@ -85,3 +87,17 @@ def test_training_on_odd_rows_and_on_none(spark, odd_documents, no_documents):
     assert odd.score(odd_documents).where("score BETWEEN 0 AND 1").count() == len(ODD_DOCUMENTS)
     assert set(tuples(untrained.score(odd_documents), "score")) == {(0.5,)}
     assert untrained.score(no_documents).collect() == []
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 7, 64])
+def test_features_do_not_depend_on_where_a_long_text_is_cut(stretch):
+    texts = pa.array([prose(1, 40), None, "", "a", junk(2, 10), "é😀" * 50])
+
+    def bags():
+        features = list(quality_classifier._features(texts, ClassifierSettings()))
+        own = zip(*(np.split(buckets, bounds[1:-1]) for buckets, bounds in features), strict=True)
+        return [sorted(np.concatenate(parts)) for parts in own]
+
+    whole = bags()
+    with mock.patch.object(quality_classifier, "_STRETCH_CHARS", stretch):
+        assert bags() == whole

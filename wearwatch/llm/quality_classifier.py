@@ -27,6 +27,8 @@ from wearwatch.runtime.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _TRAINING_SLICE_BYTES = 1 << 18
+# N-grams take many times the memory of their text, so they are made for this many characters at a time.
+_STRETCH_CHARS = 1 << 22
 _SPACE = ord(" ")
 _ODD = np.uint32(0x9E3779B1)
 
@@ -154,15 +156,23 @@ def _features(
         yield np.full(len(echoes), distance, np.uint32), np.searchsorted(echoes, words.bounds)
 
     padded = [f" {text.translate(SPACED).decode(errors='replace')} " for text in utf8_of(texts)]
-    characters, bounds = code_points("".join(padded)), bounds_of([len(text) for text in padded])
+    joined, bounds = "".join(padded), bounds_of([len(text) for text in padded])
+    for first in range(0, len(joined), _STRETCH_CHARS):
+        characters = code_points(joined[first : first + _STRETCH_CHARS + max(settings.gram_lengths)])
+        for hashes, unbroken in _character_grams(characters, settings.gram_lengths):
+            starts = np.flatnonzero(unbroken[:_STRETCH_CHARS])
+            yield hashes.take(starts) >> (32 - settings.bucket_bits), np.searchsorted(starts, bounds - first)
+
+
+def _character_grams(characters: np.ndarray, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give for each length the hash of the n-gram that starts at each place, and whether it lies within a word."""
     in_word = characters != _SPACE
     hashes, unbroken = characters * _ODD, np.ones(len(characters), bool)
-    for length in range(2, max(settings.gram_lengths) + 1):
+    for length in range(2, max(lengths) + 1):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[length - 1 :]) * _ODD
         unbroken = unbroken[:-1] & (in_word[length - 2 : -1] if length > 2 else in_word[:-1] | in_word[1:])
-        if length in settings.gram_lengths:
-            starts = np.flatnonzero(unbroken)
-            yield hashes.take(starts) >> (32 - settings.bucket_bits), np.searchsorted(starts, bounds)
+        if length in lengths:
+            yield hashes, unbroken
 
 
 def _bags(
