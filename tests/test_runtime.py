@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import Stop, plan_of
-from wearwatch.functions.skew import join_engines
+from wearwatch.functions.skew import find_hot_keys, join_engines
 from wearwatch.runtime import sizing
 from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.scratch import materialize, scratch_scope, shared_folder
@@ -44,6 +44,16 @@ def test_engines_are_broadcast_only_up_to_the_limit(large_spark, limit, is_broad
     assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast and joined.count() == 500
 
 
+def test_known_counts_give_the_same_hot_keys_without_grouping_the_rows_again(large_spark):
+    readings = large_spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS engine_id")
+    repeated = readings.groupBy("engine_id").count().where("count > 1")
+
+    with mock.patch.object(readings, "groupBy", side_effect=Stop):
+        hot = find_hot_keys(readings, ["engine_id"], repeated)
+
+    assert hot == find_hot_keys(readings, ["engine_id"]) and hot.values == [(0,)]
+
+
 def test_a_single_row_group_is_spread_unless_it_is_tiny(spark):
     tiny, sizeable = (materialize(spark.range(0, rows, numPartitions=1)) for rows in (100, 400_000))
 

@@ -44,12 +44,15 @@ class HotKeys:
         return reduce(operator.or_, map(equals, self.values), F.lit(False))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows per key, reading only the key columns. Without keys the whole table is one group."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> HotKeys:
+    """Count the rows per key, reading only the key columns. Without keys the whole table is one group.
+
+    A caller that has the ``counts`` already, as the keys and then their number of rows, saves that shuffle.
+    """
     if is_small(rows):
         return HotKeys(keys)
     floor, tasks = MIN_HOT_ROWS.of(rows.sparkSession), shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts = (rows.groupBy(*keys).count() if counts is None else counts).toDF(*keys, "_rows")
     largest = counts.where(f"_rows > {floor}").orderBy(F.desc("_rows")).take(tasks * _PIECES_PER_PARTITION)
     task_rows = rows.count() // tasks if largest else 0
     piece_rows = max(floor, task_rows // _PIECES_PER_PARTITION)
