@@ -22,15 +22,18 @@ def packed(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key.alias("key"), F.struct("*").alias("row"))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
     """Join to a narrow, written table with one row per ``key``: inner, left, left semi or left anti.
 
-    The table is broadcast if it is small in both bytes and rows. Otherwise the rows of hot keys are salted by the
-    task that reads them, which also spreads rows that are equal in every column.
+    The table is broadcast if it is small. Otherwise the rows of hot keys are salted by the task that reads them,
+    which also spreads rows that are equal in every column. Finding those keys takes a shuffle of its own, unless
+    each key's rows are ``counted_in`` a column of the table.
     """
-    if input_bytes(lookup) <= _BROADCAST_FILE_BYTES and fits_broadcast(lookup):
+    if _may_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(rows, [key], lookup.select(key, counted_in) if counted_in else None)
     if not hot:
         return rows.join(lookup, key, how)
     salts = F.when(hot.match, shuffle_partitions(rows.sparkSession)).otherwise(1)
@@ -39,6 +42,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def _may_broadcast(lookup: DataFrame) -> bool:
+    """Bound the bytes, the rows and the elements of lists, which can take far less room in a file than in memory."""
+    elements = [lookup.select(F.explode(name)) for name, kind in lookup.dtypes if kind.startswith("array")]
+    return input_bytes(lookup) <= _BROADCAST_FILE_BYTES and all(map(fits_broadcast, [lookup, *elements]))
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Leave out the packed rows whose ``key`` is listed."""
     return join_lookup(rows, materialize(keys.select("key").distinct()), "key", "left_anti")
