@@ -10,11 +10,12 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 from tests.support import plan_of, tuples
 from wearwatch.functions.frames import local_frame
-from wearwatch.llm import confirmation, queries
+from wearwatch.llm import confirmation, near_duplicates, queries
 from wearwatch.llm.components import connected_components
 from wearwatch.llm.minhash import MinHashSettings, estimated_similarity, sign
 from wearwatch.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from wearwatch.llm.rows import join_lookup
+from wearwatch.runtime import sizing
 
 
 def numbered(first, last):
@@ -115,3 +116,24 @@ def test_a_lookup_that_is_not_broadcast_spreads_a_hot_key_over_tasks(large_spark
 
     assert joined.count() == 3000 and "Broadcast" not in plan_of(joined)
     assert len({task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 0}) > 2
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (11, False)])
+def test_the_elements_of_lists_count_towards_the_limit_of_a_broadcast(large_spark, length, is_broadcast):
+    large_spark.conf.set(sizing.BROADCAST_ROWS.key, 50)
+    lookup = large_spark.range(5).selectExpr("id AS key", f"array_repeat(id, {length}) AS items")
+
+    joined = join_lookup(large_spark.range(20).toDF("key"), lookup, "key")
+
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
+def test_the_many_texts_of_one_id_meet_only_their_own_candidates(spark, monkeypatch):
+    clustered, members = near_duplicates._clustered, []
+    monkeypatch.setattr(near_duplicates, "_clustered", lambda *given: members.append(clustered(*given)) or members[-1])
+    texts = [row for seed in range(1, 41) for row in [(500, prose(seed, 80)), (seed, f"{prose(seed, 80)} more")]]
+
+    found = find_near_duplicates(documents(spark, [*texts, (600, prose(600, 80))]))
+
+    assert set(tuples(found, "doc_id", "component_id")) == {(600, 600), *((doc_id, 1) for doc_id, _ in texts)}
+    assert tuples(members[0].groupBy("cluster").count(), "count") == [(2,)] * 40

@@ -33,7 +33,8 @@ def find_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
 
     first = F.min(F.struct("doc_id", "key", "n_shingles", "signature")).alias("first")
     sets = linkable.groupBy("set_digest").agg(first, F.count("*").alias("copies"))
-    representatives = materialize(sets.select("set_digest", "copies", "first.*"))
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    representatives = materialize(sets.select(set_id, "set_digest", "copies", "first.*"))
     firsts = representatives.where("copies > 1").select("set_digest", F.col("doc_id").alias("first_id"))
     copies = join_lookup(linkable.select("set_digest", "doc_id"), firsts, "set_digest").select("doc_id", "first_id")
 
@@ -54,22 +55,25 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
 
 
 def _clustered(representatives: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Give the representatives that have a candidate, with their ``cluster`` and their ``centrality`` in it."""
-    bands = representatives.select("doc_id", F.posexplode("signature").alias("band", "minima"))
-    placed = bands.select("doc_id", F.xxhash64("band", "minima").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("other_id"))
-    sharing = materialize(join_lookup(placed, materialize(buckets.where("size > 1")), "bucket"))
-
-    few = sharing.where(F.col("size") <= _PAIRED_BUCKET_SIZE).select("bucket", "doc_id")
-    pairs = few.join(few.toDF("bucket", "other_id"), "bucket").where("other_id < doc_id").drop("bucket").distinct()
-    signatures = representatives.select("doc_id", "signature")
+    """Give the representatives that have a candidate, with their ``cluster`` and their ``centrality`` in it.
+
+    They go by their unique ``set_id``, so that no join multiplies the many texts that one ``doc_id`` may have.
+    """
+    bands = representatives.select("set_id", F.posexplode("signature").alias("band", "minima"))
+    placed = bands.select("set_id", F.xxhash64("band", "minima").alias("bucket"))
+    buckets = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("set_id").alias("other_id"))
+    sharing = materialize(join_lookup(placed, materialize(buckets.where("size > 1")), "bucket", counted_in="size"))
+
+    few = sharing.where(F.col("size") <= _PAIRED_BUCKET_SIZE).select("bucket", "set_id")
+    pairs = few.join(few.toDF("bucket", "other_id"), "bucket").where("other_id < set_id").drop("bucket").distinct()
+    signatures = representatives.select("set_id", "signature")
     estimate = estimated_similarity(F.col("signature"), F.col("other_signature"), settings)
-    likely = pairs.join(signatures, "doc_id").join(signatures.toDF("other_id", "other_signature"), "other_id")
-    likely = likely.where(estimate >= settings.least_estimate).select("doc_id", "other_id")
-    crowded = sharing.where(F.col("size") > _PAIRED_BUCKET_SIZE).select("doc_id", "other_id")
+    likely = pairs.join(signatures, "set_id").join(signatures.toDF("other_id", "other_signature"), "other_id")
+    likely = likely.where(estimate >= settings.least_estimate).select("set_id", "other_id")
+    crowded = sharing.where(F.col("size") > _PAIRED_BUCKET_SIZE).select("set_id", "other_id")
     roots = connected_components(likely.union(crowded))
 
-    clusters = roots.union(roots.select("root", "root").distinct()).toDF("doc_id", "cluster")
-    centrality = sharing.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
-    sizes = representatives.select("doc_id", "key", "n_shingles")
-    return materialize(clusters.join(centrality, "doc_id").join(sizes, "doc_id"))
+    clusters = roots.union(roots.select("root", "root").distinct()).toDF("set_id", "cluster")
+    centrality = sharing.groupBy("set_id").agg(F.sum("size").alias("centrality"))
+    sizes = representatives.select("set_id", "doc_id", "key", "n_shingles")
+    return materialize(clusters.join(centrality, "set_id").join(sizes, "set_id").drop("set_id"))
