@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import load, tuples
 from wearwatch.functions.frames import local_frame
-from wearwatch.llm import queries
+from wearwatch.llm import decontamination, queries
 from wearwatch.llm.decontamination import drop_contaminated, find_contamination, select_fingerprints
 
 
@@ -90,3 +90,17 @@ def test_a_passage_that_many_items_and_documents_share_drops_exactly_its_holders
     kept = drop_contaminated(documents(large_spark, texts), items)
 
     assert sorted(tuples(kept, "doc_id", "text")) == [(doc_id, text) for doc_id, text in texts if doc_id % 3]
+
+
+def test_documents_that_share_a_passage_of_many_items_share_one_list_of_them(large_spark, monkeypatch):
+    listed, tables = decontamination._spans_and_items, []
+    monkeypatch.setattr(decontamination, "_spans_and_items", lambda *given: tables.extend(listed(*given)) or tables)
+    shared, ids = prose(0, 14), list(range(1000, 1100))
+    items = [*((item_id, f"{shared} i{item_id}") for item_id in ids), (7, "short item")]
+    texts = [*((doc_id, f"d{doc_id} {shared}") for doc_id in range(100)), (100, f"{shared} short item")]
+
+    found = find_contamination(documents(large_spark, texts + [(None, shared)] * 60), benchmark(large_spark, items))
+
+    expected = [(doc_id, 14, *ids) for doc_id in [*range(100), *[None] * 60]] + [(100, 16, 7, *ids)]
+    assert Counter((row.doc_id, row.n_hit, *row.item_ids) for row in found.collect()) == Counter(expected)
+    assert [table.count() for table in tables] == [102, 2]

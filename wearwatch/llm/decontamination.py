@@ -41,7 +41,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     columns are ignored, and an empty benchmark contaminates nothing.
     """
     scanned, candidates, item_windows = _scan(documents, benchmark, window, gram)
-    anchored = scanned.where("anchored").join(_items_and_spans(candidates, item_windows), "key", "left")
+    hits, listings = _spans_and_items(candidates, item_windows)
+    anchored = join_lookup(join_lookup(scanned.where("anchored"), hits, "key", "left"), listings, "listing", "left")
     found = anchored.unionByName(scanned.where("NOT anchored"), allowMissingColumns=True)
     spans = F.coalesce("spans", F.array())
     return found.select(
@@ -81,15 +82,24 @@ def _scan(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     return scanned.drop("anchors"), candidates, _extended(item_anchors).select("item_id", "words")
 
 
-def _items_and_spans(candidates: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Match the windows word for word, and give the ``item_ids`` and ``spans`` of each contaminated ``key``."""
-    owners = F.sort_array(F.collect_set(F.struct("item_id"))).alias("items")
-    shared = join_lookup(candidates, materialize(item_windows.groupBy("words").agg(owners)), "words")
+def _spans_and_items(candidates: DataFrame, item_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the ``spans`` and the ``listing`` of each contaminated ``key``, and the ``item_ids`` of each listing.
+
+    The windows are matched word for word. Lists of items travel as digests, so the list for a passage that many
+    items and many documents hold is put together once, not once for each window of each document.
+    """
+    held = item_windows.groupBy("words").agg(F.sort_array(F.collect_set(F.struct("item_id"))).alias("items"))
+    held = materialize(held.withColumn("holders", F.md5(F.to_json("items"))))
+    shared = join_lookup(candidates, held.drop("items"), "words")
     found = shared.groupBy("key").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))["item_id"])).alias("item_ids"),
-        _merged(F.collect_set("span")).alias("spans"),
+        F.sort_array(F.collect_set("holders")).alias("parts"), _merged(F.collect_set("span")).alias("spans")
     )
-    return materialize(found)
+    found = materialize(found.withColumn("listing", F.md5(F.to_json("parts"))))
+
+    parts = found.select("listing", F.explode("parts").alias("holders")).distinct()
+    lists = join_lookup(parts, materialize(held.drop("words").distinct()), "holders")
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items.item_id")))).alias("item_ids")
+    return found.drop("parts"), materialize(lists.groupBy("listing").agg(item_ids))
 
 
 def _extended(anchors: DataFrame) -> DataFrame:
