@@ -7,7 +7,13 @@ tables are treated as each operator describes.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.llm.corpus import MIN_QUALITY_SCORE, SOURCE_WEIGHTS, read_corpus_table, training_labels
+from wearwatch.llm.corpus import (
+    MIN_QUALITY_SCORE,
+    SOURCE_WEIGHTS,
+    read_corpus_table,
+    read_whole_documents,
+    training_labels,
+)
 from wearwatch.llm.decontamination import drop_contaminated
 from wearwatch.llm.mixing import cyclic_weights, mix_documents
 from wearwatch.llm.near_duplicates import drop_near_duplicates
@@ -51,11 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents.
+    """Apply the stages to the folder's documents. Any further columns, such as a URL or a licence, are passed on.
 
     Each result is written to the shared folder and read back. A stage's working tables end with it.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_whole_documents(spark, sf_dir)
     for _, stage in STAGES:
         result = scratch_folder(spark)
         with scratch_scope():

@@ -1,5 +1,6 @@
 """Each stage of the pipeline acts on its planted cases and leaves clean documents alone."""
 
+import shutil
 from collections import Counter
 
 import pandas as pd
@@ -52,14 +53,25 @@ def test_secrets_are_redacted_and_other_texts_unchanged(stages):
     assert list(stages[4].n_chars) == list(stages[4].text.str.len())
 
 
-def test_the_mix_reaches_its_targets_and_a_whole_run_gives_the_same(spark, stages, sample_dir):
+def test_the_mix_reaches_its_targets(stages):
     given, mixed = (rows.text.map(brute_force.words).map(len).groupby(rows.source) for rows in stages[4:])
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(given.groups))}
     targets = pd.Series(brute_force.mix_targets(given.sum().to_dict(), weights)).sort_index()
 
     assert ((mixed.sum() - targets).abs() <= given.max() / 2).all()
-    whole = tuples(corpus_pipeline.run(spark, sample_dir), "doc_id", "copy", "text")
-    assert Counter(whole) == Counter(stages[5][["copy", "text"]].itertuples(name=None))
+
+
+def test_a_whole_run_gives_the_same_and_passes_further_columns_on(spark, stages, sample_dir, tmp_path):
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{sample_dir}/{name}.parquet", tmp_path)
+    given = read_corpus_table(spark, sample_dir, "documents").selectExpr("*", "-doc_id AS key")
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+
+    whole = corpus_pipeline.run(spark, str(tmp_path))
+
+    expected = Counter(stages[5][["copy", "text"]].itertuples(name=None))
+    assert Counter(tuples(whole.where("key = -doc_id"), "doc_id", "copy", "text")) == expected
+    assert whole.columns == [*given.columns, "copy"] and whole.count() == expected.total()
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

@@ -24,6 +24,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spread(scan, scan.columns[0])
 
 
+def read_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the folder's documents with every column that their files have, for a job that passes them on."""
+    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Tell whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
