@@ -13,6 +13,7 @@ from wearwatch.llm.corpus import (
     read_corpus_table,
     read_whole_documents,
     training_labels,
+    use_small_batches,
 )
 from wearwatch.llm.decontamination import drop_contaminated
 from wearwatch.llm.mixing import cyclic_weights, mix_documents
@@ -24,21 +25,25 @@ from wearwatch.runtime.scratch import scratch_folder, scratch_scope
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the classifier on the labelled documents and drop those that it rejects."""
+    use_small_batches(spark)
     return SubwordClassifier.train(docs, training_labels(spark, sf_dir)).keep(docs, MIN_QUALITY_SCORE)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that a similarity of 0.8 in five-word shingles connects."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker, and bring ``n_chars`` up to date for the texts that change."""
+    use_small_batches(spark)
     return redact_secrets(docs, length_column="n_chars")
 
 

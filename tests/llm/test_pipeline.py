@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.support import load, tuples
-from wearwatch.llm.corpus import read_corpus_table
+from wearwatch.llm.corpus import BATCH_BYTES_SETTING, read_corpus_table, use_small_batches
 from wearwatch.runtime.scratch import materialize
 
 
@@ -80,3 +80,13 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, sample_dir, odd_do
 
     assert sorted(result.columns) == sorted(odd_documents.columns) and result.collect()
     assert stage(spark, no_documents, sample_dir).collect() == []
+
+
+def test_batches_are_made_small_unless_the_session_has_chosen_their_size(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_BYTES_SETTING, "32m")
+
+    for session in (plain, tuned):
+        use_small_batches(session)
+
+    assert [session.conf.get(BATCH_BYTES_SETTING) for session in (plain, tuned)] == ["4m", "32m"]

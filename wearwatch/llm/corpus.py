@@ -17,6 +17,16 @@ TABLES = {
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY_SCORE = 0.3
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python 4 MiB at a time, unless it has chosen a size. No result depends on it.
+
+    The work is done in smaller slices anyway, and an executor keeps the off-heap memory that large batches took.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, "4m"))
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, dealt out to all cores if it is a single large file."""
