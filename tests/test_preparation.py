@@ -1,6 +1,7 @@
 """Cleaning and features: cases worked by hand, and the whole master against pandas."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -142,6 +143,24 @@ def test_master_matches_pandas(spark, large_spark, sample_dir, odd_dir, data):
     np.testing.assert_allclose(master[expected.columns].astype(float), expected, rtol=1e-9, atol=1e-9)
 
 
+def test_the_master_and_a_plain_copy_of_it_take_few_bytes_a_value(spark, folder, tmp_path):
+    # Readings of one decimal place, made up for the test.
+    sensors = [f"round(700 + randn({seed}), 1) AS {name}" for seed, name in enumerate(INFORMATIVE_SENSORS)]
+    keys = ["id AS row_id", "id div 200 AS engine_id", "id % 200 + 1 AS cycle"]
+    spark.range(60_000, numPartitions=1).selectExpr(*keys, *sensors).write.parquet(str(tmp_path / "raw_train.parquet"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+
+    master = preparation.clean_and_export_master(session, str(tmp_path), folder.path)
+    master.coalesce(1).write.parquet(str(tmp_path / "copy"))
+
+    def bytes_a_value(path):
+        return sum(file.stat().st_size for file in Path(path).glob("part-*")) / (60_000 * 110)
+
+    assert (master.count(), len(master.columns)) == (60_000, 110)
+    assert bytes_a_value(folder.dataset("master").path) < 2.5 and bytes_a_value(tmp_path / "copy") < 2.5
+
+
 def test_the_master_survives_a_round_trip_as_csv(spark, odd_dir, folder):
     fleet = PreparedFleet.of(read_table(spark, odd_dir, "raw_train"), FeatureSettings(rolling_spans=(3,)))
 

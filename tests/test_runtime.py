@@ -11,6 +11,7 @@ from wearwatch.functions.skew import find_hot_keys, join_engines
 from wearwatch.runtime import sizing
 from wearwatch.runtime.concurrency import run_together
 from wearwatch.runtime.scratch import materialize, scratch_scope, shared_folder
+from wearwatch.runtime.session import short_generated_methods
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
@@ -23,6 +24,20 @@ def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
     assert not written.exists() and lasting.count() == 3
 
 
+def test_the_limit_on_generated_methods_ends_with_its_block_and_yields_to_the_sessions_own(spark):
+    session, limit = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+
+    with pytest.raises(Stop), short_generated_methods(session):
+        assert session.conf.get(limit) == "8000"
+        raise Stop
+    assert session.conf.get(limit, None) is None
+
+    session.conf.set(limit, 20_000)
+    with short_generated_methods(session):
+        assert session.conf.get(limit) == "20000"
+    assert session.conf.get(limit) == "20000"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
 

@@ -1,7 +1,9 @@
 """Sliced series must give what one pass over each whole series gives, and must really be spread."""
 
 import random
+from fractions import Fraction
 from itertools import accumulate, groupby
+from statistics import stdev
 
 import numpy as np
 import pandas as pd
@@ -84,6 +86,33 @@ def test_rolling_statistics_span_slices_and_batches(large_spark, series, rows):
     np.testing.assert_allclose(rolled[["value_roll20_mean", "value_roll20_std"]], wanted, rtol=1e-12, atol=1e-9)
 
 
+def last_deviations(spark, frames):
+    """Give the rolling deviation at the end of each list of five values."""
+    rows = [(key, step, value) for key, frame in enumerate(frames) for step, value in enumerate(frame)]
+    series = Series.of(local_frame(spark, rows, "key long, step long, value double"), ["key"], ["step"])
+    return series.rolling(["value"], [5]).rows.where("step = 4").orderBy("key").toPandas().value_roll5_std
+
+
+@pytest.mark.parametrize("places", [1, 4, 6])
+def test_decimals_that_are_spread_alike_have_one_deviation_at_any_level_and_in_any_order(spark, places):
+    chance, steps = random.Random(5), [0, 3, 4, 11, 27]
+    levels = chance.sample(range(-90_000, 90_000), 50)
+    frames = [[(level + step) / 10**places for step in chance.sample(steps, 5)] for level in levels]
+
+    (found,) = set(last_deviations(spark, frames))
+
+    np.testing.assert_allclose(found, stdev(Fraction(step, 10**places) for step in steps), rtol=1e-15)
+
+
+def test_deviations_keep_all_digits_of_values_that_are_not_short_decimals(spark):
+    chance = random.Random(6)
+    spreads = [(0.0, 1e-12), (9.5, 1e-7), (714.2, 0.3), (1e12, 1.0)]
+    frames = [[*(chance.gauss(level, spread) for _ in range(4)), level] for level, spread in spreads]
+    frames += [frame[::-1] for frame in frames]
+
+    np.testing.assert_allclose(last_deviations(spark, frames), [stdev(frame) for frame in frames], rtol=1e-14)
+
+
 def test_numbering_follows_a_descending_order_with_nulls_and_infinities(large_spark):
     values = [random.Random(tie).choice([None, -0.0, 0.0, 0.1, np.inf, -np.inf, tie / 7]) for tie in range(600)]
     frame = local_frame(large_spark, enumerate(values), "tie long, value double")
