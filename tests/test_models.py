@@ -13,9 +13,10 @@ from wearwatch.functions import neighbours
 from wearwatch.functions.frames import local_frame
 from wearwatch.functions.neighbours import close_pairs, nearest
 from wearwatch.models import components, linear, novelty, predictors, tuning, wear_curves
-from wearwatch.models.predictors import Predictor
+from wearwatch.models.predictors import Predictor, WearGauge
 from wearwatch.operators import profiling
-from wearwatch.operators.cleaning import valid_readings
+from wearwatch.operators.cleaning import clamp_to, valid_readings
+from wearwatch.operators.labels import last_cycles
 from wearwatch.operators.scale import FleetScale
 from wearwatch.queries import learning, preparation
 from wearwatch.schema import FACT_READINGS, FALLING_SENSORS, INFORMATIVE_SENSORS, SETTINGS
@@ -325,6 +326,36 @@ def test_both_predictors_hold_when_half_the_sensors_wear_the_other_way(spark, sa
     assert (stages.predicted_stage == stages.true_stage).groupby(stages.true_stage).mean().mean() >= 0.6
 
 
+def test_recent_wear_matches_pandas_without_adding_up_a_frame_for_each_row(fleet):
+    readings = valid_readings(read_table(*fleet, "raw_train"))
+    gauge = WearGauge.fit(readings, last_cycles(readings))
+    scored = clamp_to(readings, gauge.scale.fences).withColumn("wear", gauge.index.column()).toPandas()
+    wear = scored.sort_values(["cycle", "row_id"]).set_index("row_id").groupby("engine_id").wear
+
+    recent = predictors.recent_wear(readings, gauge, [20, 5])
+
+    assert "stddev_pop" not in plan_of(recent)
+    found = recent.toPandas().set_index(["span", "row_id"]).sort_index()
+    for span in (5, 20):
+        lags = pd.concat([wear.shift(lag) for lag in range(span)], axis=1).sort_index()
+        level, spread = lags.mean(axis=1).fillna(gauge.index.typical), lags.std(axis=1, ddof=0).fillna(0)
+        np.testing.assert_array_equal(found.loc[span].level, np.rint(level / 0.001) * 0.001)
+        np.testing.assert_array_equal(found.loc[span].spread, np.rint(spread / 0.005) * 0.005)
+
+
+def test_training_scores_the_readings_in_methods_that_the_jvm_compiles(spark, odd_dir):
+    materialize, limits = predictors.materialize, []
+
+    def watched(rows):
+        limits.append(int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        return materialize(rows)
+
+    with mock.patch.object(predictors, "materialize", watched):
+        Predictor.train(valid_readings(read_table(spark, odd_dir, "raw_train")), predictors.RUL_RECIPE)
+
+    assert limits == [8000]
+
+
 def test_search_stores_the_best_candidate(spark, sample_dir, folder):
     board = learning.tune_rul_model(spark, sample_dir, folder.path).toPandas().sort_values("model_rank")
 
